@@ -1,0 +1,7 @@
+"""Streaming.
+
+Network builds and graph queries run on bounded tables that are rebuilt
+from a whole extract, so the library has no streaming operator: every job is a
+batch DataFrame plan.  This package is kept so that a streaming entry point
+(for example, applying change files as they arrive) has a home.
+"""
