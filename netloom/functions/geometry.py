@@ -8,8 +8,6 @@ as Python UDFs.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,8 +62,7 @@ def _geodesic_segment(a: Column, b: Column) -> Column:
     Uses the local ellipsoidal metric at the mid latitude: meridional radius
     M and prime-vertical radius N, ``hypot(M * dlat, N * cos(lat) * dlon)``.
     Against Vincenty's inverse formula its relative error stays below 1e-7 for
-    segments under 0.05 degree, which covers map-extract shape points; longer
-    segments are measured by ``_vincenty_segment``.
+    segments under 0.05 degree, which covers map-extract shape points.
     """
     e2 = WGS84_F * (2 - WGS84_F)
     lon1, lat1 = degrees(a["lon_e7"]), degrees(a["lat_e7"])
@@ -80,63 +77,15 @@ def _geodesic_segment(a: Column, b: Column) -> Column:
     return F.hypot(m * F.radians(lat2 - lat1), n * F.cos(phi) * F.radians(dlon))
 
 
-def _vincenty_segment(a: Column, b: Column) -> Column:
-    """Vincenty's (1975) inverse formula, iterated a fixed number of times.
-
-    The iteration state is carried through ``aggregate`` so the expression tree
-    stays linear in the number of iterations.
-    """
-    f = WGS84_F
-    a_ax = WGS84_A
-    b_ax = a_ax * (1 - f)
-    lon1, lat1 = degrees(a["lon_e7"]), degrees(a["lat_e7"])
-    lon2, lat2 = degrees(b["lon_e7"]), degrees(b["lat_e7"])
-    dlon = lon2 - lon1
-    dlon = F.when(dlon > 180.0, dlon - 360.0).when(dlon < -180.0, dlon + 360.0).otherwise(dlon)
-    L = F.radians(dlon)
-    u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
-    u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
-    su1, cu1, su2, cu2 = F.sin(u1), F.cos(u1), F.sin(u2), F.cos(u2)
-
-    def terms(lam):
-        sl, cl = F.sin(lam), F.cos(lam)
-        sin_sigma = F.sqrt(F.pow(cu2 * sl, 2) + F.pow(cu1 * su2 - su1 * cu2 * cl, 2))
-        cos_sigma = su1 * su2 + cu1 * cu2 * cl
-        sigma = F.atan2(sin_sigma, cos_sigma)
-        sin_alpha = F.when(sin_sigma == 0, F.lit(0.0)).otherwise(cu1 * cu2 * sl / sin_sigma)
-        cos2_alpha = 1 - sin_alpha * sin_alpha
-        cos_2sm = F.when(cos2_alpha == 0, F.lit(0.0)).otherwise(cos_sigma - 2 * su1 * su2 / cos2_alpha)
-        return sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm
-
-    def step(lam, _i):
-        sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = terms(lam)
-        c = f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha))
-        return L + (1 - c) * f * sin_alpha * (
-            sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (-1 + 2 * cos_2sm * cos_2sm)))
-
-    lam = F.aggregate(F.sequence(F.lit(1), F.lit(12)), L, step)
-    sin_sigma, cos_sigma, sigma, _sin_alpha, cos2_alpha, cos_2sm = terms(lam)
-    u_sq = cos2_alpha * (a_ax * a_ax - b_ax * b_ax) / (b_ax * b_ax)
-    big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-    big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-    d_sigma = big_b * sin_sigma * (cos_2sm + big_b / 4 * (
-        cos_sigma * (-1 + 2 * cos_2sm * cos_2sm)
-        - big_b / 6 * cos_2sm * (-3 + 4 * sin_sigma * sin_sigma) * (-3 + 4 * cos_2sm * cos_2sm)))
-    return b_ax * big_a * (sigma - d_sigma)
-
-
-#: Segments longer than this many degrees (in either axis) use Vincenty.
-LONG_SEGMENT_DEG = 0.05
-
-
 def geodesic_length(line: Column) -> Column:
-    """Length in metres along the WGS84 ellipsoid, longitudes taken the short way."""
-    limit = int(LONG_SEGMENT_DEG * E7)
+    """Length in metres along the WGS84 ellipsoid, longitudes taken the short way.
 
-    def seg(a, b):
-        span = F.greatest(F.abs(b["lon_e7"] - a["lon_e7"]), F.abs(b["lat_e7"] - a["lat_e7"]))
-        return F.when(span > F.lit(limit), _vincenty_segment(a, b)).otherwise(_geodesic_segment(a, b))
-    return _segment_sum(line, seg)
+    Each segment is measured with the ellipsoid's local metric at its mid
+    latitude.  Against Vincenty's inverse formula the relative error is about
+    3e-11 for 0.001-degree segments, 3e-7 for 0.1 degree and 3e-5 for 1 degree;
+    map-extract shape points are far closer than 0.05 degree apart.
+    """
+    return _segment_sum(line, _geodesic_segment)
 
 
 def grid_cell(value_e7: Column, cell_e7: int) -> Column:
@@ -171,6 +120,3 @@ def point_segment_sq_distance(px: Column, py: Column, ax: Column, ay: Column,
             .when(dot >= len2, to_b)
             .otherwise(cross * cross / len2))
 
-
-def rad(deg: float) -> float:
-    return math.radians(deg)

@@ -143,8 +143,8 @@ def _inside(a: Column, b: Column, c: Column) -> Column:
     return F.when(boxed, (bx - ax) * (cy - ay) == (by - ay) * (cx - ax)).otherwise(F.lit(False))
 
 
-def _pieces(geom: Column, cuts: Column) -> Column:
-    """Array of pieces (arrays of points) of ``geom`` cut at ``cuts``.
+def _with_cut_flags(geom: Column, cuts: Column) -> Column:
+    """``geom`` as ``struct(pt, cut)`` with cut points inserted and flagged.
 
     A cut point cuts at every interior position whose shape point equals it,
     and is inserted into every segment it lies strictly inside.
@@ -174,7 +174,7 @@ def split_lines(lines: DataFrame, cuts: DataFrame, id_col: str = "id") -> DataFr
     """
     joined = (lines.select(F.col(id_col).alias("way_id"), "geom").filter(F.size("geom") >= 2)
               .join(cuts.select("way_id", "cuts"), "way_id"))
-    aug = _pieces(F.col("geom"), F.col("cuts"))
+    aug = _with_cut_flags(F.col("geom"), F.col("cuts"))
     staged = joined.select("way_id", aug.alias("aug"))
     m = F.size("aug")
     aug_col = F.col("aug")

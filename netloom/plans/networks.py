@@ -45,16 +45,24 @@ class Network:
 
 def network_stages(nodes: DataFrame, ways: DataFrame, profile: Profile, rule: str = "endpoints",
                    tol: int = T.DEFAULT_TOL, cell: int = T.DEFAULT_CELL,
-                   match: str = "all") -> Stages:
-    """All stages of a build, lazily.  ``nodes`` and ``ways`` are current rows."""
+                   match: str = "all", materialize: bool = True) -> Stages:
+    """All stages of a build.  ``nodes`` and ``ways`` are current rows.
+
+    With ``materialize`` the tables read more than once downstream (lines,
+    vertices, pieces) are checkpointed to the shared folder, which cuts their
+    lineage and keeps the node lookup from running once per consumer.
+    """
+    def keep(df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if materialize else df
+
     selected = select_ways(ways, profile)
-    lines = L.assemble_lines(selected.select("id", "node_ids"), nodes)
+    lines = keep(L.assemble_lines(selected.select("id", "node_ids"), nodes))
     used = selected.join(lines.select("id"), "id", "left_semi")
     ids = V.vertex_ids(used, rule)
-    verts = V.network_vertices(ids, nodes)
+    verts = keep(V.network_vertices(ids, nodes))
     near = T.near_pairs(verts, lines, tol, cell)
     cuts = T.cuts_per_way(T.snapped_points(near))
-    pieces = T.split_lines(lines, cuts)
+    pieces = keep(T.split_lines(lines, cuts))
     ends = T.piece_endpoints(pieces, verts, tol, cell, match)
     return Stages(selected, lines, used, ids, verts, near, cuts, pieces, ends)
 
