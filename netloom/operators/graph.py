@@ -34,9 +34,14 @@ from netloom.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
-#: Default block edge in degrees.  A block should hold a few thousand
-#: vertices; denser data wants smaller blocks.
-DEFAULT_BLOCK_DEG = 0.05
+#: Vertices a block should hold on average when the block size is derived
+#: from the data: large enough that few rounds are needed, small enough that
+#: one block's search stays a modest task.
+TARGET_BLOCK_VERTICES = 20_000
+#: Bounds of a derived block edge, in degrees.
+MIN_BLOCK_DEG, MAX_BLOCK_DEG = 0.002, 2.0
+#: ``None`` derives the block size from vertex density.
+DEFAULT_BLOCK_DEG = None
 #: Hard stop for the round loop: an error, never partial costs.
 DEFAULT_MAX_ROUNDS = 10_000
 
@@ -73,8 +78,25 @@ def arcs_from_edges(edges: DataFrame, id_col: str, source: str, target: str,
     return arcs.select("edge", "src", "dst", "cost", "direction")
 
 
-def node_blocks(positions: DataFrame, block_deg: float = DEFAULT_BLOCK_DEG) -> DataFrame:
+def block_size(positions: DataFrame, target: int = TARGET_BLOCK_VERTICES) -> float:
+    """Block edge in degrees giving about ``target`` vertices per block.
+
+    One aggregation over the positions (count and extent); the result is a
+    single number, so nothing grows on the driver.
+    """
+    row = positions.agg(F.count(F.lit(1)).alias("n"), F.min("lon").alias("x0"), F.max("lon").alias("x1"),
+                        F.min("lat").alias("y0"), F.max("lat").alias("y1")).first()
+    if not row or not row["n"] or row["x0"] is None:
+        return MAX_BLOCK_DEG
+    area = max((row["x1"] - row["x0"]) * (row["y1"] - row["y0"]), MIN_BLOCK_DEG ** 2)
+    edge = (area * target / row["n"]) ** 0.5
+    return float(min(MAX_BLOCK_DEG, max(MIN_BLOCK_DEG, edge)))
+
+
+def node_blocks(positions: DataFrame, block_deg: float | None = DEFAULT_BLOCK_DEG) -> DataFrame:
     """``(node, block)`` from ``(node, lon, lat)`` in degrees: a square grid cell id."""
+    if block_deg is None:
+        block_deg = block_size(positions)
     bx = F.floor((F.col("lon") + 180.0) / block_deg).cast("long")
     by = F.floor((F.col("lat") + 90.0) / block_deg).cast("long")
     return positions.select("node", (bx * 10_000_000 + by).alias("block"))
@@ -180,7 +202,7 @@ def _min_label(df: DataFrame) -> DataFrame:
 
 
 def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float | None = None,
-           targets: DataFrame | None = None, block_deg: float = DEFAULT_BLOCK_DEG,
+           targets: DataFrame | None = None, block_deg: float | None = DEFAULT_BLOCK_DEG,
            max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
     """Cheapest-path labels from every root.
 
@@ -231,17 +253,17 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
         settled = out.filter(~F.col("crossing")).drop("crossing")
         settled_parts.append(settled)
         known = settled.join(portals, "node", "left_semi").select(*_SEEN)
-        seen = _compact(known if seen is None else seen.unionByName(known))
+        known = known if seen is None else seen.unionByName(known)
         cand = _min_label(out.filter(F.col("crossing")))
-        cand = cand.join(seen.select(*[F.col(c).alias(f"s_{c}") for c in _SEEN]),
+        cand = cand.join(known.select(*[F.col(c).alias(f"s_{c}") for c in _SEEN]),
                          _not_worse(cand, "s_"), "left_anti")
         if targets is not None:
             hit = settled.join(targets, ["root", "node"], "left_semi").select("root", "node", "dist")
             reached = _compact_dist(hit if reached is None else reached.unionByName(hit))
             cand = cand.join(_bounds(reached, targets), "root", "left")
         seeds = cand.checkpoint(eager=True)
-        seen = _compact(seen.unionByName(seeds.select(*_SEEN)))
-        _log.info("search round %d: %d seeds", rounds, seeds.count())
+        seen = _compact(known.unionByName(seeds.select(*_SEEN)))
+        _log.info("search round %d done", rounds)
     if not settled_parts:
         return spark.createDataFrame([], "root long, node long, block long, dist double, hops int, "
                                          "edge long, pred long, cost double")
