@@ -25,7 +25,7 @@ XML_WAY = T.StructType(_META + [
     T.StructField("tag", _TAG)])
 
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
-_E7 = F.lit(10_000_000)
+_E7 = 10_000_000
 
 
 def _tags(col: str = "tag"):

@@ -38,7 +38,8 @@ def test_ids_dense_in_key_order(spark):
     rows = sorted(net.edges.collect(), key=lambda r: r.id)
     assert [r.id for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r.osm_id, r.source_node_id, r.target_node_id) for r in rows]
-    assert keys == sorted(keys)
+    # Way order first, then piece order along each way.
+    assert keys == [(10, 1, 2), (10, 2, 3), (11, 4, 2), (11, 2, 5), (12, 1, 2), (12, 2, 3)]
 
 
 def test_piece_geometry_keeps_direction(spark):
