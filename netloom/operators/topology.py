@@ -233,13 +233,16 @@ def number_rows(df: DataFrame, order_cols: list[str], id_col: str = "id",
     The rows are range-partitioned and sorted on the order columns, each row
     takes its index within its partition, and a per-partition offset (one
     number per partition, so a proven small table) turns that into the global
-    rank.  The sorted input is checkpointed so both passes see the same
+    rank.  The sorted rows are checkpointed so both passes see the same
     partitions, and nothing runs in a single task.
     """
     spark = df.sparkSession
     n_parts = partitions or shuffle_partitions(spark)
     cols = list(df.columns)
-    ranged = (df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
+    # The input is materialised once: range partitioning samples it and then
+    # reads it again, and its upstream joins should not run twice.
+    staged = df.checkpoint(eager=True)
+    ranged = (staged.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_pid").cast("long"), 33)))
