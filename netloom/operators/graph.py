@@ -196,6 +196,12 @@ def _search_kernel(limit: float | None):
     return kernel
 
 
+def _fresh(df: DataFrame) -> DataFrame:
+    """The same rows under new column ids, so joins with the tables they came
+    from are not mistaken for ambiguous self-joins."""
+    return df.select(*[F.col(c).alias(c) for c in df.columns])
+
+
 def _min_label(df: DataFrame) -> DataFrame:
     best = df.groupBy("root", "node").agg(F.min(F.struct(*_KEY)).alias("k"))
     return best.select("root", "node", *[F.col(f"k.{c}").alias(c) for c in _KEY])
@@ -246,7 +252,7 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"search did not converge within {max_rounds} rounds")
-        active = seeds.select("block").distinct()
+        active = _fresh(seeds.select("block").distinct())
         live = graph.join(F.broadcast(active), "block", "left_semi")
         out = (seeds.groupBy("block").cogroup(live.groupBy("block"))
                .applyInPandas(kernel, LABELS)).checkpoint(eager=True)
@@ -355,7 +361,9 @@ def trace_paths(labels: DataFrame, requests: DataFrame, max_rounds: int = DEFAUL
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError("path tracing did not finish")
-        active = frontier.select("root", "block").distinct()
+        # Fresh column ids: the frontier's columns come from the labels themselves.
+        frontier = _fresh(frontier)
+        active = _fresh(frontier.select("root", "block").distinct())
         live = lab.join(active, ["root", "block"], "left_semi")
         out = (frontier.groupBy("root", "block").cogroup(live.groupBy("root", "block"))
                .applyInPandas(_trace_kernel, _TRACE)).checkpoint(eager=True)

@@ -23,6 +23,11 @@ from netloom.sources.tables import current_nodes, current_ways
 _BUILT: dict[tuple, str] = {}
 
 
+def result_path(spark: SparkSession, folder: str, *parts: str) -> str:
+    """Where a job over the extract in ``folder`` stores a result table."""
+    return work_path(spark, "results", _digest(os.path.abspath(folder)), *parts)
+
+
 def forget_builds() -> None:
     _BUILT.clear()
 

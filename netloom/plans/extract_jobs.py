@@ -12,25 +12,25 @@ from netloom.operators import lines as L, vertices as V
 from netloom.operators.history import key_violations
 from netloom.operators.profiles import (CYCLE_ROUTES, PEDESTRIAN, POWER, ROADS, WATERWAYS, roads,
                                         select_ways)
-from netloom.session import work_path
+from netloom.plans.catalog import result_path
 from netloom.sources.store import save_table
 from netloom.sources.tables import current_nodes, current_ways, read_table
 
 
-def _stored(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
-    path = work_path(spark, *parts)
+def _stored(spark: SparkSession, folder: str, df: DataFrame, name: str) -> DataFrame:
+    path = result_path(spark, folder, "tables", name)
     save_table(df, path)
     return spark.read.parquet(path)
 
 
 def current_nodes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the merged node table: one current row per node id."""
-    return _stored(spark, current_nodes(spark, folder), "tables", "current_nodes")
+    return _stored(spark, folder, current_nodes(spark, folder), "current_nodes")
 
 
 def current_ways_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the merged way table: one current row per way id."""
-    return _stored(spark, current_ways(spark, folder), "tables", "current_ways")
+    return _stored(spark, folder, current_ways(spark, folder), "current_ways")
 
 
 def node_key_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from netloom.operators import graph as G
 from netloom.operators.costs import geodesic_length, planar_length
-from netloom.plans.catalog import stored_network
-from netloom.session import work_path
+from netloom.plans.catalog import result_path, stored_network
 from netloom.sources.store import save_table
 from netloom.sources.tables import read_table
 
@@ -117,8 +116,8 @@ def upstream_nodes(vertices: DataFrame, edges: DataFrame, outlets: DataFrame,
     return labels.select("root", "node", F.col("dist").alias("agg_cost"))
 
 
-def _store_result(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = work_path(spark, "results", name)
+def _store_result(spark: SparkSession, folder: str, df: DataFrame, name: str) -> DataFrame:
+    path = result_path(spark, folder, name)
     save_table(df, path)
     return spark.read.parquet(path)
 
@@ -130,13 +129,13 @@ def _waterways(spark: SparkSession, folder: str):
 
 def watershed(spark: SparkSession, folder: str) -> DataFrame:
     """Upstream waterway edges of each outlet as a cheapest-path tree; stored."""
-    return _store_result(spark, upstream_edges(*_waterways(spark, folder)), "watershed")
+    return _store_result(spark, folder, upstream_edges(*_waterways(spark, folder)), "watershed")
 
 
 def watershed_all_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Every waterway edge draining into a node reached upstream of each outlet; stored."""
     out = upstream_edges(*_waterways(spark, folder), edges_kept="all")
-    return _store_result(spark, out, "watershed_all_edges")
+    return _store_result(spark, folder, out, "watershed_all_edges")
 
 
 def watershed_within_limit(spark: SparkSession, folder: str) -> DataFrame:

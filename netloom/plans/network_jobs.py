@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from netloom.operators import costs, topology as T, vertices as V
 from netloom.operators.profiles import PEDESTRIAN, POWER, ROADS, WATERWAYS
-from netloom.plans.catalog import EDGE_KEYS, check_network, integrity_counts, stored_network
+from netloom.plans.catalog import EDGE_KEYS, check_network, integrity_counts, result_path, stored_network
 from netloom.plans.networks import network_stages
-from netloom.session import work_path
 from netloom.sources.store import load_network, save_network, save_spatial_layout
 from netloom.sources.tables import current_nodes, current_ways
 
@@ -78,7 +77,9 @@ def road_vertices(spark: SparkSession, folder: str) -> DataFrame:
 # Stages of the pedestrian build.
 
 def _stages(spark: SparkSession, folder: str, profile=PEDESTRIAN, rule: str = "endpoints"):
-    return network_stages(current_nodes(spark, folder), current_ways(spark, folder), profile, rule)
+    """Lazy stages: each inspection job computes only what its output needs."""
+    return network_stages(current_nodes(spark, folder), current_ways(spark, folder), profile, rule,
+                          materialize=False)
 
 
 def endpoint_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +169,7 @@ def network_integrity(spark: SparkSession, folder: str) -> DataFrame:
 def saved_network_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Store the pedestrian network with JSON tags under one folder and read it back."""
     vertices, edges = stored_network(spark, folder, "pedestrian")
-    out = work_path(spark, "exports", "pedestrian")
+    out = result_path(spark, folder, "exports", "pedestrian")
     save_network(vertices, edges, out, tags_as_json=True)
     _, reloaded = load_network(spark, out, json_tags=("tags",))
     return reloaded
@@ -177,7 +178,7 @@ def saved_network_reload(spark: SparkSession, folder: str) -> DataFrame:
 def spatial_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Store the road edges clustered by 0.1-degree cell, with bounding boxes."""
     edges = _edges(spark, folder, "road")
-    return save_spatial_layout(edges, work_path(spark, "layouts", "road_edges"), "the_geom")
+    return save_spatial_layout(edges, result_path(spark, folder, "layouts", "road_edges"), "the_geom")
 
 
 # Road edge columns.

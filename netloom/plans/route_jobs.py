@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from netloom.operators import graph as G
 from netloom.operators import routes as R
 from netloom.operators.costs import planar_length
-from netloom.plans.catalog import stored_network
+from netloom.plans.catalog import result_path, stored_network
 from netloom.plans.graph_jobs import road_length_arcs, road_time_arcs
 from netloom.schemas import ROUTE_ROWS
-from netloom.session import work_path
 from netloom.sources.store import RunTable
 from netloom.sources.tables import read_table
 
@@ -59,9 +58,9 @@ def timed_shortest_path_rows(spark: SparkSession, folder: str) -> DataFrame:
     return timed_pair_routes(spark, folder).paths()
 
 
-def _store_routes(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+def _store_routes(spark: SparkSession, folder: str, name: str, rows: DataFrame) -> DataFrame:
     """Replace the route table by this run's rows (one committed run) and read it."""
-    table = RunTable(spark, work_path(spark, "routes", name), ROUTE_ROWS)
+    table = RunTable(spark, result_path(spark, folder, "routes", name), ROUTE_ROWS)
     table.write_run(rows)
     return table.read()
 
@@ -74,7 +73,7 @@ def own_route_rows(spark: SparkSession, folder: str, routes: R.PairRoutes | None
 
 def own_routes(spark: SparkSession, folder: str, routes: R.PairRoutes | None = None) -> DataFrame:
     """Edge rows of every route on our road network, stored as one run."""
-    return _store_routes(spark, "own", own_route_rows(spark, folder, routes))
+    return _store_routes(spark, folder, "own", own_route_rows(spark, folder, routes))
 
 
 def _ref_graph(spark: SparkSession, folder: str):
@@ -100,7 +99,7 @@ def ref_route_rows(spark: SparkSession, folder: str, routes: R.PairRoutes | None
 
 def ref_routes(spark: SparkSession, folder: str, routes: R.PairRoutes | None = None) -> DataFrame:
     """Edge rows of every route on the second network, stored as one run."""
-    return _store_routes(spark, "ref", ref_route_rows(spark, folder, routes))
+    return _store_routes(spark, folder, "ref", ref_route_rows(spark, folder, routes))
 
 
 def translated_pairs(spark: SparkSession, folder: str) -> DataFrame:

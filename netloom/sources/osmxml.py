@@ -67,21 +67,28 @@ def _xml_tags():
                        lambda e: F.struct(e["key"].alias("_k"), e["value"].alias("_v"))).alias("tag")
 
 
-def write_osm_xml(nodes: DataFrame, ways: DataFrame, folder: str, files: int | None = None) -> None:
-    """Write nodes and ways as sharded XML extracts under ``folder``, replacing it.
+def write_osm_xml(nodes: DataFrame | None, ways: DataFrame | None, folder: str,
+                  files: int | None = None) -> None:
+    """Write nodes and/or ways as sharded XML extracts under ``folder``.
 
-    Nodes without both coordinates cannot be written and are left out.
-    Coordinates are written as exact 7-decimal text.
+    Each table goes to its own subfolder (``nodes``, ``ways``), replacing
+    earlier output.  Nodes without both coordinates cannot be written and are
+    left out.  Coordinates are written as exact 7-decimal text.
     """
-    placed = nodes.filter(F.col("lon_e7").isNotNull() & F.col("lat_e7").isNotNull())
-    xn = placed.select(*_xml_meta(),
-                       (F.col("lat_e7").cast("decimal(20,0)") / _E7).cast("decimal(12,7)").alias("_lat"),
-                       (F.col("lon_e7").cast("decimal(20,0)") / _E7).cast("decimal(12,7)").alias("_lon"),
-                       _xml_tags())
-    xw = ways.select(*_xml_meta(),
-                     F.transform("node_ids", lambda r: F.struct(r.alias("_ref"))).alias("nd"), _xml_tags())
-    if files:
-        xn, xw = xn.repartition(files, "_id"), xw.repartition(files, "_id")
-    for df, tag, sub in ((xn, "node", "nodes"), (xw, "way", "ways")):
+    parts = []
+    if nodes is not None:
+        placed = nodes.filter(F.col("lon_e7").isNotNull() & F.col("lat_e7").isNotNull())
+        parts.append((placed.select(
+            *_xml_meta(),
+            (F.col("lat_e7").cast("decimal(20,0)") / _E7).cast("decimal(12,7)").alias("_lat"),
+            (F.col("lon_e7").cast("decimal(20,0)") / _E7).cast("decimal(12,7)").alias("_lon"),
+            _xml_tags()), "node", "nodes"))
+    if ways is not None:
+        parts.append((ways.select(*_xml_meta(),
+                                  F.transform("node_ids", lambda r: F.struct(r.alias("_ref"))).alias("nd"),
+                                  _xml_tags()), "way", "ways"))
+    for df, tag, sub in parts:
+        if files:
+            df = df.repartition(files, "_id")
         (df.write.mode("overwrite").format("xml").option("rootTag", "osm").option("rowTag", tag)
          .option("nullValue", "").save(f"{folder}/{sub}"))
