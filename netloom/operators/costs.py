@@ -49,3 +49,31 @@ def end_coordinates(line: Column) -> dict[str, Column]:
 
 def line_lengths(line: Column) -> dict[str, Column]:
     return {"length": planar_length(line), "length_m": geodesic_length(line)}
+
+
+def with_length(edges, geom: str = "geom"):
+    """Add ``length``: planar length in degrees."""
+    return edges.withColumn("length", planar_length(F.col(geom)))
+
+
+def with_length_m(edges, geom: str = "geom"):
+    """Add ``length_m``: length in metres on the WGS84 ellipsoid."""
+    return edges.withColumn("length_m", geodesic_length(F.col(geom)))
+
+
+def with_travel_time(edges, directional: bool = False):
+    """Add ``cost_s`` and ``reverse_cost_s`` from ``length_m``, ``one_way`` and the two speeds.
+
+    ``directional=False`` reproduces the routing layout's definition (forward
+    time from the backward speed, sign quirks included); ``True`` uses the
+    speed of the direction travelled and gives null for speeds of 0 or below.
+    """
+    fn = directional_travel_times if directional else layout_travel_times
+    cost_s, reverse_cost_s = fn(F.col("length_m"), F.col("one_way"),
+                                F.col("maxspeed_forward"), F.col("maxspeed_backward"))
+    return edges.withColumns({"cost_s": cost_s, "reverse_cost_s": reverse_cost_s})
+
+
+def with_end_coordinates(edges, geom: str = "geom"):
+    """Add ``x1, y1, x2, y2``: the line's own first and last point in degrees."""
+    return edges.withColumns(end_coordinates(F.col(geom)))

@@ -37,7 +37,10 @@ _log = logging.getLogger(__name__)
 #: Vertices a block should hold on average when the block size is derived
 #: from the data: large enough that few rounds are needed, small enough that
 #: one block's search stays a modest task.
-TARGET_BLOCK_VERTICES = 20_000
+TARGET_BLOCK_VERTICES = 100_000
+#: Roots searched together by one task; a block's roots are spread over
+#: several tasks so that one block never runs all requests in one place.
+ROOTS_PER_TASK = 16
 #: Bounds of a derived block edge, in degrees.
 MIN_BLOCK_DEG, MAX_BLOCK_DEG = 0.002, 2.0
 #: ``None`` derives the block size from vertex density.
@@ -78,27 +81,33 @@ def arcs_from_edges(edges: DataFrame, id_col: str, source: str, target: str,
     return arcs.select("edge", "src", "dst", "cost", "direction")
 
 
-def block_size(positions: DataFrame, target: int = TARGET_BLOCK_VERTICES) -> float:
-    """Block edge in degrees giving about ``target`` vertices per block.
+def block_grid(positions: DataFrame, target: int = TARGET_BLOCK_VERTICES) -> tuple[float, float, float]:
+    """``(edge, lon0, lat0)``: a block edge in degrees giving about ``target``
+    vertices per block, and the grid origin at the data's south-west corner.
 
-    One aggregation over the positions (count and extent); the result is a
-    single number, so nothing grows on the driver.
+    One aggregation over the positions (count and extent); the result is three
+    numbers, so nothing grows on the driver.
     """
     row = positions.agg(F.count(F.lit(1)).alias("n"), F.min("lon").alias("x0"), F.max("lon").alias("x1"),
                         F.min("lat").alias("y0"), F.max("lat").alias("y1")).first()
     if not row or not row["n"] or row["x0"] is None:
-        return MAX_BLOCK_DEG
+        return MAX_BLOCK_DEG, -180.0, -90.0
     area = max((row["x1"] - row["x0"]) * (row["y1"] - row["y0"]), MIN_BLOCK_DEG ** 2)
     edge = (area * target / row["n"]) ** 0.5
-    return float(min(MAX_BLOCK_DEG, max(MIN_BLOCK_DEG, edge)))
+    return float(min(MAX_BLOCK_DEG, max(MIN_BLOCK_DEG, edge))), float(row["x0"]), float(row["y0"])
 
 
 def node_blocks(positions: DataFrame, block_deg: float | None = DEFAULT_BLOCK_DEG) -> DataFrame:
-    """``(node, block)`` from ``(node, lon, lat)`` in degrees: a square grid cell id."""
+    """``(node, block)`` from ``(node, lon, lat)`` in degrees: a square grid cell id.
+
+    With ``block_deg=None`` the block size and grid origin are derived from
+    the data (``block_grid``); otherwise the grid is anchored at (-180, -90).
+    """
+    lon0, lat0 = -180.0, -90.0
     if block_deg is None:
-        block_deg = block_size(positions)
-    bx = F.floor((F.col("lon") + 180.0) / block_deg).cast("long")
-    by = F.floor((F.col("lat") + 90.0) / block_deg).cast("long")
+        block_deg, lon0, lat0 = block_grid(positions)
+    bx = F.floor((F.col("lon") - lon0) / block_deg).cast("long")
+    by = F.floor((F.col("lat") - lat0) / block_deg).cast("long")
     return positions.select("node", (bx * 10_000_000 + by).alias("block"))
 
 
@@ -235,8 +244,10 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
     portals = (graph.filter(F.col("block") != F.col("dst_block")).select(F.col("dst").alias("node"))
                .distinct().checkpoint(eager=True))
     kernel = _search_kernel(limit)
-    seeds = (roots.select("root").filter(F.col("root").isNotNull()).distinct()
-             .join(blocks.withColumnRenamed("node", "root"), "root")
+    roots = roots.select("root").filter(F.col("root").isNotNull()).distinct() \
+        .join(blocks.withColumnRenamed("node", "root"), "root", "left_semi").checkpoint(eager=True)
+    batches = max(1, -(-roots.count() // ROOTS_PER_TASK))
+    seeds = (roots.join(blocks.withColumnRenamed("node", "root"), "root")
              .select("root", F.col("root").alias("node"), "block", F.lit(0.0).alias("dist"),
                      F.lit(0).cast("int").alias("hops"), F.lit(-1).cast("long").alias("edge"),
                      F.lit(-1).cast("long").alias("pred"), F.lit(0.0).alias("cost")))
@@ -252,9 +263,11 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"search did not converge within {max_rounds} rounds")
-        active = _fresh(seeds.select("block").distinct())
-        live = graph.join(F.broadcast(active), "block", "left_semi")
-        out = (seeds.groupBy("block").cogroup(live.groupBy("block"))
+        batch = F.pmod(F.xxhash64("root"), F.lit(batches))
+        batched = seeds.withColumn("batch", batch)
+        active = _fresh(batched.select("block", "batch").distinct())
+        live = graph.join(F.broadcast(active), "block")
+        out = (batched.groupBy("block", "batch").cogroup(live.groupBy("block", "batch"))
                .applyInPandas(kernel, LABELS)).checkpoint(eager=True)
         settled = out.filter(~F.col("crossing")).drop("crossing")
         settled_parts.append(settled)
@@ -393,3 +406,11 @@ def edges_in(edges: DataFrame, result: DataFrame, id_col: str, result_col: str =
     """Full edge rows whose id appears in a search result, each once."""
     ids = result.select(F.col(result_col).alias(id_col)).filter(F.col(id_col) != -1)
     return edges.join(ids, id_col, "left_semi")
+
+
+def driving_distance(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float,
+                     block_deg: float | None = DEFAULT_BLOCK_DEG) -> DataFrame:
+    """``(root, node, edge, cost, agg_cost)``: every node whose cheapest cost from a
+    root is at most ``limit``, with the last edge of one cheapest path (-1 at the root)."""
+    labels = search(arcs, positions, roots, limit=limit, block_deg=block_deg)
+    return labels.select("root", "node", "edge", "cost", F.col("dist").alias("agg_cost"))

@@ -87,3 +87,17 @@ def interior_nodes(ways: DataFrame) -> DataFrame:
     return ways.select(
         "id", interior.alias("interior"),
         F.array_join(F.transform(interior, lambda x: x.cast("string")), ",").alias("interior_text"))
+
+
+def with_endpoints(ways: DataFrame) -> DataFrame:
+    """Add ``original_source_node_id`` and ``original_target_node_id``: first and last listed ids."""
+    return ways.withColumns({"original_source_node_id": F.try_element_at("node_ids", F.lit(1)),
+                             "original_target_node_id": F.try_element_at("node_ids", F.lit(-1))})
+
+
+def with_interior_nodes(ways: DataFrame) -> DataFrame:
+    """Add ``internal_node_ids`` (array) and ``internal_node_ids_text`` (comma-joined)."""
+    interior = interior_ids(F.col("node_ids"))
+    return ways.withColumns({"internal_node_ids": interior,
+                             "internal_node_ids_text": F.array_join(
+                                 F.transform(interior, lambda x: x.cast("string")), ",")})

@@ -100,3 +100,19 @@ def select_ways(ways: DataFrame, profile: Profile, tags_col: str = "tags") -> Da
     if profile.attrs:
         out = out.withColumns({name: fn(tags) for name, fn in profile.attrs.items()})
     return out
+
+
+def classify_ways(ways: DataFrame, track_grades: bool = False) -> DataFrame:
+    """Add ``tag_id``: the class code of the first listed key (highway, cycleway[, tracktype])."""
+    return ways.withColumn("tag_id", T.class_code(F.col("tags"), track_grades))
+
+
+def with_oneway(ways: DataFrame) -> DataFrame:
+    """Add ``one_way`` (1, 2, -1 or 0) and ``oneway`` ('YES', 'NO', 'REVERSED', 'UNKNOWN')."""
+    return ways.withColumns({"one_way": T.oneway_code(F.col("tags")), "oneway": T.oneway_text(F.col("tags"))})
+
+
+def with_maxspeed(ways: DataFrame) -> DataFrame:
+    """Add ``maxspeed_forward`` and ``maxspeed_backward`` in km/h from the speed tags."""
+    return ways.withColumns({"maxspeed_forward": T.speed_forward(F.col("tags")),
+                             "maxspeed_backward": T.speed_backward(F.col("tags"))})

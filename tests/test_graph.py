@@ -118,7 +118,7 @@ def test_block_search_matches_dijkstra(spark, seed):
     arcs.append((401, 7, 8, 0.0))
     arcs_df = spark.createDataFrame(arcs, "edge long, src long, dst long, cost double")
     pos_df = spark.createDataFrame(pos, "node long, lon double, lat double")
-    roots = [0, 3, 17]
+    roots = list(range(0, n, 3))  # 40 roots: several root batches per block
     labels = G.search(arcs_df, pos_df, spark.createDataFrame([(r,) for r in roots], "root long"),
                       block_deg=0.2).collect()
     adj = {}
