@@ -10,13 +10,18 @@ def current_versions(df: DataFrame, key: str = "id", version: str = "version") -
     """One row per ``key``: the row with the highest ``version``.
 
     Rows sharing key and version are identical, so exact repeats collapse to
-    one.  ``max_by`` is a partial aggregate: each task keeps one row per key
-    before the shuffle, so a key holding many rows cannot overload one task.
-    Column order and values are kept unchanged; the job is idempotent.
+    one, and taking ``max_by`` column by column picks values of one and the
+    same row.  Per-column aggregates let Catalyst drop the columns a job does
+    not read (a node lookup keeps only ids and coordinates, so its merge runs
+    as a hash aggregate on fixed-width values).  ``max_by`` is a partial
+    aggregate: each task keeps one row per key before the shuffle, so a key
+    holding many rows cannot overload one task.  Column order and values are
+    kept unchanged; the job is idempotent.
     """
     others = [c for c in df.columns if c != key]
-    merged = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
-    return merged.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+    merged = df.groupBy(key).agg(*[
+        (F.max(version) if c == version else F.max_by(c, version)).alias(c) for c in others])
+    return merged.select(key, *others)
 
 
 def key_violations(df: DataFrame, key: str = "id") -> DataFrame:

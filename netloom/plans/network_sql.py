@@ -13,19 +13,19 @@ _STAGE = _network_ids(_PEDESTRIAN, False) + """,
 lines AS (SELECT r.way_id, r.geom FROM resolved r JOIN sel ON sel.id = r.way_id),
 verts AS (SELECT v.id, n.lon_e7 AS x, n.lat_e7 AS y FROM vid v JOIN cn n ON n.id = v.id
           WHERE n.lon_e7 IS NOT NULL AND n.lat_e7 IS NOT NULL),
-segs AS (SELECT way_id, geom[i].lon_e7 AS ax, geom[i].lat_e7 AS ay,
-                geom[i + 1].lon_e7 AS bx, geom[i + 1].lat_e7 AS by
+segs AS (SELECT way_id, geom[i].lon_e7 AS sx, geom[i].lat_e7 AS sy,
+                geom[i + 1].lon_e7 AS ex, geom[i + 1].lat_e7 AS ey
          FROM (SELECT way_id, geom, unnest(generate_series(1, len(geom) - 1)) AS i FROM lines)),
 seg_dist AS (
   SELECT way_id, v.id AS vertex_id,
-    CASE WHEN (bx - ax)::DOUBLE * (bx - ax) + (by - ay)::DOUBLE * (by - ay) = 0
-              OR (v.x - ax)::DOUBLE * (bx - ax) + (v.y - ay)::DOUBLE * (by - ay) <= 0
-           THEN (v.x - ax)::DOUBLE * (v.x - ax) + (v.y - ay)::DOUBLE * (v.y - ay)
-         WHEN (v.x - ax)::DOUBLE * (bx - ax) + (v.y - ay)::DOUBLE * (by - ay)
-              >= (bx - ax)::DOUBLE * (bx - ax) + (by - ay)::DOUBLE * (by - ay)
-           THEN (v.x - bx)::DOUBLE * (v.x - bx) + (v.y - by)::DOUBLE * (v.y - by)
-         ELSE power((v.x - ax)::DOUBLE * (by - ay) - (v.y - ay)::DOUBLE * (bx - ax), 2)
-              / ((bx - ax)::DOUBLE * (bx - ax) + (by - ay)::DOUBLE * (by - ay)) END AS d2
+    CASE WHEN (ex - sx)::DOUBLE * (ex - sx) + (ey - sy)::DOUBLE * (ey - sy) = 0
+              OR (v.x - sx)::DOUBLE * (ex - sx) + (v.y - sy)::DOUBLE * (ey - sy) <= 0
+           THEN (v.x - sx)::DOUBLE * (v.x - sx) + (v.y - sy)::DOUBLE * (v.y - sy)
+         WHEN (v.x - sx)::DOUBLE * (ex - sx) + (v.y - sy)::DOUBLE * (ey - sy)
+              >= (ex - sx)::DOUBLE * (ex - sx) + (ey - sy)::DOUBLE * (ey - sy)
+           THEN (v.x - ex)::DOUBLE * (v.x - ex) + (v.y - ey)::DOUBLE * (v.y - ey)
+         ELSE power((v.x - sx)::DOUBLE * (ey - sy) - (v.y - sy)::DOUBLE * (ex - sx), 2)
+              / ((ex - sx)::DOUBLE * (ex - sx) + (ey - sy)::DOUBLE * (ey - sy)) END AS d2
   FROM segs, verts v),
 near AS (SELECT way_id, vertex_id, min(d2) AS d2 FROM seg_dist WHERE d2 <= 10000 GROUP BY way_id, vertex_id),
 shape AS (SELECT way_id, pos, geom[pos] AS pt
