@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from netloom.functions.geometry import grid_cell, point_segment_sq_distance, squared_distance
 from netloom.session import shuffle_partitions
@@ -230,29 +231,37 @@ def number_rows(df: DataFrame, order_cols: list[str], id_col: str = "id",
                 partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1..N in order of ``order_cols`` (which must be unique).
 
-    The rows are range-partitioned and sorted on the order columns, each row
-    takes its index within its partition, and a per-partition offset (one
-    number per partition, so a proven small table) turns that into the global
-    rank.  The sorted rows are checkpointed so both passes see the same
-    partitions, and nothing runs in a single task.
+    Two levels, so the large table is shuffled once and never range-sampled:
+
+    1. each row's rank within its leading key (one way's pieces) comes from a
+       window partitioned by that key;
+    2. the per-key row counts, a table with one row per key, get their global
+       offsets: range-partitioned and sorted by key, summed cumulatively
+       within each partition, and shifted by the totals of earlier
+       partitions (one number per partition, collected and broadcast back).
+
+    The offsets table is checkpointed so every pass sees the same partitions.
+    No step runs in a single task unless one key alone holds that many rows.
     """
     spark = df.sparkSession
     n_parts = partitions or shuffle_partitions(spark)
-    cols = list(df.columns)
-    # The input is materialised once: range partitioning samples it and then
-    # reads it again, and its upstream joins should not run twice.
-    staged = df.checkpoint(eager=True)
-    ranged = (staged.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_pid").cast("long"), 33)))
-    ranged = ranged.checkpoint(eager=True)
-    counts = sorted((r["_pid"], r["count"]) for r in ranged.groupBy("_pid").count().collect())
+    lead, rest = order_cols[0], order_cols[1:]
+    cols = [c for c in df.columns if c != id_col]
+    within = Window.partitionBy(lead).orderBy(*rest) if rest else Window.partitionBy(lead).orderBy(lead)
+    ranked = df.withColumn("_rank", F.row_number().over(within))
+    counts = df.groupBy(lead).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = (counts.repartitionByRange(n_parts, lead)
+               .withColumn("_pid", F.spark_partition_id()))
+    running = Window.partitionBy("_pid").orderBy(lead).rowsBetween(Window.unboundedPreceding, 0)
+    keyed = ordered.withColumn("_cum", F.sum("_n").over(running)).checkpoint(eager=True)
+    totals = sorted((r["_pid"], r["_total"]) for r in
+                    keyed.groupBy("_pid").agg(F.sum("_n").alias("_total")).collect())
     offsets, total = [], 0
-    for pid, cnt in counts:
+    for pid, cnt in totals:
         offsets.append((pid, total))
         total += cnt
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset long")
-    numbered = ranged.join(F.broadcast(offset_df), "_pid")
-    return numbered.select((F.col("_offset") + F.col("_local") + 1).alias(id_col),
-                           *[c for c in cols if c != id_col])
+    starts = (keyed.join(F.broadcast(offset_df), "_pid")
+              .select(lead, (F.col("_offset") + F.col("_cum") - F.col("_n")).alias("_start")))
+    numbered = ranked.join(starts, lead)
+    return numbered.select((F.col("_start") + F.col("_rank")).alias(id_col), *cols)

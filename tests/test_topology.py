@@ -65,3 +65,16 @@ def test_partitioning_does_not_change_output(spark):
     b = build_network(nodes_df(spark).repartition(5), ways_df(spark, lines).repartition(3),
                       PEDESTRIAN, "junctions").edges
     assert sorted(map(tuple, a.drop("tags").collect())) == sorted(map(tuple, b.drop("tags").collect()))
+
+
+def test_number_rows_matches_sorted_rank(spark):
+    import random
+
+    from netloom.operators.topology import number_rows
+    rng = random.Random(3)
+    rows = list({(rng.randrange(50), rng.randrange(20), rng.randrange(5)) for _ in range(3000)})
+    df = spark.createDataFrame(rows, "a long, b int, c long").repartition(7)
+    got = number_rows(df, ["a", "b", "c"], partitions=5).collect()
+    rank = {r: i + 1 for i, r in enumerate(sorted(rows))}
+    assert len(got) == len(rows)
+    assert all(rank[(g.a, g.b, g.c)] == g.id for g in got)
