@@ -81,34 +81,50 @@ def arcs_from_edges(edges: DataFrame, id_col: str, source: str, target: str,
     return arcs.select("edge", "src", "dst", "cost", "direction")
 
 
-def block_grid(positions: DataFrame, target: int = TARGET_BLOCK_VERTICES) -> tuple[float, float, float]:
-    """``(edge, lon0, lat0)``: a block edge in degrees giving about ``target``
-    vertices per block, and the grid origin at the data's south-west corner.
-
-    One aggregation over the positions (count and extent); the result is three
-    numbers, so nothing grows on the driver.
-    """
+def block_grid(positions: DataFrame) -> tuple[int, float, float, float]:
+    """``(count, lon0, lat0, extent)``: vertex count, south-west corner and the
+    larger side of the data's bounding box, in degrees (one aggregation)."""
     row = positions.agg(F.count(F.lit(1)).alias("n"), F.min("lon").alias("x0"), F.max("lon").alias("x1"),
                         F.min("lat").alias("y0"), F.max("lat").alias("y1")).first()
     if not row or not row["n"] or row["x0"] is None:
-        return MAX_BLOCK_DEG, -180.0, -90.0
-    area = max((row["x1"] - row["x0"]) * (row["y1"] - row["y0"]), MIN_BLOCK_DEG ** 2)
-    edge = (area * target / row["n"]) ** 0.5
-    return float(min(MAX_BLOCK_DEG, max(MIN_BLOCK_DEG, edge))), float(row["x0"]), float(row["y0"])
-
-
-def node_blocks(positions: DataFrame, block_deg: float | None = DEFAULT_BLOCK_DEG) -> DataFrame:
-    """``(node, block)`` from ``(node, lon, lat)`` in degrees: a square grid cell id.
-
-    With ``block_deg=None`` the block size and grid origin are derived from
-    the data (``block_grid``); otherwise the grid is anchored at (-180, -90).
+        return 0, -180.0, -90.0, MAX_BLOCK_DEG
+    extent = max(row["x1"] - row["x0"], row["y1"] - row["y0"], MIN_BLOCK_DEG)
+    return int(row["n"]), float(row["x0"]), float(row["y0"]), float(extent) * (1 + 1e-9) + 1e-12
+
+
+def node_blocks(positions: DataFrame, block_deg: float | None = DEFAULT_BLOCK_DEG,
+                target: int = TARGET_BLOCK_VERTICES) -> DataFrame:
+    """``(node, block)`` from ``(node, lon, lat)`` in degrees.
+
+    With ``block_deg`` the blocks are a uniform square grid anchored at
+    (-180, -90).  Without it they are the leaves of a quadtree over the data's
+    bounding box: vertex counts are taken per cell at every level of a halving
+    grid (one aggregation), and each vertex takes the coarsest cell holding at
+    most ``target`` vertices.  Dense areas get small blocks and sparse areas
+    large ones, so no block holds much more than ``target`` vertices even when
+    one area holds a large share of the data.
     """
-    lon0, lat0 = -180.0, -90.0
-    if block_deg is None:
-        block_deg, lon0, lat0 = block_grid(positions)
-    bx = F.floor((F.col("lon") - lon0) / block_deg).cast("long")
-    by = F.floor((F.col("lat") - lat0) / block_deg).cast("long")
-    return positions.select("node", (bx * 10_000_000 + by).alias("block"))
+    if block_deg is not None:
+        bx = F.floor((F.col("lon") + 180.0) / block_deg).cast("long")
+        by = F.floor((F.col("lat") + 90.0) / block_deg).cast("long")
+        return positions.select("node", (bx * 10_000_000 + by).alias("block"))
+    n, lon0, lat0, extent = block_grid(positions)
+    levels = 1
+    while extent / (2 ** (levels - 1)) > MIN_BLOCK_DEG and levels < 24:
+        levels += 1
+    if n <= target:
+        levels = 1
+    cells = F.array(*[F.struct(
+        F.lit(lv).alias("level"),
+        F.floor((F.col("lon") - lon0) / (extent / 2 ** lv)).cast("long").alias("cx"),
+        F.floor((F.col("lat") - lat0) / (extent / 2 ** lv)).cast("long").alias("cy")) for lv in range(levels)])
+    keyed = positions.select("node", F.explode(cells).alias("c")).select("node", "c.level", "c.cx", "c.cy")
+    counts = keyed.groupBy("level", "cx", "cy").agg(F.count(F.lit(1)).alias("n"))
+    fits = keyed.join(counts, ["level", "cx", "cy"]).filter(
+        (F.col("n") <= target) | (F.col("level") == levels - 1))
+    leaf = fits.groupBy("node").agg(F.min(F.struct("level", "cx", "cy")).alias("b"))
+    block = (F.col("b.level").cast("long") * F.lit(1 << 50) + F.col("b.cx") * F.lit(1 << 25) + F.col("b.cy"))
+    return leaf.select("node", block.alias("block"))
 
 
 def _fallback_block(node_col: str, block_col: str) -> F.Column:
@@ -218,7 +234,7 @@ def _min_label(df: DataFrame) -> DataFrame:
 
 def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float | None = None,
            targets: DataFrame | None = None, block_deg: float | None = DEFAULT_BLOCK_DEG,
-           max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+           max_rounds: int = DEFAULT_MAX_ROUNDS, block_vertices: int = TARGET_BLOCK_VERTICES) -> DataFrame:
     """Cheapest-path labels from every root.
 
     ``arcs``: ``(edge, src, dst, cost)``; ``positions``: ``(node, lon, lat)``
@@ -239,7 +255,7 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
     plans nor the lineage grow with the number of rounds.
     """
     spark = arcs.sparkSession
-    blocks = node_blocks(positions, block_deg)
+    blocks = node_blocks(positions, block_deg, block_vertices).checkpoint(eager=True)
     graph = block_graph(arcs, blocks)
     portals = (graph.filter(F.col("block") != F.col("dst_block")).select(F.col("dst").alias("node"))
                .distinct().checkpoint(eager=True))

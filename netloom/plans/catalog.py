@@ -43,10 +43,14 @@ class KeyViolation(RuntimeError):
 def check_network(vertices: DataFrame, edges: DataFrame, edge_id: str, source: str, target: str) -> dict:
     """Counts of the four integrity checks of a network (all 0 when valid).
 
-    Each count is one aggregation job whose result is a single number.
+    The four one-row aggregates run as one action; the result is four numbers.
     """
-    return {name: int(df.first()[0]) for name, df in integrity_counts(
-        vertices, edges, edge_id, source, target).items()}
+    parts = [df.select(F.lit(name).alias("check"), F.col(df.columns[0]).alias("n"))
+             for name, df in integrity_counts(vertices, edges, edge_id, source, target).items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {r["check"]: int(r["n"]) for r in union.collect()}
 
 
 def _repeated_rows(df: DataFrame, key: str) -> DataFrame:

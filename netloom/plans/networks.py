@@ -1,10 +1,10 @@
 """Whole network builds: from current nodes and ways to vertex and edge tables.
 
-One lazy plan runs from the scans to the numbered edges.  Its shuffles are the
-node lookup (refs joined to nodes by node id), the regroup of points by way,
-the vertex id aggregation, the two cell joins and the range partitioning of
-the numbering.  Subtrees used twice (lines, vertices) share their exchanges
-through Spark's exchange reuse; the numbering checkpoints its sorted input.
+A build runs from the scans to the numbered edges.  Its shuffles are the node
+lookup (refs joined to nodes by node id), the regroup of points by way, the
+vertex id aggregation, the two cell joins, the joins of pieces to their ends
+and ways, and the numbering's window by way.  Tables read by several later
+steps (lines, vertices, pieces) are checkpointed to the shared folder once.
 """
 
 from __future__ import annotations

@@ -105,8 +105,9 @@ def _dijkstra(adj, root):
     return dist
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_block_search_matches_dijkstra(spark, seed):
+@pytest.mark.parametrize("seed,blocks", [(1, {"block_deg": 0.2}), (2, {"block_deg": 0.2}),
+                                         (3, {"block_vertices": 10})])
+def test_block_search_matches_dijkstra(spark, seed, blocks):
     rng = random.Random(seed)
     n = 120
     pos = [(i, rng.uniform(0, 1), rng.uniform(0, 1)) for i in range(n)]
@@ -120,7 +121,7 @@ def test_block_search_matches_dijkstra(spark, seed):
     pos_df = spark.createDataFrame(pos, "node long, lon double, lat double")
     roots = list(range(0, n, 3))  # 40 roots: several root batches per block
     labels = G.search(arcs_df, pos_df, spark.createDataFrame([(r,) for r in roots], "root long"),
-                      block_deg=0.2).collect()
+                      **blocks).collect()
     adj = {}
     for _e, a, b, c in arcs:
         adj.setdefault(a, []).append((c, b))
@@ -138,6 +139,16 @@ def test_block_search_matches_dijkstra(spark, seed):
             assert x.hops == p.hops + 1
 
 
+def test_quadtree_blocks_bound_their_size(spark):
+    rng = random.Random(5)
+    # A dense cluster holding most vertices, and a sparse spread elsewhere.
+    pts = [(i, 0.5 + rng.uniform(0, 0.01), 0.5 + rng.uniform(0, 0.01)) for i in range(300)]
+    pts += [(300 + i, rng.uniform(0, 4), rng.uniform(0, 4)) for i in range(100)]
+    blocks = G.node_blocks(spark.createDataFrame(pts, "node long, lon double, lat double"), None, 40)
+    sizes = [r["count"] for r in blocks.groupBy("block").count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 40
+
+
 def test_limit_and_unknown_root(spark):
     arcs = spark.createDataFrame([(1, 1, 2, 1.0), (2, 2, 3, 1.0), (3, 3, 4, 1.0)],
                                  "edge long, src long, dst long, cost double")
