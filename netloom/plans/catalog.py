@@ -21,6 +21,7 @@ from netloom.sources.store import load_network, save_network
 from netloom.sources.tables import current_nodes, current_ways
 
 _BUILT: dict[tuple, str] = {}
+_CURRENT: dict[tuple, tuple[DataFrame, DataFrame]] = {}
 
 
 def result_path(spark: SparkSession, folder: str, *parts: str) -> str:
@@ -30,6 +31,17 @@ def result_path(spark: SparkSession, folder: str, *parts: str) -> str:
 
 def forget_builds() -> None:
     _BUILT.clear()
+    _CURRENT.clear()
+
+
+def current_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Current nodes and ways of an extract, merged once per process and
+    checkpointed, so every build of the same extract reads the merged rows."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    if key not in _CURRENT:
+        _CURRENT[key] = (current_nodes(spark, folder).checkpoint(eager=True),
+                         current_ways(spark, folder).checkpoint(eager=True))
+    return _CURRENT[key]
 
 
 def _digest(*parts) -> str:
@@ -86,7 +98,8 @@ def network_folder(spark: SparkSession, folder: str, name: str, **options) -> st
     key = (spark.sparkContext.applicationId, os.path.abspath(folder), name, tuple(sorted(options.items())))
     if key in _BUILT:
         return _BUILT[key]
-    net = standard_network(current_nodes(spark, folder), current_ways(spark, folder), name, **options)
+    nodes, ways = current_tables(spark, folder)
+    net = standard_network(nodes, ways, name, **options)
     label = name + ("-" + _digest(sorted(options.items())) if options else "")
     out = work_path(spark, "networks", _digest(os.path.abspath(folder)), label)
     save_network(net.vertices, net.edges, out)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from netloom.operators import costs, topology as T, vertices as V
 from netloom.operators.profiles import PEDESTRIAN, POWER, ROADS, WATERWAYS
-from netloom.plans.catalog import EDGE_KEYS, check_network, integrity_counts, result_path, stored_network
+from netloom.plans.catalog import (EDGE_KEYS, check_network, current_tables, integrity_counts, result_path,
+                                   stored_network)
 from netloom.plans.networks import network_stages
 from netloom.sources.store import load_network, save_network, save_spatial_layout
 from netloom.sources.tables import current_nodes, current_ways
@@ -138,7 +139,7 @@ def edge_numbering(spark: SparkSession, folder: str) -> DataFrame:
 
 def network_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Selected ways, vertices and edges of the four standard builds."""
-    nodes, ways = current_nodes(spark, folder), current_ways(spark, folder)
+    nodes, ways = current_tables(spark, folder)
     rows = []
     for name, profile in PROFILES.items():
         lines_of = network_stages(nodes, ways, profile, "junctions" if name == "road" else "endpoints")

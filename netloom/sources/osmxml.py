@@ -43,8 +43,11 @@ def _meta():
 
 def read_osm_xml(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """``(nodes, ways)`` of an XML extract (one file or a folder of shards)."""
-    raw_nodes = spark.read.format("xml").option("rowTag", "node").schema(XML_NODE).load(path)
-    raw_ways = spark.read.format("xml").option("rowTag", "way").schema(XML_WAY).load(path)
+    # Tag values keep their surrounding spaces: 'residential ' is not 'residential'.
+    reader = spark.read.format("xml").option("ignoreSurroundingSpaces", "false")
+    raw_nodes = reader.option("rowTag", "node").schema(XML_NODE).load(path)
+    raw_ways = spark.read.format("xml").option("ignoreSurroundingSpaces", "false") \
+        .option("rowTag", "way").schema(XML_WAY).load(path)
     nodes = raw_nodes.select(*_meta(),
                              (F.col("_lon") * _E7).cast("long").alias("lon_e7"),
                              (F.col("_lat") * _E7).cast("long").alias("lat_e7"),
@@ -90,5 +93,6 @@ def write_osm_xml(nodes: DataFrame | None, ways: DataFrame | None, folder: str,
     for df, tag, sub in parts:
         if files:
             df = df.repartition(files, "_id")
+        # Null attributes are left out of the element, and read back as null.
         (df.write.mode("overwrite").format("xml").option("rootTag", "osm").option("rowTag", tag)
-         .option("nullValue", "").save(f"{folder}/{sub}"))
+         .save(f"{folder}/{sub}"))

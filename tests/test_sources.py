@@ -16,17 +16,19 @@ from netloom.sources.store import RunTable, load_network, save_network
 
 TS = dt.datetime(2020, 5, 1, 12, 30, 15)
 
+# Account names, tags and coordinates below are made up for the tests.
+
 
 def _nodes(spark):
     rows = [(1, 3, TS, 10, 7, "ann", 15000001, 425000002, {"junction": "roundabout"}),
             (2, 1, TS, 11, 8, "bö", -1799999999, -899999999, {}),
-            (3, 2, TS, 12, 7, "ann", 0, 0, None),
+            (3, 2, TS, None, None, None, 0, 0, None),
             (4, 1, TS, 13, 9, "x", None, None, {"note": "no position"})]
     return spark.createDataFrame(rows, NODES)
 
 
 def _ways(spark):
-    rows = [(100, 2, TS, 20, 7, "ann", [3, 1, 2, 1], {"highway": "residential", "name": "Çarşı"}),
+    rows = [(100, 2, TS, 20, 7, "ann", [3, 1, 2, 1], {"highway": "residential ", "name": "Çarşı"}),
             (101, 1, TS, 21, 8, "bö", [], None)]
     return spark.createDataFrame(rows, WAYS)
 
@@ -40,9 +42,10 @@ def test_xml_round_trip(spark):
     assert (got_nodes[2].lon_e7, got_nodes[2].lat_e7) == (-1799999999, -899999999)
     assert got_nodes[1].tags == {"junction": "roundabout"} and got_nodes[3].tags == {}
     assert got_nodes[1].ts == TS and got_nodes[2].user == "bö"
+    assert (got_nodes[3].changeset, got_nodes[3].uid, got_nodes[3].user) == (None, None, None)
     got_ways = {r.id: r for r in ways[1].collect()}
     assert got_ways[100].node_ids == [3, 1, 2, 1]
-    assert got_ways[100].tags["name"] == "Çarşı"
+    assert got_ways[100].tags == {"highway": "residential ", "name": "Çarşı"}
     assert got_ways[101].node_ids == [] and got_ways[101].tags == {}
 
 
