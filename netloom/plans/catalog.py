@@ -35,12 +35,15 @@ def forget_builds() -> None:
 
 
 def current_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Current nodes and ways of an extract, merged once per process and
-    checkpointed, so every build of the same extract reads the merged rows."""
+    """Current nodes and ways of an extract, as lazy plans.
+
+    They are deliberately not materialised: each build reads only some
+    columns (a node lookup needs ids and coordinates), and Catalyst prunes the
+    merge down to those, which is cheaper than storing every column once.
+    """
     key = (spark.sparkContext.applicationId, os.path.abspath(folder))
     if key not in _CURRENT:
-        _CURRENT[key] = (current_nodes(spark, folder).checkpoint(eager=True),
-                         current_ways(spark, folder).checkpoint(eager=True))
+        _CURRENT[key] = (current_nodes(spark, folder), current_ways(spark, folder))
     return _CURRENT[key]
 
 

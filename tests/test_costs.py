@@ -52,3 +52,23 @@ def test_routing_layout_costs(spark, extra, one_way, fwd, bwd, cost_s, reverse_c
     assert (e.source_osm, e.target_osm, e.cost, e.reverse_cost, e.rule, e.priority) == \
         (e.source, e.target, e.length, e.length, None, 0)
     assert (e.x1, e.y1, e.x2, e.y2) == (0.0, 0.0, 0.001, 0.0)
+
+
+def test_named_operators(spark):
+    from netloom.operators import costs as C
+    from netloom.operators.lines import with_endpoints, with_interior_nodes
+    from netloom.operators.profiles import classify_ways, with_maxspeed, with_oneway
+
+    ways = spark.createDataFrame(
+        [(1, [5, 6, 7, 8], {"highway": "service", "oneway": "-1", "maxspeed:backward": "30"})],
+        "id long, node_ids array<long>, tags map<string,string>")
+    w = with_interior_nodes(with_endpoints(with_maxspeed(with_oneway(classify_ways(ways))))).first()
+    assert (w.tag_id, w.one_way, w.oneway, w.maxspeed_forward, w.maxspeed_backward) == (112, 0, "UNKNOWN", 50, 30)
+    assert (w.original_source_node_id, w.original_target_node_id) == (5, 8)
+    assert (w.internal_node_ids, w.internal_node_ids_text) == ([6, 7], "6,7")
+    edges = _line(spark, [(0, 0), (10000, 0)]).withColumnRenamed("g", "geom").withColumns(
+        {"one_way": F.lit(1), "maxspeed_forward": F.lit(70), "maxspeed_backward": F.lit(40)})
+    e = C.with_end_coordinates(C.with_travel_time(C.with_length_m(C.with_length(edges)), directional=True)).first()
+    assert e.length == pytest.approx(0.001) and e.length_m == pytest.approx(111.319491, rel=1e-6)
+    assert e.cost_s == pytest.approx(5.725002, abs=1e-6) and e.reverse_cost_s == pytest.approx(-10.018754, abs=1e-6)
+    assert (e.x1, e.y1, e.x2, e.y2) == (0.0, 0.0, 0.001, 0.0)
