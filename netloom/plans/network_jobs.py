@@ -142,7 +142,8 @@ def network_counts(spark: SparkSession, folder: str) -> DataFrame:
     nodes, ways = current_tables(spark, folder)
     rows = []
     for name, profile in PROFILES.items():
-        lines_of = network_stages(nodes, ways, profile, "junctions" if name == "road" else "endpoints")
+        lines_of = network_stages(nodes, ways, profile, "junctions" if name == "road" else "endpoints",
+                                  materialize=False)
         vertices, edges = stored_network(spark, folder, name)
         rows.append((name, lines_of.used.count(), vertices.count(), edges.count()))
     return spark.createDataFrame(rows, "profile string, ways long, vertices long, edges long")
