@@ -88,18 +88,22 @@ def _way_ids(spark: SparkSession, folder: str, profile) -> DataFrame:
 
 
 def pedestrian_ways(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of current ways passing the pedestrian profile."""
     return _way_ids(spark, folder, PEDESTRIAN)
 
 
 def waterway_ways(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of current ways passing the waterway profile (any waterway value, not an area)."""
     return _way_ids(spark, folder, WATERWAYS)
 
 
 def power_ways(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of current ways passing the power-line profile (line, minor_line, cable)."""
     return _way_ids(spark, folder, POWER)
 
 
 def road_ways(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of current ways passing the road profile, tracktype quirk included."""
     return _way_ids(spark, folder, ROADS)
 
 
@@ -113,14 +117,17 @@ def road_ways_track_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def road_class_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class code (tag_id) of each road way: highway first, then cycleway."""
     return _road_attrs(spark, folder, ROADS, ["tag_id"])
 
 
 def oneway_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric and text one-way codes of each road way."""
     return _road_attrs(spark, folder, ROADS, ["one_way", "oneway"])
 
 
 def maxspeeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Forward and backward speed limits (km/h) of each road way."""
     return _road_attrs(spark, folder, ROADS, ["maxspeed_forward", "maxspeed_backward"])
 
 

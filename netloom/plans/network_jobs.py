@@ -36,6 +36,7 @@ def pedestrian_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pedestrian_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Walkable network vertices: end nodes of selected ways with points and tags."""
     return _vertices(spark, folder, "pedestrian")
 
 
@@ -50,18 +51,22 @@ def pedestrian_nearest_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def waterway_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Waterway network edges, pieces kept in drawing (downstream) direction."""
     return _edges(spark, folder, "waterway")
 
 
 def waterway_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Waterway network vertices: end nodes with points and tags."""
     return _vertices(spark, folder, "waterway")
 
 
 def power_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Power-line network edges (line, minor line and cable ways)."""
     return _edges(spark, folder, "power")
 
 
 def power_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Power-line network vertices: end nodes with points and tags."""
     return _vertices(spark, folder, "power")
 
 
@@ -104,26 +109,32 @@ def vertex_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def points_near_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (line, vertex) pair of the pedestrian build within the tolerance, with its distance."""
     return T.points_near_lines(_stages(spark, folder).near)
 
 
 def snapped_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Each nearby vertex moved onto the nearest shape point within tolerance, else left in place."""
     return T.snapped_points(_stages(spark, folder).near)
 
 
 def cuts_per_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct snapped points per pedestrian line, sorted, that may cut it."""
     return _stages(spark, folder).cuts
 
 
 def split_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Pedestrian lines cut at their cut points into pieces, in way order."""
     return _stages(spark, folder).pieces
 
 
 def piece_endpoints_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vertex within tolerance of each piece start (source) and end (target)."""
     return _stages(spark, folder).ends
 
 
 def piece_endpoints_nearest(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the nearest vertex at each end of each piece (ties to the smaller id)."""
     st = _stages(spark, folder)
     return T.piece_endpoints(st.pieces, st.vertices, match="nearest")
 
@@ -186,18 +197,22 @@ def spatial_layout(spark: SparkSession, folder: str) -> DataFrame:
 # Road edge columns.
 
 def edge_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Planar length in degrees of each road edge."""
     return _edges(spark, folder, "road").select("gid", "length")
 
 
 def edge_lengths_m(spark: SparkSession, folder: str) -> DataFrame:
+    """Length in metres on the WGS84 ellipsoid of each road edge."""
     return _edges(spark, folder, "road").select("gid", "length_m")
 
 
 def travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Travel times per direction exactly as the routing layout defines them."""
     return _edges(spark, folder, "road").select("gid", "cost_s", "reverse_cost_s")
 
 
 def directional_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Travel times using the speed of the direction travelled (speed 0 gives null)."""
     e = _edges(spark, folder, "road")
     cost_s, reverse_cost_s = costs.directional_travel_times(
         F.col("length_m"), F.col("one_way"), F.col("maxspeed_forward"), F.col("maxspeed_backward"))
@@ -205,6 +220,7 @@ def directional_travel_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def end_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Degrees of each road edge's own first and last point."""
     return _edges(spark, folder, "road").select("gid", "x1", "y1", "x2", "y2")
 
 

@@ -45,6 +45,7 @@ def shortest_path_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def timed_pair_routes(spark: SparkSession, folder: str) -> R.PairRoutes:
+    """Pairs routed on travel times, one-way streets honoured."""
     vertices, edges = stored_network(spark, folder, "road")
     return R.route_pairs(road_time_arcs(edges), _positions(vertices), _pairs(spark, folder))
 
@@ -55,6 +56,7 @@ def timed_shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def timed_shortest_path_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The quickest paths as ordered (trial, path_seq, node, edge, cost, agg_cost) rows."""
     return timed_pair_routes(spark, folder).paths()
 
 
@@ -66,6 +68,7 @@ def _store_routes(spark: SparkSession, folder: str, name: str, rows: DataFrame)
 
 
 def own_route_rows(spark: SparkSession, folder: str, routes: R.PairRoutes | None = None) -> DataFrame:
+    """Edge rows of each chosen route on our road network, stamped with its trial."""
     _, edges = stored_network(spark, folder, "road")
     paths = (routes or own_pair_routes(spark, folder)).paths()
     return R.route_edge_rows(paths, edges, "gid", "source", "target", "cost")
@@ -92,6 +95,7 @@ def ref_pair_routes(spark: SparkSession, folder: str) -> R.PairRoutes:
 
 
 def ref_route_rows(spark: SparkSession, folder: str, routes: R.PairRoutes | None = None) -> DataFrame:
+    """Edge rows of each chosen route on the second network, stamped with its trial."""
     _, ref_edges, _ = _ref_graph(spark, folder)
     paths = (routes or ref_pair_routes(spark, folder)).paths()
     return R.route_edge_rows(paths, ref_edges, "gid", "source", "target", "cost")
@@ -103,6 +107,7 @@ def ref_routes(spark: SparkSession, folder: str, routes: R.PairRoutes | None = N
 
 
 def translated_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each requested pair's node ids mapped to the second network's vertex ids."""
     return R.translate_pairs(_pairs(spark, folder), read_table(spark, folder, "ref_vertices"))
 
 
@@ -126,6 +131,7 @@ def route_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_agreement_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per verdict, how many trials and their mean share of common edges."""
     return R.agreement_summary(route_comparison(spark, folder))
 
 
