@@ -165,3 +165,15 @@ def test_run_table_is_all_or_nothing(spark):
     table.write_run(rows)
     got = table.read().collect()
     assert sorted((r.trial_no, r.gid) for r in got) == [(1, 5), (1, 6)]
+
+
+def test_convert_to_sharded_xml(spark, tmp_path):
+    path = tmp_path / "tiny.osm.pbf"
+    path.write_bytes(_pbf_bytes())
+    target = scratch_path(spark, "convert-xml-test")
+    convert_extract(spark, str(path), target, "xml", files=2, src_format="pbf")
+    nodes, _ = read_osm_xml(spark, f"{target}/nodes")
+    _, ways = read_osm_xml(spark, f"{target}/ways")
+    assert sorted((r.id, r.lon_e7, r.lat_e7) for r in nodes.collect()) == \
+        [(1, 15000001, 425000002), (2, -1799999999, -899999999)]
+    assert [(r.id, r.node_ids) for r in ways.collect()] == [(100, [2, 1, 2])]
