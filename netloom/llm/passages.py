@@ -27,7 +27,7 @@ from netloom.llm.tables import column, id_and_text, read_table, slices, texts, w
 PASSAGE_WORDS = 13
 #: Suffixes that a group should have at most, and words that a task takes in before it sends them on.
 GROUP_SUFFIXES = 1_000_000
-WORDS_AT_ONCE = 1_500_000
+WORDS_AT_ONCE = 1_000_000
 #: First words are counted in so many classes, by their hash.
 CLASS_BITS = 12
 BASE = 0x9E3779B97F4A7C15
@@ -35,8 +35,9 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 KEY_BYTES = 7
 NO_ID = -(1 << 63)
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
-#: Places of windows: for each document its id, a checksum of its text and the number of places, then the steps from place to place.
-PLACES = "ids array<long>, checks array<int>, counts array<int>, steps binary"
+#: Places of windows, compressed: for each of ``docs`` documents its id, a checksum of its text and its number of
+#: places, then the steps from each of ``places`` places to the next.
+PLACES = "docs int, places int, packed binary"
 
 
 def prefix_lengths(words: int) -> list[int]:
@@ -114,19 +115,21 @@ def is_later(nodes: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def pack_places(ids: np.ndarray, checks: np.ndarray, places: np.ndarray) -> list:
     """One row of ``PLACES`` from the id, checksum and place of each window, ordered by document."""
     first = np.flatnonzero(np.append(True, (np.diff(ids) != 0) | (np.diff(checks) != 0)))
-    steps = np.diff(places, prepend=0).astype("<i4").tobytes()
-    return [ids[first], checks[first], np.diff(first, append=len(ids)).astype(np.int32),
-            pa.compress(steps, codec="zstd", asbytes=True)]
+    parts = (np.diff(ids[first], prepend=0).astype("<i8"), checks[first].astype("<i4"),
+             np.diff(first, append=len(ids)).astype("<i4"), np.diff(places, prepend=0).astype("<i4"))
+    return [len(first), len(ids), pa.compress(b"".join(p.tobytes() for p in parts), codec="zstd", asbytes=True)]
 
 
 def unpack_places(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Id, checksum and place of each window in rows of ``PLACES``."""
     parts = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64))]
     for row in rows:
-        counts = np.array(row["counts"], np.int64)
-        steps = pa.decompress(row["steps"], int(counts.sum()) * 4, codec="zstd", asbytes=True)
-        parts.append((np.repeat(np.array(row["ids"], np.int64), counts), np.repeat(np.array(row["checks"], np.int32), counts),
-                      np.cumsum(np.frombuffer(steps, "<i4"), dtype=np.int64)))
+        n, m = row["docs"], row["places"]
+        packed = pa.decompress(row["packed"], 16 * n + 4 * m, codec="zstd", asbytes=True)
+        counts = np.frombuffer(packed, "<i4", n, 12 * n)
+        parts.append((np.repeat(np.cumsum(np.frombuffer(packed, "<i8", n)), counts),
+                      np.repeat(np.frombuffer(packed, "<i4", n, 8 * n), counts),
+                      np.cumsum(np.frombuffer(packed, "<i4", m, 16 * n), dtype=np.int64)))
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
@@ -135,7 +138,7 @@ def _table(rows: list, **types: pa.DataType) -> dict:
             "names": list(types)}
 
 
-PLACE_TYPES = {"ids": pa.list_(pa.int64()), "checks": pa.list_(pa.int32()), "counts": pa.list_(pa.int32()), "steps": pa.binary()}
+PLACE_TYPES = {"docs": pa.int32(), "places": pa.int32(), "packed": pa.binary()}
 
 
 def count_prefixes(docs: DataFrame, words: int) -> tuple[int, dict[int, np.ndarray]]:
