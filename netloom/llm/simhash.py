@@ -137,7 +137,7 @@ def probing_masks(n: int, both: np.ndarray, max_bits: int = MAX_BITS) -> list[in
     A part with allowance ``a`` has one mask for each way to leave out
     ``a - 1`` of its bits.
     """
-    p = np.diag(both) / max(n, 1)
+    p, n = np.diag(both) / max(n, 1), max(n, 2)
     plans = []
     for k in range(1, max_bits + 2):
         parts = correlated_parts(n, both, k)
