@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netloom.llm.tables import id_and_text, read_table, with_computed_columns, with_text_columns
+from netloom.llm.tables import id_and_text, kept_by_worker, read_table, with_computed_columns, with_text_columns
 
-#: Fragments remembered by a task, and the longest of them in bytes.
-MAX_FRAGMENTS = 400_000
+#: Fragments remembered by a worker, and the longest of them in bytes.
+MAX_FRAGMENTS = 1_000_000
 MAX_FRAGMENT_BYTES = 64
 #: Fragments handled at once within one text.
 FRAGMENTS_AT_ONCE = 100_000
@@ -50,10 +50,11 @@ def certain_cuts(tokens: list[bytes]) -> np.ndarray:
     encoding depends on both sides: after white space, before an apostrophe,
     and inside a character.
     """
+    joined = np.frombuffer(b"".join(tokens), np.uint8)
+    inside = np.ones(len(joined), bool)
+    inside[np.cumsum([len(t) for t in tokens if t]) - 1] = False
     cuts = np.ones((256, 256), bool)
-    for token in tokens:
-        both = np.frombuffer(token, np.uint8)
-        cuts[both[:-1], both[1:]] = False
+    cuts[joined[:-1][inside[:-1]], joined[1:][inside[:-1]]] = False
     cuts[[b for b in range(128) if chr(b).isspace()], :] = False
     cuts[:, ord("'")] = False
     cuts[:, 0x80:0xC0] = False
@@ -63,12 +64,19 @@ def certain_cuts(tokens: list[bytes]) -> np.ndarray:
 class FragmentIds(dict):
     """Token ids (as 4-byte integers) of each fragment, encoded when first met."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, letters: dict[str, int]):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.letters = {b: ord(c) for c, b in letters.items()}
 
     def __missing__(self, fragment: bytes) -> bytes:
-        ids = array("I", self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids).tobytes()
+        text = fragment.decode()
+        if text.removeprefix(" ").isalpha():
+            # A single word to the library's pattern, so its merges are all there is to do.
+            own = [t.id for t in self.model.tokenize(fragment.decode("latin-1").translate(self.letters))]
+        else:
+            own = self.tokenizer.encode(text, add_special_tokens=False).ids
+        ids = array("I", own).tobytes()
         if len(fragment) <= MAX_FRAGMENT_BYTES:
             if len(self) >= MAX_FRAGMENTS:
                 self.clear()
@@ -91,7 +99,7 @@ class FragmentEncoder:
         for token, i in vocabulary.items():
             self.tokens[i] = bytes(letters[c] for c in token)
         self.cuts = certain_cuts(self.tokens)
-        self.ids_of = FragmentIds(tokenizer)
+        self.ids_of = FragmentIds(tokenizer, letters)
 
     def _ends(self, text: str, data: bytes) -> np.ndarray:
         """Where the fragments of a text end."""
@@ -118,6 +126,11 @@ class FragmentEncoder:
         return b"".join(map(self.tokens.__getitem__, ids)).decode(errors="replace")
 
 
+def worker_encoder(path: str | None = None) -> FragmentEncoder:
+    """The encoder that the tasks of a Python worker share, with the fragments it has met."""
+    return kept_by_worker(("encoder", path), lambda: FragmentEncoder(path))
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``docs`` with ``ids array<int>``, the token ids of each whole text.
 
@@ -125,7 +138,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
     their own id, as the library gives them, and none are added.
     """
     def start():
-        encoder = FragmentEncoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
 
         def run(texts):
             ids = [encoder.encode(t) for t in texts]
@@ -140,7 +153,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
 def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``encoded`` with ``decoded``, the text of its ``ids`` (null ids: empty)."""
     def start():
-        encoder = FragmentEncoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
 
         def run(batch):
             ids = batch.column(batch.schema.get_field_index("ids"))

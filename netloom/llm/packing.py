@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netloom.llm.bpe import FragmentEncoder
+from netloom.llm.bpe import worker_encoder
 from netloom.llm.tables import id_and_text, read_table, slices, texts
 
 SEQUENCE_LENGTH = 2048
@@ -47,7 +47,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, longest:
         encoder, made = None, 0
         task = TaskContext.get().partitionId() << 33
         for batch in slices(batches):
-            encoder = encoder or FragmentEncoder(tokenizer_file)
+            encoder = encoder or worker_encoder(tokenizer_file)
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch)):
                 ids = np.append(encoder.encode(text), np.uint32(end_id)).astype("<u4").tobytes()

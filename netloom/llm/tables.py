@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +39,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept_by_worker(key: tuple, make: Callable[[], object]) -> object:
+    """What ``make`` returns, made once in each Python worker and used by all its tasks.
+
+    Each task gets its own copy of this package's functions and globals, so the
+    object is held by a module that belongs to the process.
+    """
+    held = vars(sys.modules.setdefault("netloom_worker", ModuleType("netloom_worker")))
+    if key not in held:
+        held[key] = make()
+    return held[key]
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, rows):

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netloom.llm.bpe import FragmentEncoder
+from netloom.llm.bpe import worker_encoder
 from netloom.llm.tables import id_and_text, read_table, slices, texts
 from netloom.session import scratch_path
 
@@ -61,7 +61,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None,
                 names=[c.split()[0] for c in BLOCKS.split(", ")])
 
         for batch in slices(batches):
-            encoder = encoder or FragmentEncoder(tokenizer_file)
+            encoder = encoder or worker_encoder(tokenizer_file)
             for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch)):
                 ids = np.append(encoder.encode(text), np.uint32(end_id))
                 doc_ids.append(doc_id)
