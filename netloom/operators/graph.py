@@ -45,8 +45,6 @@ ROOTS_PER_TASK = 16
 MIN_BLOCK_DEG, MAX_BLOCK_DEG = 0.002, 2.0
 #: ``None`` derives the block size from vertex density.
 DEFAULT_BLOCK_DEG = None
-#: Hard stop for the round loop: an error, never partial costs.
-DEFAULT_MAX_ROUNDS = 10_000
 
 LABELS = T.StructType([
     T.StructField("root", T.LongType()), T.StructField("node", T.LongType()),
@@ -179,6 +177,7 @@ def _search_kernel(limit: float | None):
             out["pred"].append(p); out["cost"].append(c); out["crossing"].append(crossing)
 
         has_bound = "bound" in seeds.columns
+        has_goals = "goals" in seeds.columns
         for root, grp in seeds.groupby("root", sort=False):
             bound = lim
             if has_bound:
@@ -190,12 +189,19 @@ def _search_kernel(limit: float | None):
             heapq.heapify(heap)
             settled = set()
             crossing = {}
+            goals = set(grp["goals"].iloc[0]) if has_goals and grp["goals"].iloc[0] is not None else set()
             root = int(root)
             while heap:
                 d, h, e, n, p, c = heapq.heappop(heap)
+                if d > bound:
+                    break
                 if n in settled:
                     continue
                 settled.add(n)
+                if n in goals:
+                    goals.discard(n)
+                    if not goals:
+                        bound = min(bound, d)  # nothing dearer can lie on a path to a target
                 emit(root, n, block, d, h, e, p, c, False)
                 rng = adj.get(n)
                 if rng is None:
@@ -234,7 +240,7 @@ def _min_label(df: DataFrame) -> DataFrame:
 
 def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float | None = None,
            targets: DataFrame | None = None, block_deg: float | None = DEFAULT_BLOCK_DEG,
-           max_rounds: int = DEFAULT_MAX_ROUNDS, block_vertices: int = TARGET_BLOCK_VERTICES) -> DataFrame:
+           block_vertices: int = TARGET_BLOCK_VERTICES) -> DataFrame:
     """Cheapest-path labels from every root.
 
     ``arcs``: ``(edge, src, dst, cost)``; ``positions``: ``(node, lon, lat)``
@@ -242,7 +248,7 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
     vertices give no labels.  With ``limit``, only nodes whose cheapest cost
     is at most ``limit`` are labelled.  With ``targets`` ``(root, node)``, a
     root stops growing beyond the cost of its dearest target once all its
-    targets are labelled (labels of other nodes may then be incomplete).
+    targets are labelled, inside a block too (labels of other nodes may then be incomplete).
 
     Returns ``(root, node, block, dist, hops, edge, pred, cost)``: the cheapest
     cost, hop count, last edge and its cost, and the predecessor node (the
@@ -270,19 +276,18 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
     reached = None
     if targets is not None:
         targets = targets.select("root", "node").distinct().checkpoint(eager=True)
-        seeds = seeds.withColumn("bound", F.lit(None).cast("double"))
+        goals = targets.groupBy("root").agg(F.collect_set("node").alias("goals")).checkpoint(eager=True)
+        seeds = seeds.withColumn("bound", F.lit(None).cast("double")).join(goals, "root", "left")
     seeds = seeds.checkpoint(eager=True)
     settled_parts: list[DataFrame] = []
     seen: DataFrame | None = None
     rounds = 0
     while seeds.count() > 0:
         rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"search did not converge within {max_rounds} rounds")
         batch = F.pmod(F.xxhash64("root"), F.lit(batches))
         batched = seeds.withColumn("batch", batch)
         active = _fresh(batched.select("block", "batch").distinct())
-        live = graph.join(F.broadcast(active), "block")
+        live = graph.join(active, "block")
         out = (batched.groupBy("block", "batch").cogroup(live.groupBy("block", "batch"))
                .applyInPandas(kernel, LABELS)).checkpoint(eager=True)
         settled = out.filter(~F.col("crossing")).drop("crossing")
@@ -295,7 +300,7 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
         if targets is not None:
             hit = settled.join(targets, ["root", "node"], "left_semi").select("root", "node", "dist")
             reached = _compact_dist(hit if reached is None else reached.unionByName(hit))
-            cand = cand.join(_bounds(reached, targets), "root", "left")
+            cand = cand.join(_bounds(reached, targets), "root", "left").join(goals, "root", "left")
         seeds = cand.checkpoint(eager=True)
         seen = _compact(known.unionByName(seeds.select(*_SEEN)))
         _log.info("search round %d done", rounds)
@@ -370,7 +375,7 @@ def _trace_kernel(key, frontier: pd.DataFrame, labels: pd.DataFrame) -> pd.DataF
                                      "dist": "float64", "next_node": "int64"})
 
 
-def trace_paths(labels: DataFrame, requests: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def trace_paths(labels: DataFrame, requests: DataFrame) -> DataFrame:
     """Ordered path rows for each request ``(request, root, target)``.
 
     Returns ``(request, path_seq, node, edge, cost, agg_cost)``: from the root
@@ -385,11 +390,7 @@ def trace_paths(labels: DataFrame, requests: DataFrame, max_rounds: int = DEFAUL
     frontier = (requests.select("request", "root", F.col("target").alias("node"))
                 .join(where, ["root", "node"]).checkpoint(eager=True))
     parts = []
-    rounds = 0
     while frontier.count() > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("path tracing did not finish")
         # Fresh column ids: the frontier's columns come from the labels themselves.
         frontier = _fresh(frontier)
         active = _fresh(frontier.select("root", "block").distinct())

@@ -180,7 +180,9 @@ def split_lines(lines: DataFrame, cuts: DataFrame, id_col: str = "id") -> DataFr
     m = F.size("aug")
     aug_col = F.col("aug")
     cut_pos = F.filter(F.sequence(F.lit(0), m - 1), lambda j: aug_col[j]["cut"])
-    bounds = F.concat(F.array(F.lit(0)), cut_pos, F.array(m - 1))
+    # A column of its own, or each piece would work out all bounds again.
+    staged = staged.withColumn("bounds", F.concat(F.array(F.lit(0)), cut_pos, F.array(m - 1)))
+    bounds = F.col("bounds")
     pieces = F.transform(
         F.sequence(F.lit(0), F.size(bounds) - 2),
         lambda k: F.transform(F.slice(aug_col, bounds[k] + 1, bounds[k + 1] - bounds[k] + 1),

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netloom.operators import costs, topology as T, vertices as V
-from netloom.operators.profiles import PEDESTRIAN, POWER, ROADS, WATERWAYS
-from netloom.plans.catalog import (EDGE_KEYS, check_network, current_tables, integrity_counts, result_path,
+from netloom.operators.profiles import CYCLE_ROUTES, PEDESTRIAN, POWER, ROADS, WATERWAYS, Profile
+from netloom.plans.catalog import (EDGE_KEYS, KeyViolation, check_network, current_tables, integrity_counts, result_path,
                                    stored_network)
-from netloom.plans.networks import network_stages
+from netloom.plans.networks import build_network, network_stages
 from netloom.sources.store import load_network, save_network, save_spatial_layout
 from netloom.sources.tables import current_nodes, current_ways
 
@@ -40,6 +40,21 @@ def pedestrian_vertices(spark: SparkSession, folder: str) -> DataFrame:
     return _vertices(spark, folder, "pedestrian")
 
 
+def custom_profile_edges(spark: SparkSession, folder: str, profile: Profile = CYCLE_ROUTES) -> DataFrame:
+    """Edges of a network from a user-written profile, with its attributes; by default cycle routes.
+
+    Stores the edge and vertex tables, replacing earlier ones of that profile, and checks their keys.
+    """
+    net = build_network(*current_tables(spark, folder), profile, attributes=True)
+    out = result_path(spark, folder, f"profile-{profile.name}")
+    save_network(net.vertices, net.edges, out)
+    vertices, edges = load_network(spark, out)
+    counts = check_network(vertices, edges, *EDGE_KEYS["pedestrian"])
+    if counts["edge_id_repeated"] or counts["vertex_id_repeated"]:
+        raise KeyViolation(f"{profile.name} network at {out}: {counts}")
+    return edges
+
+
 def pedestrian_junction_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Walkable network edges, junction rule (crossings at shared interior nodes connect)."""
     return _edges(spark, folder, "pedestrian", rule="junctions")

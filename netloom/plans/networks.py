@@ -75,18 +75,20 @@ def _edge_rows(stages: Stages, extra: list[str]) -> DataFrame:
 
 def build_network(nodes: DataFrame, ways: DataFrame, profile: Profile, rule: str = "endpoints",
                   tol: int = T.DEFAULT_TOL, cell: int = T.DEFAULT_CELL,
-                  match: str = "all") -> Network:
+                  match: str = "all", attributes: bool = False) -> Network:
     """Generic network: ``osm_edges``-style edges and ``osm_nodes``-style vertices.
 
     Edges ``(id, osm_id, source_node_id, target_node_id, tags, geom)`` are
-    numbered 1..N in order of (osm_id, piece, source, target).
+    numbered 1..N in order of (osm_id, piece, source, target).  With
+    ``attributes`` the profile's own columns follow.
     """
     st = network_stages(nodes, ways, profile, rule, tol, cell, match)
-    rows = _edge_rows(st, []).select(
+    own = list(profile.attrs) if attributes else []
+    rows = _edge_rows(st, own).select(
         "osm_id", "piece", F.col("source").alias("source_node_id"),
-        F.col("target").alias("target_node_id"), "tags", "geom")
+        F.col("target").alias("target_node_id"), "tags", "geom", *own)
     numbered = T.number_rows(rows, ["osm_id", "piece", "source_node_id", "target_node_id"])
-    edges = numbered.select("id", "osm_id", "source_node_id", "target_node_id", "tags", "geom")
+    edges = numbered.select("id", "osm_id", "source_node_id", "target_node_id", "tags", "geom", *own)
     return Network(profile.name, V.generic_vertex_layout(st.vertices), edges, st)
 
 

@@ -9,7 +9,7 @@ should be stored as many files (``write_osm_xml`` writes one per partition).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ XML_WAY = T.StructType(_META + [
     T.StructField("nd", T.ArrayType(T.StructType([T.StructField("_ref", T.LongType())]))),
     T.StructField("tag", _TAG)])
 
-_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 _E7 = 10_000_000
 
 
@@ -35,15 +35,9 @@ def _tags(col: str = "tag"):
                                                  T.StructField("_v", T.StringType())])))))
 
 
-def _session_tz(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone", "UTC")
-
-
-def _meta(tz: str):
-    # The text is UTC wall time; parsing reads session wall time, so shift back.
-    parsed = F.to_timestamp(F.col("_timestamp"), _TS_FORMAT)
+def _meta():
     return [F.col("_id").alias("id"), F.col("_version").alias("version"),
-            F.from_utc_timestamp(parsed, tz).alias("ts"),
+            F.to_timestamp(F.col("_timestamp"), _TS_FORMAT).alias("ts"),
             F.col("_changeset").alias("changeset"), F.col("_uid").alias("uid"), F.col("_user").alias("user")]
 
 
@@ -54,22 +48,28 @@ def read_osm_xml(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     raw_nodes = reader.option("rowTag", "node").schema(XML_NODE).load(path)
     raw_ways = spark.read.format("xml").option("ignoreSurroundingSpaces", "false") \
         .option("rowTag", "way").schema(XML_WAY).load(path)
-    tz = _session_tz(spark)
-    nodes = raw_nodes.select(*_meta(tz),
+    nodes = raw_nodes.select(*_meta(),
                              (F.col("_lon") * _E7).cast("long").alias("lon_e7"),
                              (F.col("_lat") * _E7).cast("long").alias("lat_e7"),
                              _tags().alias("tags"))
-    ways = raw_ways.select(*_meta(tz),
+    ways = raw_ways.select(*_meta(),
                            F.coalesce(F.transform("nd", lambda n: n["_ref"]),
                                       F.array().cast("array<bigint>")).alias("node_ids"),
                            _tags().alias("tags"))
     return nodes, ways
 
 
-def _xml_meta(tz: str):
-    # date_format prints session wall time, so shift the instant to print UTC.
-    return [F.col("id").alias("_id"), F.col("version").alias("_version"),
-            F.date_format(F.to_utc_timestamp(F.col("ts"), tz), _TS_FORMAT).alias("_timestamp"),
+def _utc_text(ts: Column) -> Column:
+    """UTC time as text, from epoch seconds: session wall time skips and repeats hours."""
+    seconds = F.unix_seconds(ts)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+    of_day = F.pmod(seconds, F.lit(86400))
+    clock = [F.lpad(F.floor(part).cast("string"), 2, "0") for part in (of_day / 3600, of_day % 3600 / 60, of_day % 60)]
+    return F.concat(day.cast("string"), F.lit("T"), F.concat_ws(":", *clock), F.lit("Z"))
+
+
+def _xml_meta():
+    return [F.col("id").alias("_id"), F.col("version").alias("_version"), _utc_text(F.col("ts")).alias("_timestamp"),
             F.col("changeset").alias("_changeset"), F.col("uid").alias("_uid"), F.col("user").alias("_user")]
 
 
@@ -87,17 +87,15 @@ def write_osm_xml(nodes: DataFrame | None, ways: DataFrame | None, folder: str,
     left out.  Coordinates are written as exact 7-decimal text.
     """
     parts = []
-    df0 = nodes if nodes is not None else ways
-    tz = _session_tz(df0.sparkSession) if df0 is not None else "UTC"
     if nodes is not None:
         placed = nodes.filter(F.col("lon_e7").isNotNull() & F.col("lat_e7").isNotNull())
         parts.append((placed.select(
-            *_xml_meta(tz),
+            *_xml_meta(),
             (F.col("lat_e7").cast("decimal(20,0)") / _E7).cast("decimal(12,7)").alias("_lat"),
             (F.col("lon_e7").cast("decimal(20,0)") / _E7).cast("decimal(12,7)").alias("_lon"),
             _xml_tags()), "node", "nodes"))
     if ways is not None:
-        parts.append((ways.select(*_xml_meta(tz),
+        parts.append((ways.select(*_xml_meta(),
                                   F.transform("node_ids", lambda r: F.struct(r.alias("_ref"))).alias("nd"),
                                   _xml_tags()), "way", "ways"))
     for df, tag, sub in parts:

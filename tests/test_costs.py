@@ -72,3 +72,10 @@ def test_named_operators(spark):
     assert e.length == pytest.approx(0.001) and e.length_m == pytest.approx(111.319491, rel=1e-6)
     assert e.cost_s == pytest.approx(5.725002, abs=1e-6) and e.reverse_cost_s == pytest.approx(-10.018754, abs=1e-6)
     assert (e.x1, e.y1, e.x2, e.y2) == (0.0, 0.0, 0.001, 0.0)
+
+
+def test_geodesic_length_of_long_segments(spark):
+    # Vincenty's inverse formula, from latitude 45 N: 0.3 and 1 degree north-east.
+    for d, metres in ((3_000_000, 40_843.256959), (10_000_000, 135_869.091247)):
+        got = _line(spark, [(0, 450_000_000), (d, 450_000_000 + d)]).select(geodesic_length(F.col("g"))).first()[0]
+        assert abs(got / metres - 1) < 1e-7

@@ -156,3 +156,12 @@ def test_limit_and_unknown_root(spark):
     labels = G.search(arcs, pos, spark.createDataFrame([(1,), (42,)], "root long"), limit=2.0, block_deg=1.0)
     got = {(r.root, r.node): (r.dist, r.edge) for r in labels.collect()}
     assert got == {(1, 1): (0.0, -1), (1, 2): (1.0, 1), (1, 3): (2.0, 2)}
+
+
+def test_search_for_a_neighbour_stays_near(spark):
+    n = 2000
+    arcs = spark.range(n - 1).selectExpr("id as edge", "id as src", "id + 1 as dst", "1.0D as cost")
+    pos = spark.range(n).selectExpr("id as node", "id * 1e-4 as lon", "0.0D as lat")
+    pairs = spark.createDataFrame([(5, 6), (5, 8)], "root long, node long")
+    labels = G.search(arcs, pos, pairs.select("root"), targets=pairs).collect()
+    assert {x.node: x.dist for x in labels} == {5: 0.0, 6: 1.0, 7: 2.0, 8: 3.0}

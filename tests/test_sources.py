@@ -177,3 +177,19 @@ def test_convert_to_sharded_xml(spark, tmp_path):
     assert sorted((r.id, r.lon_e7, r.lat_e7) for r in nodes.collect()) == \
         [(1, 15000001, 425000002), (2, -1799999999, -899999999)]
     assert [(r.id, r.node_ids) for r in ways.collect()] == [(100, [2, 1, 2])]
+
+
+def test_xml_times_are_exact_where_clocks_change(spark):
+    folder = scratch_path(spark, "xml-times-test")
+    seconds = [1583634600 + 1800 * i for i in range(6)] + [1604205000 + 1800 * i for i in range(6)] + [-1]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        nodes = (spark.createDataFrame([(i, s) for i, s in enumerate(seconds)], "id long, s long")
+                 .selectExpr("id", "1 as version", "timestamp_seconds(s) as ts", "1L as changeset", "1L as uid", "'a' as user",
+                             "0L as lon_e7", "0L as lat_e7", "map('k', 'v') as tags"))
+        write_osm_xml(nodes, None, folder)
+        back = read_osm_xml(spark, f"{folder}/nodes")[0].selectExpr("id", "unix_seconds(ts) as s").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {r["id"]: r["s"] for r in back} == dict(enumerate(seconds))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from netloom.operators.profiles import PEDESTRIAN
+from netloom.operators.profiles import PEDESTRIAN, Profile
 from netloom.plans.networks import build_network
 from tests.helpers import edge_set, nodes_df, ways_df
 
@@ -78,3 +78,10 @@ def test_number_rows_matches_sorted_rank(spark):
     rank = {r: i + 1 for i, r in enumerate(sorted(rows))}
     assert len(got) == len(rows)
     assert all(rank[(g.a, g.b, g.c)] == g.id for g in got)
+
+
+def test_network_of_a_written_profile_carries_its_attributes(spark):
+    profile = Profile("tracks", lambda t: t["highway"] == "track", {"surface": lambda t: t["surface"]})
+    ways = ways_df(spark, [[1, 2, 2, 3], [4, 5]], [{"highway": "track", "surface": "gravel"}, {"highway": "residential"}])
+    edges = build_network(nodes_df(spark), ways, profile, attributes=True).edges.collect()
+    assert {(e["source_node_id"], e["target_node_id"], e["surface"], len(e["geom"])) for e in edges} == {(1, 3, "gravel", 3)}
