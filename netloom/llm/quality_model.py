@@ -88,7 +88,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = MAX_SAMPLE) ->
               .agg(F.min("quality").cast("double").alias("quality")))
     rows = with_features(docs.join(marked, "doc_id")).select("doc_id", "features", "quality").collect()
     rows.sort(key=lambda r: r["doc_id"])
-    return fit([np.array(r["features"], np.int32) for r in rows], np.array([r["quality"] for r in rows]))
+    return fit([np.frombuffer(r["features"], np.int32) for r in rows], np.array([r["quality"] for r in rows]))
 
 
 def _rows(batch):
@@ -96,8 +96,8 @@ def _rows(batch):
 
 
 def with_features(docs: DataFrame) -> DataFrame:
-    return with_computed_columns(docs, "features array<int>", lambda: lambda batch: [
-        [features(t or "", n).tolist() for t, n in _rows(batch)]])
+    return with_computed_columns(docs, "features binary", lambda: lambda batch: [
+        [features(t or "", n).tobytes() for t, n in _rows(batch)]])
 
 
 def with_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:

@@ -10,16 +10,15 @@ learn the sample by heart, and the step goes back instead.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
-from math import log
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netloom.llm.learning import Adam, dense, is_held_out, sigmoid, some_ids
-from netloom.llm.tables import column, id_and_text, read_table, with_computed_columns, with_text_columns
+from netloom.llm.tables import column, id_and_text, read_table, with_text_columns
 
 #: The model is fitted on at most so many toxic and so many unlabelled documents.
 MAX_TOXIC = 3_000
@@ -40,34 +39,50 @@ def words(text: str) -> set[str]:
     return set(WORD.findall(text.lower()))
 
 
-def features(own: set[str]) -> set[str]:
-    """Whole words, and their beginnings with a hyphen."""
-    return own | {w[:n] + "-" for n in BEGINNINGS for w in own if len(w) >= n}
+def features(text: str) -> np.ndarray:
+    """Hashes of a text's words, and of their beginnings with a hyphen."""
+    own = words(text)
+    own |= {w[:n] + "-" for n in BEGINNINGS for w in own if len(w) >= n}
+    return np.fromiter((crc32(f.encode()) for f in own), np.uint32, len(own))
 
 
 @dataclass
 class ToxicityModel:
+    """A weight for each of some features, which are in ascending order."""
+
     bias: float
-    weights: dict[str, float]
+    keys: np.ndarray
+    weights: np.ndarray
+
+    def margin(self, own: np.ndarray) -> float:
+        return self.bias + float(self.weights[places(self.keys, own)].sum())
 
-    def margin(self, text: str) -> float:
-        return self.bias + sum(self.weights[w] for w in self.weights.keys() & features(words(text)))
 
+def places(keys: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Where those of ``own`` that are among ``keys`` stand there."""
+    at = np.searchsorted(keys, own)
+    at[at == len(keys)] = 0
+    return at[keys[at] == own] if len(keys) else at[:0]
 
-def telling(in_p: Counter, n_p: int, in_u: Counter, n_u: int) -> list[str]:
-    """Features whose frequency differs between the samples beyond chance, by likelihood ratio, best first."""
-    def evidence(f: str) -> float:
-        share = (in_p[f] + in_u[f]) / (n_p + n_u)
-        cells = ((in_p[f], n_p * share), (in_u[f], n_u * share),
-                 (n_p - in_p[f], n_p * (1 - share)), (n_u - in_u[f], n_u * (1 - share)))
-        return 2 * sum(seen * log(seen / expected) for seen, expected in cells if seen)
 
-    found = sorted((-evidence(f), f) for f in in_p)
-    return [f for e, f in found[:MAX_FEATURES] if -e >= LEAST_EVIDENCE]
+def telling(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
+    """Features whose frequency differs between the samples beyond chance, by likelihood ratio; the best, in ascending order."""
+    n_p, n_u = len(toxic), len(unlabelled)
+    keys, in_p = np.unique(np.concatenate(toxic), return_counts=True)
+    others, counts = np.unique(np.concatenate(unlabelled), return_counts=True)
+    in_u = np.zeros(len(keys), np.int64)
+    shared = np.isin(others, keys, assume_unique=True)
+    in_u[np.searchsorted(keys, others[shared])] = counts[shared]
+    share = (in_p + in_u) / (n_p + n_u)
+    evidence = np.zeros(len(keys))
+    for seen, expected in ((in_p, n_p * share), (in_u, n_u * share), (n_p - in_p, n_p * (1 - share)), (n_u - in_u, n_u * (1 - share))):
+        evidence += 2 * seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))
+    best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
+    return np.sort(keys[best[evidence[best] >= LEAST_EVIDENCE]])
 
 
-def fit(toxic: list[set[str]], unlabelled: list[set[str]], prior: float, steps: int = STEPS) -> ToxicityModel:
-    """Linear model with the least non-negative risk, from each document's words.
+def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = STEPS) -> ToxicityModel:
+    """Linear model with the least non-negative risk, from each document's features.
 
     ``prior`` is the share of toxic text in the unlabelled mix.  Few features
     tell, so weights are drawn to zero.  Without toxic examples, every
@@ -76,14 +91,10 @@ def fit(toxic: list[set[str]], unlabelled: list[set[str]], prior: float, steps:
     prior = min(max(prior, 1e-3), 1 - 1e-3)
     start = float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled:
-        return ToxicityModel(start, {})
-    toxic, unlabelled = [features(t) for t in toxic], [features(t) for t in unlabelled]
-    in_p, in_u = Counter(f for t in toxic for f in t), Counter(f for t in unlabelled for f in t)
-
-    vocabulary = {f: i for i, f in enumerate(telling(in_p, len(toxic), in_u, len(unlabelled)))}
-    p, u = (dense([np.array([vocabulary[f] for f in t if f in vocabulary], np.int64) for t in rows], len(vocabulary))
-            for rows in (toxic, unlabelled))
-    bias, weights = np.array([start], np.float32), np.zeros(len(vocabulary), np.float32)
+        return ToxicityModel(start, np.zeros(0, np.uint32), np.zeros(0, np.float32))
+    keys = telling(toxic, unlabelled)
+    p, u = (dense([places(keys, own) for own in rows], len(keys)) for rows in (toxic, unlabelled))
+    bias, weights = np.array([start], np.float32), np.zeros(len(keys), np.float32)
     adam = Adam([bias, weights], 0.05)
     for _ in range(steps):
         of_p, of_u = p @ weights + bias, u @ weights + bias
@@ -95,7 +106,7 @@ def fit(toxic: list[set[str]], unlabelled: list[set[str]], prior: float, steps:
         else:
             for_p = for_p - prior * sigmoid(-of_p) / len(p)
         adam.step([np.array([for_u.sum() + for_p.sum()]), for_u @ u + for_p @ p + PENALTY * np.sign(weights)])
-    return ToxicityModel(float(bias[0]), {w: float(weights[i]) for w, i in vocabulary.items() if weights[i]})
+    return ToxicityModel(float(bias[0]), keys, weights)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -109,16 +120,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     ids = docs.select("doc_id").filter(~is_held_out(F.col("doc_id")))
     chosen = some_ids(usable.filter("toxic = 1"), MAX_TOXIC).withColumn("toxic", F.lit(1)).union(
         some_ids(ids.join(labels, "doc_id", "left_anti"), MAX_UNLABELLED).withColumn("toxic", F.lit(0)))
-    rows = with_computed_columns(docs.join(chosen, "doc_id"), "words array<string>", lambda: lambda batch: [
-        [sorted(words(t or "")) for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]])
-    own = rows.select("doc_id", "toxic", "words").collect()
+    rows = with_text_columns(docs.join(chosen, "doc_id"), "features binary", lambda: lambda texts: [
+        [features(t).tobytes() for t in texts]])
+    own = rows.select("doc_id", "toxic", "features").collect()
     own.sort(key=lambda r: r["doc_id"])
-    return fit([set(r["words"]) for r in own if r["toxic"]], [set(r["words"]) for r in own if not r["toxic"]], prior)
+    toxic, unlabelled = ([np.frombuffer(r["features"], np.uint32) for r in own if r["toxic"] == k] for k in (1, 0))
+    return fit(toxic, unlabelled, prior)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score double``: 0 to 1, higher for text more likely toxic.  A null text counts as empty."""
-    return with_text_columns(docs, "score double", lambda: lambda texts: [sigmoid(np.array([model.margin(t) for t in texts]))])
+    return with_text_columns(docs, "score double", lambda: lambda texts: [sigmoid(np.array([model.margin(features(t)) for t in texts]))])
 
 
 def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
