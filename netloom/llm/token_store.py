@@ -26,13 +26,19 @@ BLOCKS = "shard int, first long, n_ids long, bits int, doc_ids array<long>, ends
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     """``ids`` in ``bits`` bits each, lowest bit first."""
-    return np.packbits(np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :bits],
-                       bitorder="little").tobytes()
+    each = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:
+        return each[:, :bits // 8].tobytes()
+    return np.packbits(np.unpackbits(each, axis=1, bitorder="little")[:, :bits], bitorder="little").tobytes()
 
 
 def unpack_ids(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` of a block, reading only the bytes they lie in."""
     first = start * bits // 8
+    if bits % 8 == 0:
+        each = np.zeros((stop - start, 4), np.uint8)
+        each[:, :bits // 8] = np.frombuffer(packed, np.uint8, each.shape[0] * bits // 8, first).reshape(-1, bits // 8)
+        return each.view("<u4").ravel()
     own = np.unpackbits(np.frombuffer(packed, np.uint8, -(-stop * bits // 8) - first, first), bitorder="little")
     skip = start * bits - first * 8
     own = own[skip:skip + (stop - start) * bits].reshape(-1, bits)
