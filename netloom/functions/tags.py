@@ -17,7 +17,7 @@ HIGHWAY_CODES = {
 }
 CYCLEWAY_CODES = {"lane": 201, "track": 202, "opposite_lane": 203, "opposite": 204}
 TRACKTYPE_CODES = {"grade1": 301, "grade2": 302, "grade3": 303, "grade4": 304, "grade5": 305}
-JUNCTION_CODES = {"roundabout": 401}
+
 
 #: Speed in km/h assumed for a direction without a speed tag.
 DEFAULT_SPEED = 50

@@ -1,7 +1,7 @@
 """Cheapest-path searches over arc tables, as block-synchronous Spark jobs.
 
 A graph is an arc table ``(edge, src, dst, cost)`` with non-negative costs,
-plus vertex positions used to cut the graph into square spatial blocks.
+plus vertex positions used to cut the graph into spatial blocks of equal size.
 
 Search (many roots at once) runs in rounds.  Each round, the new labels
 ("seeds") are cogrouped with the arcs of their block, and every block runs an
@@ -25,27 +25,20 @@ import logging
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from netloom.session import shuffle_partitions
+from netloom.session import shared_dir, shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
-#: Vertices a block should hold on average when the block size is derived
-#: from the data: large enough that few rounds are needed, small enough that
-#: one block's search stays a modest task.
-TARGET_BLOCK_VERTICES = 100_000
+#: Most vertices of a block, whatever the size of the graph: one block's search stays a modest task.
+BLOCK_VERTICES = 20_000
 #: Roots searched together by one task; a block's roots are spread over
 #: several tasks so that one block never runs all requests in one place.
 ROOTS_PER_TASK = 16
-#: Bounds of a derived block edge, in degrees.
-MIN_BLOCK_DEG, MAX_BLOCK_DEG = 0.002, 2.0
-#: ``None`` derives the block size from vertex density.
-DEFAULT_BLOCK_DEG = None
-
 LABELS = T.StructType([
     T.StructField("root", T.LongType()), T.StructField("node", T.LongType()),
     T.StructField("block", T.LongType()), T.StructField("dist", T.DoubleType()),
@@ -79,53 +72,41 @@ def arcs_from_edges(edges: DataFrame, id_col: str, source: str, target: str,
     return arcs.select("edge", "src", "dst", "cost", "direction")
 
 
-def block_grid(positions: DataFrame) -> tuple[int, float, float, float]:
-    """``(count, lon0, lat0, extent)``: vertex count, south-west corner and the
-    larger side of the data's bounding box, in degrees (one aggregation)."""
-    row = positions.agg(F.count(F.lit(1)).alias("n"), F.min("lon").alias("x0"), F.max("lon").alias("x1"),
-                        F.min("lat").alias("y0"), F.max("lat").alias("y1")).first()
-    if not row or not row["n"] or row["x0"] is None:
-        return 0, -180.0, -90.0, MAX_BLOCK_DEG
-    extent = max(row["x1"] - row["x0"], row["y1"] - row["y0"], MIN_BLOCK_DEG)
-    return int(row["n"]), float(row["x0"]), float(row["y0"]), float(extent) * (1 + 1e-9) + 1e-12
+def groups_in_order(rows: DataFrame, order: list[str], size: int, name: str) -> DataFrame:
+    """``rows`` with column ``name``: up to ``size`` rows that follow each other in ``order`` share a value.
+
+    Rows are dealt by ranges of ``order``, whose values should be unique.
+    Store the result before reading it twice.
+    """
+    placed = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_place", F.monotonically_increasing_id()))
+    return placed.withColumn(name, F.col("_place") - F.col("_place") % size).drop("_place")
+
+
+def _spread(x: Column) -> Column:
+    """The low 32 bits of ``x``, with a zero between any two."""
+    for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                        (2, 0x3333333333333333), (1, 0x5555555555555555)):
+        x = x.bitwiseOR(F.shiftleft(x, shift)).bitwiseAND(F.lit(mask))
+    return x
 
 
-def node_blocks(positions: DataFrame, block_deg: float | None = DEFAULT_BLOCK_DEG,
-                target: int = TARGET_BLOCK_VERTICES) -> DataFrame:
+def node_blocks(positions: DataFrame, size: int = BLOCK_VERTICES) -> DataFrame:
     """``(node, block)`` from ``(node, lon, lat)`` in degrees.
 
-    With ``block_deg`` the blocks are a uniform square grid anchored at
-    (-180, -90).  Without it they are the leaves of a quadtree over the data's
-    bounding box: vertex counts are taken per cell at every level of a halving
-    grid (one aggregation), and each vertex takes the coarsest cell holding at
-    most ``target`` vertices.  Dense areas get small blocks and sparse areas
-    large ones, so no block holds much more than ``target`` vertices even when
-    one area holds a large share of the data.
+    Vertices are put in the order of a Z-shaped curve over the globe, which
+    keeps neighbours close, and each ``size`` of them form a block.  So dense
+    areas get small blocks and sparse areas large ones, and vertices at one
+    point are split by their ids.
     """
-    if block_deg is not None:
-        bx = F.floor((F.col("lon") + 180.0) / block_deg).cast("long")
-        by = F.floor((F.col("lat") + 90.0) / block_deg).cast("long")
-        return positions.select("node", (bx * 10_000_000 + by).alias("block"))
-    n, lon0, lat0, extent = block_grid(positions)
-    levels = 1
-    while extent / (2 ** (levels - 1)) > MIN_BLOCK_DEG and levels < 24:
-        levels += 1
-    if n <= target:
-        levels = 1
-    cells = F.array(*[F.struct(
-        F.lit(lv).alias("level"),
-        F.floor((F.col("lon") - lon0) / (extent / 2 ** lv)).cast("long").alias("cx"),
-        F.floor((F.col("lat") - lat0) / (extent / 2 ** lv)).cast("long").alias("cy")) for lv in range(levels)])
-    keyed = positions.select("node", F.explode(cells).alias("c")).select("node", "c.level", "c.cx", "c.cy")
-    counts = keyed.groupBy("level", "cx", "cy").agg(F.count(F.lit(1)).alias("n"))
-    fits = keyed.join(counts, ["level", "cx", "cy"]).filter(
-        (F.col("n") <= target) | (F.col("level") == levels - 1))
-    leaf = fits.groupBy("node").agg(F.min(F.struct("level", "cx", "cy")).alias("b"))
-    block = (F.col("b.level").cast("long") * F.lit(1 << 50) + F.col("b.cx") * F.lit(1 << 25) + F.col("b.cy"))
-    return leaf.select("node", block.alias("block"))
-
-
-def _fallback_block(node_col: str, block_col: str) -> F.Column:
+    most = float((1 << 31) - 1)
+    at = positions.select("node", ((F.col("lon") + 180.0) / 360.0 * most).cast("long").alias("x"),
+                          ((F.col("lat") + 90.0) / 180.0 * most).cast("long").alias("y"))
+    curve = _spread(F.col("x")).bitwiseOR(F.shiftleft(_spread(F.col("y")), 1))
+    return groups_in_order(at.select("node", curve.alias("curve")), ["curve", "node"], size, "block").select("node", "block")
+
+
+def _fallback_block(node_col: str, block_col: str) -> Column:
     """Nodes without a position get a hashed block of their own range."""
     return F.coalesce(F.col(block_col), -1 - F.pmod(F.xxhash64(F.col(node_col)), F.lit(4096)))
 
@@ -239,8 +220,7 @@ def _min_label(df: DataFrame) -> DataFrame:
 
 
 def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float | None = None,
-           targets: DataFrame | None = None, block_deg: float | None = DEFAULT_BLOCK_DEG,
-           block_vertices: int = TARGET_BLOCK_VERTICES) -> DataFrame:
+           targets: DataFrame | None = None, block_vertices: int = BLOCK_VERTICES) -> DataFrame:
     """Cheapest-path labels from every root.
 
     ``arcs``: ``(edge, src, dst, cost)``; ``positions``: ``(node, lon, lat)``
@@ -261,16 +241,18 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
     plans nor the lineage grow with the number of rounds.
     """
     spark = arcs.sparkSession
-    blocks = node_blocks(positions, block_deg, block_vertices).checkpoint(eager=True)
+    shared_dir(spark)
+    blocks = node_blocks(positions, block_vertices).checkpoint(eager=True)
     graph = block_graph(arcs, blocks)
     portals = (graph.filter(F.col("block") != F.col("dst_block")).select(F.col("dst").alias("node"))
                .distinct().checkpoint(eager=True))
     kernel = _search_kernel(limit)
-    roots = roots.select("root").filter(F.col("root").isNotNull()).distinct() \
-        .join(blocks.withColumnRenamed("node", "root"), "root", "left_semi").checkpoint(eager=True)
-    batches = max(1, -(-roots.count() // ROOTS_PER_TASK))
-    seeds = (roots.join(blocks.withColumnRenamed("node", "root"), "root")
-             .select("root", F.col("root").alias("node"), "block", F.lit(0.0).alias("dist"),
+    roots = (roots.select("root").filter(F.col("root").isNotNull()).distinct()
+             .join(blocks.withColumnRenamed("node", "root"), "root"))
+    # Roots of one block are searched together, so that they share its arcs.
+    roots = groups_in_order(roots, ["block", "root"], ROOTS_PER_TASK, "batch").checkpoint(eager=True)
+    batches = roots.select("root", "batch")
+    seeds = (roots.select("root", "batch", F.col("root").alias("node"), "block", F.lit(0.0).alias("dist"),
                      F.lit(0).cast("int").alias("hops"), F.lit(-1).cast("long").alias("edge"),
                      F.lit(-1).cast("long").alias("pred"), F.lit(0.0).alias("cost")))
     reached = None
@@ -284,11 +266,9 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
     rounds = 0
     while seeds.count() > 0:
         rounds += 1
-        batch = F.pmod(F.xxhash64("root"), F.lit(batches))
-        batched = seeds.withColumn("batch", batch)
-        active = _fresh(batched.select("block", "batch").distinct())
+        active = _fresh(seeds.select("block", "batch").distinct())
         live = graph.join(active, "block")
-        out = (batched.groupBy("block", "batch").cogroup(live.groupBy("block", "batch"))
+        out = (seeds.groupBy("block", "batch").cogroup(live.groupBy("block", "batch"))
                .applyInPandas(kernel, LABELS)).checkpoint(eager=True)
         settled = out.filter(~F.col("crossing")).drop("crossing")
         settled_parts.append(settled)
@@ -301,7 +281,7 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
             hit = settled.join(targets, ["root", "node"], "left_semi").select("root", "node", "dist")
             reached = _compact_dist(hit if reached is None else reached.unionByName(hit))
             cand = cand.join(_bounds(reached, targets), "root", "left").join(goals, "root", "left")
-        seeds = cand.checkpoint(eager=True)
+        seeds = cand.join(_fresh(batches), "root").checkpoint(eager=True)
         seen = _compact(known.unionByName(seeds.select(*_SEEN)))
         _log.info("search round %d done", rounds)
     if not settled_parts:
@@ -340,39 +320,23 @@ def _bounds(reached: DataFrame, targets: DataFrame) -> DataFrame:
     return per_root.select("root", F.when(F.col("n") == F.col("hit"), F.col("far")).alias("bound"))
 
 
-_TRACE = T.StructType([
-    T.StructField("request", T.LongType()), T.StructField("root", T.LongType()),
-    T.StructField("node", T.LongType()), T.StructField("hops", T.IntegerType()),
-    T.StructField("edge", T.LongType()), T.StructField("cost", T.DoubleType()),
-    T.StructField("dist", T.DoubleType()), T.StructField("next_node", T.LongType()),
-])
+_TRACE = "request long, root long, node long, step int, edge long, cost double, dist double, next_node long"
+_TRACE_TYPES = {"request": "int64", "root": "int64", "node": "int64", "step": "int32", "edge": "int64",
+                "cost": "float64", "dist": "float64", "next_node": "int64"}
 
 
 def _trace_kernel(key, frontier: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
-    """Walk predecessor chains inside one (root, block) group."""
-    out = {f.name: [] for f in _TRACE.fields}
-    if frontier.empty:
-        return pd.DataFrame({f.name: pd.Series(dtype="float64" if f.dataType == T.DoubleType() else
-                                               ("int32" if f.dataType == T.IntegerType() else "int64"))
-                             for f in _TRACE.fields})
-    info = dict(zip(labels["node"].tolist(),
-                    zip(labels["hops"].tolist(), labels["edge"].tolist(), labels["cost"].tolist(),
-                        labels["dist"].tolist(), labels["pred"].tolist())))
-    root = int(key[0])
-    for req, node in zip(frontier["request"].tolist(), frontier["node"].tolist()):
-        cur = node
-        while cur in info:
-            h, e, c, d, p = info[cur]
-            nxt = p if (p != -1 and p not in info) else -1
-            out["request"].append(req); out["root"].append(root); out["node"].append(cur)
-            out["hops"].append(h); out["edge"].append(e); out["cost"].append(c); out["dist"].append(d)
-            out["next_node"].append(nxt)
-            if p == -1 or p not in info:
-                break
-            cur = p
-    return pd.DataFrame(out).astype({"request": "int64", "root": "int64", "node": "int64",
-                                     "hops": "int32", "edge": "int64", "cost": "float64",
-                                     "dist": "float64", "next_node": "int64"})
+    """Walk predecessor chains inside one (root, block) group, counting steps from the target."""
+    info = dict(zip(labels["node"].tolist(), zip(labels["edge"].tolist(), labels["cost"].tolist(),
+                                                 labels["dist"].tolist(), labels["pred"].tolist())))
+    rows = []
+    for request, node, step in zip(frontier["request"].tolist(), frontier["node"].tolist(), frontier["step"].tolist()):
+        while node in info:
+            edge, cost, dist, pred = info[node]
+            outside = pred != -1 and pred not in info
+            rows.append((request, int(key[0]), node, step, edge, cost, dist, pred if outside else -1))
+            node, step = pred, step + 1
+    return pd.DataFrame(rows, columns=list(_TRACE_TYPES)).astype(_TRACE_TYPES)
 
 
 def trace_paths(labels: DataFrame, requests: DataFrame) -> DataFrame:
@@ -384,10 +348,10 @@ def trace_paths(labels: DataFrame, requests: DataFrame) -> DataFrame:
     Requests whose target has no label give no rows.
     """
     n = shuffle_partitions(labels.sparkSession)
-    lab = labels.select("root", "node", "block", "hops", "edge", "cost", "dist", "pred")
+    lab = labels.select("root", "node", "block", "edge", "cost", "dist", "pred")
     lab = lab.repartition(n, "root", "block").checkpoint(eager=True)
     where = lab.select("root", "node", "block")
-    frontier = (requests.select("request", "root", F.col("target").alias("node"))
+    frontier = (requests.select("request", "root", F.col("target").alias("node"), F.lit(0).alias("step"))
                 .join(where, ["root", "node"]).checkpoint(eager=True))
     parts = []
     while frontier.count() > 0:
@@ -398,7 +362,8 @@ def trace_paths(labels: DataFrame, requests: DataFrame) -> DataFrame:
         out = (frontier.groupBy("root", "block").cogroup(live.groupBy("root", "block"))
                .applyInPandas(_trace_kernel, _TRACE)).checkpoint(eager=True)
         parts.append(out.drop("next_node"))
-        nxt = out.filter(F.col("next_node") != -1).select("request", "root", F.col("next_node").alias("node"))
+        nxt = out.filter(F.col("next_node") != -1).select("request", "root", F.col("next_node").alias("node"),
+                                                          (F.col("step") + 1).alias("step"))
         frontier = nxt.join(where, ["root", "node"]).checkpoint(eager=True)
     if not parts:
         return labels.sparkSession.createDataFrame(
@@ -406,9 +371,9 @@ def trace_paths(labels: DataFrame, requests: DataFrame) -> DataFrame:
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
-    w = Window.partitionBy("request").orderBy("hops")
+    w = Window.partitionBy("request").orderBy(F.desc("step"))
     return rows.select(
-        "request", (F.col("hops") + 1).alias("path_seq"), "node",
+        "request", F.row_number().over(w).alias("path_seq"), "node",
         F.coalesce(F.lead("edge").over(w), F.lit(-1).cast("long")).alias("edge"),
         F.coalesce(F.lead("cost").over(w), F.lit(0.0)).alias("cost"),
         F.col("dist").alias("agg_cost"))
@@ -423,11 +388,3 @@ def edges_in(edges: DataFrame, result: DataFrame, id_col: str, result_col: str =
     """Full edge rows whose id appears in a search result, each once."""
     ids = result.select(F.col(result_col).alias(id_col)).filter(F.col(id_col) != -1)
     return edges.join(ids, id_col, "left_semi")
-
-
-def driving_distance(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float,
-                     block_deg: float | None = DEFAULT_BLOCK_DEG) -> DataFrame:
-    """``(root, node, edge, cost, agg_cost)``: every node whose cheapest cost from a
-    root is at most ``limit``, with the last edge of one cheapest path (-1 at the root)."""
-    labels = search(arcs, positions, roots, limit=limit, block_deg=block_deg)
-    return labels.select("root", "node", "edge", "cost", F.col("dist").alias("agg_cost"))

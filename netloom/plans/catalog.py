@@ -1,27 +1,32 @@
 """Stored builds shared by the jobs of one extract folder.
 
 Most queries run over a built network.  ``network_folder`` builds a network
-once per process and extract folder, stores its edge and vertex tables under
-the shared work folder (replacing earlier output), checks their keys, and
-returns the folder; later jobs read the stored tables instead of rebuilding.
-``forget_builds`` drops the memo so the next job rebuilds from the extract.
+once per process and state of the extract, stores its edge and vertex tables
+under the shared work folder, checks their keys, and returns the folder; later
+jobs read the stored tables instead of rebuilding.  Each build has a folder of
+its own, so a stopped one is never read.  ``forget_builds`` drops the memo so
+the next job rebuilds from the extract.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netloom.plans.networks import standard_network
+from netloom.operators.components import components
+from netloom.operators.history import current_versions
+from netloom.plans.networks import Network, standard_network
 from netloom.session import work_path
-from netloom.sources.store import load_network, save_network
-from netloom.sources.tables import current_nodes, current_ways
+from netloom.sources.store import load_network, save_network, stored
+from netloom.sources.tables import current_nodes, current_ways, read_table
 
 _BUILT: dict[tuple, str] = {}
-_CURRENT: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+_TABLES: dict[tuple, DataFrame] = {}
 
 
 def result_path(spark: SparkSession, folder: str, *parts: str) -> str:
@@ -31,20 +36,44 @@ def result_path(spark: SparkSession, folder: str, *parts: str) -> str:
 
 def forget_builds() -> None:
     _BUILT.clear()
-    _CURRENT.clear()
+    _TABLES.clear()
+
+
+def _state(spark: SparkSession, folder: str) -> tuple[str, str, str]:
+    """Names one state of an extract in this session: the folder, with names, sizes and times of its files."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = fs.listStatus(path)
+    listed = [tables, *(fs.listStatus(t.getPath()) for t in tables if t.isDirectory())]
+    files = [re.sub(r"access_time=\d+", "", str(f)) for x in listed for f in x]
+    return spark.sparkContext.applicationId, os.path.abspath(folder), _digest(files)
+
+
+def _once(spark: SparkSession, folder: str, name: str, make) -> DataFrame:
+    """The table that ``make`` returns, stored once for each state of the extract."""
+    key = (*_state(spark, folder), name)
+    if key not in _TABLES:
+        _TABLES[key] = stored(make(), name)
+    return _TABLES[key]
 
 
 def current_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Current nodes and ways of an extract, as lazy plans.
+    """Current nodes and ways of an extract, merged once; each build reads only the columns it needs."""
+    return (_once(spark, folder, "current-nodes", lambda: current_nodes(spark, folder)),
+            _once(spark, folder, "current-ways", lambda: current_ways(spark, folder)))
 
-    They are deliberately not materialised: each build reads only some
-    columns (a node lookup needs ids and coordinates), and Catalyst prunes the
-    merge down to those, which is cheaper than storing every column once.
-    """
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
-    if key not in _CURRENT:
-        _CURRENT[key] = (current_nodes(spark, folder), current_ways(spark, folder))
-    return _CURRENT[key]
+
+def with_canals(spark: SparkSession, folder: str, ways: DataFrame) -> DataFrame:
+    """``ways`` and the later surveyed canals; a canal whose id is among the ways is left out."""
+    canals = current_versions(read_table(spark, folder, "canal_ways"))
+    return ways.unionByName(canals.join(ways.select("id"), "id", "left_anti"))
+
+
+def network_parts(spark: SparkSession, folder: str, name: str, edges: DataFrame, source: str, target: str) -> DataFrame:
+    """``(node, part)``: the least vertex that each vertex of a network is linked to, whatever the direction."""
+    return _once(spark, folder, f"{name}-parts", lambda: components(
+        edges.select(F.col(source).alias("a"), F.col(target).alias("b"))).withColumnRenamed("root", "part"))
 
 
 def _digest(*parts) -> str:
@@ -96,26 +125,30 @@ EDGE_KEYS = {"pedestrian": ("id", "source_node_id", "target_node_id"),
              "road": ("gid", "source", "target")}
 
 
-def network_folder(spark: SparkSession, folder: str, name: str, **options) -> str:
-    """Folder of the stored network ``name`` built from the extract in ``folder``."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), name, tuple(sorted(options.items())))
-    if key in _BUILT:
-        return _BUILT[key]
-    nodes, ways = current_tables(spark, folder)
-    net = standard_network(nodes, ways, name, **options)
-    label = name + ("-" + _digest(sorted(options.items())) if options else "")
-    out = work_path(spark, "networks", _digest(os.path.abspath(folder)), label)
+def store_network(spark: SparkSession, folder: str, label: str, net: Network, keys: tuple[str, str, str]) -> str:
+    """Store a built network in a folder of its own, check its keys, and return the folder."""
+    out = work_path(spark, "networks", _digest(os.path.abspath(folder)), label, uuid.uuid4().hex[:12])
     save_network(net.vertices, net.edges, out)
-    vertices, edges = load_network(spark, out)
-    id_col, src, dst = EDGE_KEYS.get(name, EDGE_KEYS["pedestrian"])
-    counts = check_network(vertices, edges, id_col, src, dst)
+    counts = check_network(*load_network(spark, out), *keys)
     bad = {k: v for k, v in counts.items() if k != "vertex_without_point" and v}
     if bad:
-        raise KeyViolation(f"{name} network at {out}: {bad}")
-    _BUILT[key] = out
+        raise KeyViolation(f"{label} network at {out}: {bad}")
     return out
 
 
+def network_folder(spark: SparkSession, folder: str, name: str, canals: bool = False, **options) -> str:
+    """Folder of the stored network ``name`` built from the extract in ``folder``."""
+    key = (*_state(spark, folder), name, canals, tuple(sorted(options.items())))
+    if key not in _BUILT:
+        nodes, ways = current_tables(spark, folder)
+        if canals:
+            ways = with_canals(spark, folder, ways)
+        label = "-".join([name, *(["canals"] if canals else []), *(str(v) for _, v in sorted(options.items()))])
+        _BUILT[key] = store_network(spark, folder, label, standard_network(nodes, ways, name, **options),
+                                    EDGE_KEYS.get(name, EDGE_KEYS["pedestrian"]))
+    return _BUILT[key]
+
+
 def stored_network(spark: SparkSession, folder: str, name: str, **options) -> tuple[DataFrame, DataFrame]:
     """``(vertices, edges)`` of a stored standard network."""
     return load_network(spark, network_folder(spark, folder, name, **options))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from netloom.operators import costs, topology as T, vertices as V
 from netloom.operators.profiles import CYCLE_ROUTES, PEDESTRIAN, POWER, ROADS, WATERWAYS, Profile
-from netloom.plans.catalog import (EDGE_KEYS, KeyViolation, check_network, current_tables, integrity_counts, result_path,
+from netloom.plans.catalog import (EDGE_KEYS, check_network, current_tables, network_parts, result_path, store_network,
                                    stored_network)
 from netloom.plans.networks import build_network, network_stages
 from netloom.sources.store import load_network, save_network, save_spatial_layout
@@ -43,16 +43,10 @@ def pedestrian_vertices(spark: SparkSession, folder: str) -> DataFrame:
 def custom_profile_edges(spark: SparkSession, folder: str, profile: Profile = CYCLE_ROUTES) -> DataFrame:
     """Edges of a network from a user-written profile, with its attributes; by default cycle routes.
 
-    Stores the edge and vertex tables, replacing earlier ones of that profile, and checks their keys.
+    Builds anew on every call, stores the edge and vertex tables and checks their keys.
     """
     net = build_network(*current_tables(spark, folder), profile, attributes=True)
-    out = result_path(spark, folder, f"profile-{profile.name}")
-    save_network(net.vertices, net.edges, out)
-    vertices, edges = load_network(spark, out)
-    counts = check_network(vertices, edges, *EDGE_KEYS["pedestrian"])
-    if counts["edge_id_repeated"] or counts["vertex_id_repeated"]:
-        raise KeyViolation(f"{profile.name} network at {out}: {counts}")
-    return edges
+    return load_network(spark, store_network(spark, folder, f"profile-{profile.name}", net, EDGE_KEYS["pedestrian"]))[1]
 
 
 def pedestrian_junction_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +64,32 @@ def waterway_edges(spark: SparkSession, folder: str) -> DataFrame:
     return _edges(spark, folder, "waterway")
 
 
+def waterway_junction_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Waterway network edges, later surveyed canals included, junction rule (tributaries cut the river they join)."""
+    return _edges(spark, folder, "waterway", rule="junctions", canals=True)
+
+
+def waterway_systems(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected river systems, canals included: pieces, length in metres, and the mouths where water leaves.
+
+    Edges that tie one piece of a way to several vertices count as one piece.
+    A mouth is a vertex that edges run into and none leaves.
+    """
+    edges = waterway_junction_edges(spark, folder)
+    parts = network_parts(spark, folder, "waterway-systems", edges, "source_node_id", "target_node_id")
+    own = (edges.join(parts.select(F.col("node").alias("source_node_id"), "part"), "source_node_id", "left")
+           .withColumn("system", F.coalesce("part", "source_node_id")))
+    sizes = (own.select("system", "osm_id", "geom").distinct().groupBy("system")
+             .agg(F.count(F.lit(1)).alias("pieces"), F.sum(costs.geodesic_length(F.col("geom"))).alias("length_m")))
+    ends = own.select("system", F.inline(F.array(
+        F.struct(F.col("source_node_id").alias("node"), F.lit(True).alias("leaves")),
+        F.struct(F.col("target_node_id").alias("node"), F.lit(False).alias("leaves")))))
+    mouths = (ends.groupBy("system", "node").agg(F.max("leaves").alias("leaves")).filter(~F.col("leaves"))
+              .groupBy("system").agg(F.sort_array(F.collect_list("node")).alias("mouths")))
+    return sizes.join(mouths, "system", "left").select(
+        "system", "pieces", "length_m", F.coalesce("mouths", F.array().cast("array<bigint>")).alias("mouths"))
+
+
 def waterway_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Waterway network vertices: end nodes with points and tags."""
     return _vertices(spark, folder, "waterway")
@@ -90,6 +110,21 @@ def road_edges(spark: SparkSession, folder: str) -> DataFrame:
     return _edges(spark, folder, "road")
 
 
+def road_nearest_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Routing edge table with each piece tied only to the nearest vertex at each end."""
+    return _edges(spark, folder, "road", match="nearest")
+
+
+def network_summary_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Per road class code: edges, length in metres, and mean travel time over the directions that are open."""
+    open_times = F.filter(F.array("cost_s", "reverse_cost_s"), lambda t: t >= 0)
+    timed = _edges(spark, folder, "road").select("tag_id", "length_m", open_times.alias("times"))
+    total = F.sum(F.aggregate("times", F.lit(0.0), lambda a, t: a + t))
+    return timed.groupBy("tag_id").agg(
+        F.count(F.lit(1)).alias("edges"), F.sum("length_m").alias("length_m"),
+        F.try_divide(total, F.sum(F.size("times"))).alias("mean_time_s"))
+
+
 def road_vertices(spark: SparkSession, folder: str) -> DataFrame:
     """Routing vertex table (9 columns)."""
     return _vertices(spark, folder, "road")
@@ -237,16 +272,3 @@ def directional_travel_times(spark: SparkSession, folder: str) -> DataFrame:
 def end_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Degrees of each road edge's own first and last point."""
     return _edges(spark, folder, "road").select("gid", "x1", "y1", "x2", "y2")
-
-
-def integrity_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Violation counts of one stored network as a four-row DataFrame (lazy)."""
-    vertices, edges = stored_network(spark, folder, name)
-    id_col, src, dst = EDGE_KEYS[name]
-    parts = [df.select(F.lit(check).alias("check"), F.col(df.columns[0]).alias("violations"))
-             for check, df in integrity_counts(vertices, edges, id_col, src, dst).items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.lit(name).alias("network"), "check", "violations")
-

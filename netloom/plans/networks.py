@@ -4,7 +4,7 @@ A build runs from the scans to the numbered edges.  Its shuffles are the node
 lookup (refs joined to nodes by node id), the regroup of points by way, the
 vertex id aggregation, the two cell joins, the joins of pieces to their ends
 and ways, and the numbering's window by way.  Tables read by several later
-steps (lines, vertices, pieces) are checkpointed to the shared folder once.
+steps (lines, vertices, pieces, their ends) are checkpointed to the shared folder once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from netloom.operators import costs, lines as L, topology as T, vertices as V
 from netloom.operators.profiles import PEDESTRIAN, POWER, WATERWAYS, Profile, roads, select_ways
+from netloom.session import checkpointed
 
 
 @dataclass
@@ -49,11 +50,11 @@ def network_stages(nodes: DataFrame, ways: DataFrame, profile: Profile, rule: st
     """All stages of a build.  ``nodes`` and ``ways`` are current rows.
 
     With ``materialize`` the tables read more than once downstream (lines,
-    vertices, pieces) are checkpointed to the shared folder, which cuts their
+    vertices, pieces, their ends) are checkpointed to the shared folder, which cuts their
     lineage and keeps the node lookup from running once per consumer.
     """
     def keep(df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if materialize else df
+        return checkpointed(df) if materialize else df
 
     selected = select_ways(ways, profile)
     lines = keep(L.assemble_lines(selected.select("id", "node_ids"), nodes))
@@ -63,13 +64,15 @@ def network_stages(nodes: DataFrame, ways: DataFrame, profile: Profile, rule: st
     near = T.near_pairs(verts, lines, tol, cell)
     cuts = T.cuts_per_way(T.snapped_points(near))
     pieces = keep(T.split_lines(lines, cuts))
-    ends = T.piece_endpoints(pieces, verts, tol, cell, match)
+    ends = keep(T.piece_endpoints(pieces, verts, tol, cell, match))
     return Stages(selected, lines, used, ids, verts, near, cuts, pieces, ends)
 
 
-def _edge_rows(stages: Stages, extra: list[str]) -> DataFrame:
+def _edge_rows(stages: Stages, extra: list[str], id_col: str) -> DataFrame:
+    """Ends numbered 1..N in order of way, piece, source and target; then lines and tags are added."""
+    numbered = T.number_rows(stages.ends, ["way_id", "piece", "source", "target"], id_col)
     ways = stages.used.select(F.col("id").alias("way_id"), "tags", *extra)
-    return (stages.ends.join(stages.pieces, ["way_id", "piece"]).join(ways, "way_id")
+    return (numbered.join(stages.pieces, ["way_id", "piece"]).join(ways, "way_id")
             .withColumnRenamed("way_id", "osm_id"))
 
 
@@ -84,11 +87,9 @@ def build_network(nodes: DataFrame, ways: DataFrame, profile: Profile, rule: str
     """
     st = network_stages(nodes, ways, profile, rule, tol, cell, match)
     own = list(profile.attrs) if attributes else []
-    rows = _edge_rows(st, own).select(
-        "osm_id", "piece", F.col("source").alias("source_node_id"),
+    edges = _edge_rows(st, own, "id").select(
+        "id", "osm_id", F.col("source").alias("source_node_id"),
         F.col("target").alias("target_node_id"), "tags", "geom", *own)
-    numbered = T.number_rows(rows, ["osm_id", "piece", "source_node_id", "target_node_id"])
-    edges = numbered.select("id", "osm_id", "source_node_id", "target_node_id", "tags", "geom", *own)
     return Network(profile.name, V.generic_vertex_layout(st.vertices), edges, st)
 
 
@@ -120,9 +121,7 @@ def build_routing_network(nodes: DataFrame, ways: DataFrame, tol: int = T.DEFAUL
                           match: str = "all") -> Network:
     """Road network in the routing layout (junction vertex rule)."""
     st = network_stages(nodes, ways, roads(track_grades), "junctions", tol, cell, match)
-    rows = _edge_rows(st, _ROAD_ATTRS).select(
-        "osm_id", "piece", "source", "target", "tags", F.col("geom").alias("the_geom"), *_ROAD_ATTRS)
-    numbered = T.number_rows(rows, ["osm_id", "piece", "source", "target"], id_col="gid")
+    numbered = _edge_rows(st, _ROAD_ATTRS, "gid").withColumnRenamed("geom", "the_geom")
     return Network("road", V.routing_vertex_layout(st.vertices), routing_edges(numbered), st)
 
 

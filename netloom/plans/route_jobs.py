@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from netloom.operators import graph as G
 from netloom.operators import routes as R
 from netloom.operators.costs import planar_length
-from netloom.plans.catalog import result_path, stored_network
+from netloom.plans.catalog import network_parts, result_path, stored_network
 from netloom.plans.graph_jobs import road_length_arcs, road_time_arcs
 from netloom.schemas import ROUTE_ROWS
-from netloom.sources.store import RunTable
+from netloom.sources.store import RunTable, save_table
 from netloom.sources.tables import read_table
 
 #: Pairs drawn by the sampling job, and its default seed.
@@ -28,36 +28,47 @@ def _pairs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "route_pairs")
 
 
+def _road_routes(spark: SparkSession, folder: str, arcs_of) -> R.PairRoutes:
+    vertices, edges = stored_network(spark, folder, "road")
+    parts = network_parts(spark, folder, "road", edges, "source", "target")
+    return R.route_pairs(arcs_of(edges), _positions(vertices), _pairs(spark, folder), parts)
+
+
+def _with_paths(spark: SparkSession, folder: str, name: str, routes: R.PairRoutes) -> tuple[DataFrame, DataFrame]:
+    """Costs and path rows of one search, after the path rows are stored under ``name``."""
+    path = result_path(spark, folder, "paths", name)
+    save_table(routes.paths(), path)
+    return routes.costs, spark.read.parquet(path)
+
+
 def own_pair_routes(spark: SparkSession, folder: str) -> R.PairRoutes:
     """Pairs routed on our road network at planar length, both ways."""
-    vertices, edges = stored_network(spark, folder, "road")
-    return R.route_pairs(road_length_arcs(edges), _positions(vertices), _pairs(spark, folder))
+    return _road_routes(spark, folder, road_length_arcs)
 
 
 def shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """Cheapest planar-length cost of every answerable requested pair."""
-    return own_pair_routes(spark, folder).costs
+    """Cheapest planar-length cost of every answerable requested pair; stores the paths' rows too."""
+    return _with_paths(spark, folder, "length", own_pair_routes(spark, folder))[0]
 
 
 def shortest_path_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The chosen paths as ordered ``(trial, path_seq, node, edge, cost, agg_cost)`` rows."""
-    return own_pair_routes(spark, folder).paths()
+    return _with_paths(spark, folder, "length", own_pair_routes(spark, folder))[1]
 
 
 def timed_pair_routes(spark: SparkSession, folder: str) -> R.PairRoutes:
     """Pairs routed on travel times, one-way streets honoured."""
-    vertices, edges = stored_network(spark, folder, "road")
-    return R.route_pairs(road_time_arcs(edges), _positions(vertices), _pairs(spark, folder))
+    return _road_routes(spark, folder, road_time_arcs)
 
 
 def timed_shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """Quickest travel time of every answerable pair, one-way streets honoured."""
-    return timed_pair_routes(spark, folder).costs
+    """Quickest travel time of every answerable pair, one-way streets honoured; stores the paths' rows too."""
+    return _with_paths(spark, folder, "time", timed_pair_routes(spark, folder))[0]
 
 
 def timed_shortest_path_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The quickest paths as ordered (trial, path_seq, node, edge, cost, agg_cost) rows."""
-    return timed_pair_routes(spark, folder).paths()
+    return _with_paths(spark, folder, "time", timed_pair_routes(spark, folder))[1]
 
 
 def _store_routes(spark: SparkSession, folder: str, name: str, rows: DataFrame) -> DataFrame:
@@ -88,10 +99,11 @@ def _ref_graph(spark: SparkSession, folder: str):
 
 def ref_pair_routes(spark: SparkSession, folder: str) -> R.PairRoutes:
     """Pairs routed on the second network, ends translated to its vertex ids."""
-    ref_vertices, _, arcs = _ref_graph(spark, folder)
+    ref_vertices, ref_edges, arcs = _ref_graph(spark, folder)
     pairs = R.translate_pairs(_pairs(spark, folder), ref_vertices).select(
         "trial", F.col("ref_from").alias("from_node"), F.col("ref_to").alias("to_node"))
-    return R.route_pairs(arcs, _positions(ref_vertices), pairs)
+    parts = network_parts(spark, folder, "second", ref_edges, "source", "target")
+    return R.route_pairs(arcs, _positions(ref_vertices), pairs, parts)
 
 
 def ref_route_rows(spark: SparkSession, folder: str, routes: R.PairRoutes | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are written for.  AQE re-plans joins and splits skewed
 #: partitions at run time; UTC keeps timestamps stable across machines.
@@ -80,13 +80,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return work_path(spark, "scratch", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this process created in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` as stored in the shared folder, with its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netloom.functions.geometry import grid_cell
+from netloom.session import scratch_path
 
 
 def save_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -23,6 +24,14 @@ def save_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back: cuts the lineage,
+    and later steps do not compute it again or depend on one executor."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _tag_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
 
@@ -94,8 +103,8 @@ class RunTable:
 
     Layout: ``<path>/runs/<run_id>/`` holds each run's rows and
     ``<path>/commits/<run_id>`` marks a finished run.  Readers see the rows of
-    the latest committed run.  Starting a run makes earlier results invisible
-    once it commits; a run stopped before its commit is never visible, so a
+    the latest run, once it is committed.  Starting a run drops earlier results
+    from sight at once; a run stopped before its commit is never visible, so a
     restart begins from scratch without repeats.
     """
 
@@ -110,8 +119,12 @@ class RunTable:
         return jvm, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def begin(self) -> str:
-        """A new run id; earlier results stay visible until this run commits."""
-        return f"{self._latest_seq() + 1:012d}-{uuid.uuid4().hex[:8]}"
+        """Start a run and return its id; from now on, earlier results aren't visible."""
+        runs = self._names("runs")
+        run_id = f"{int(runs[-1].split('-')[0]) + 1 if runs else 1:012d}-{uuid.uuid4().hex[:8]}"
+        jvm, fs = self._fs()
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{self.path}/runs/{run_id}"))
+        return run_id
 
     def append(self, run_id: str, rows: DataFrame) -> None:
         """Add rows to an open run (rows of an empty result add nothing)."""
@@ -120,34 +133,22 @@ class RunTable:
 
     def commit(self, run_id: str) -> None:
         jvm, fs = self._fs()
-        run_dir = jvm.org.apache.hadoop.fs.Path(f"{self.path}/runs/{run_id}")
-        if not fs.exists(run_dir):
-            fs.mkdirs(run_dir)
         marker = jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits/{run_id}")
         fs.create(marker, False).close()
 
-    def _committed(self) -> list[str]:
-        jvm, fs = self._fs()
-        commits = jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits")
-        if not fs.exists(commits):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(commits))
-
-    def _latest_seq(self) -> int:
+    def _names(self, kind: str) -> list[str]:
         jvm, fs = self._fs()
-        runs = jvm.org.apache.hadoop.fs.Path(f"{self.path}/runs")
-        names = [s.getPath().getName() for s in fs.listStatus(runs)] if fs.exists(runs) else []
-        return max([int(n.split("-")[0]) for n in names] + [0])
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}")
+        return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
 
     def read(self) -> DataFrame:
-        committed = self._committed()
-        if not committed:
+        runs = self._names("runs")
+        if not runs or runs[-1] not in self._names("commits"):
             return self.spark.createDataFrame([], self.schema)
-        latest = committed[-1]
+        latest = runs[-1]
         jvm, fs = self._fs()
         run_dir = jvm.org.apache.hadoop.fs.Path(f"{self.path}/runs/{latest}")
-        has_rows = fs.exists(run_dir) and any(
-            s.getPath().getName().endswith(".parquet") for s in fs.listStatus(run_dir))
+        has_rows = any(s.getPath().getName().endswith(".parquet") for s in fs.listStatus(run_dir))
         if not has_rows:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/runs/{latest}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from netloom.operators import graph as G
 from netloom.operators import routes as R
+from netloom.operators.components import components
 from netloom.operators.profiles import WATERWAYS
 from netloom.plans.graph_jobs import road_length_arcs, road_time_arcs, upstream_edges, upstream_nodes
 from netloom.plans.networks import build_network, build_routing_network
@@ -105,7 +106,7 @@ def _dijkstra(adj, root):
     return dist
 
 
-@pytest.mark.parametrize("seed,blocks", [(1, {"block_deg": 0.2}), (2, {"block_deg": 0.2}),
+@pytest.mark.parametrize("seed,blocks", [(1, {"block_vertices": 7}), (2, {"block_vertices": 30}),
                                          (3, {"block_vertices": 10})])
 def test_block_search_matches_dijkstra(spark, seed, blocks):
     rng = random.Random(seed)
@@ -139,21 +140,22 @@ def test_block_search_matches_dijkstra(spark, seed, blocks):
             assert x.hops == p.hops + 1
 
 
-def test_quadtree_blocks_bound_their_size(spark):
+def test_blocks_bound_their_size(spark):
     rng = random.Random(5)
     # A dense cluster holding most vertices, and a sparse spread elsewhere.
     pts = [(i, 0.5 + rng.uniform(0, 0.01), 0.5 + rng.uniform(0, 0.01)) for i in range(300)]
     pts += [(300 + i, rng.uniform(0, 4), rng.uniform(0, 4)) for i in range(100)]
-    blocks = G.node_blocks(spark.createDataFrame(pts, "node long, lon double, lat double"), None, 40)
+    pts += [(400 + i, 0.5, 0.5) for i in range(100)]  # one point shared by more vertices than a block holds
+    blocks = G.node_blocks(spark.createDataFrame(pts, "node long, lon double, lat double"), 40)
     sizes = [r["count"] for r in blocks.groupBy("block").count().collect()]
-    assert sum(sizes) == 400 and max(sizes) <= 40
+    assert sum(sizes) == 500 and max(sizes) <= 40
 
 
 def test_limit_and_unknown_root(spark):
     arcs = spark.createDataFrame([(1, 1, 2, 1.0), (2, 2, 3, 1.0), (3, 3, 4, 1.0)],
                                  "edge long, src long, dst long, cost double")
     pos = spark.createDataFrame([(i, float(i), 0.0) for i in range(1, 5)], "node long, lon double, lat double")
-    labels = G.search(arcs, pos, spark.createDataFrame([(1,), (42,)], "root long"), limit=2.0, block_deg=1.0)
+    labels = G.search(arcs, pos, spark.createDataFrame([(1,), (42,)], "root long"), limit=2.0, block_vertices=1)
     got = {(r.root, r.node): (r.dist, r.edge) for r in labels.collect()}
     assert got == {(1, 1): (0.0, -1), (1, 2): (1.0, 1), (1, 3): (2.0, 2)}
 
@@ -165,3 +167,49 @@ def test_search_for_a_neighbour_stays_near(spark):
     pairs = spark.createDataFrame([(5, 6), (5, 8)], "root long, node long")
     labels = G.search(arcs, pos, pairs.select("root"), targets=pairs).collect()
     assert {x.node: x.dist for x in labels} == {5: 0.0, 6: 1.0, 7: 2.0, 8: 3.0}
+
+
+def test_pairs_in_two_parts_are_not_searched(spark):
+    arcs = spark.createDataFrame([(1, 1, 2, 1.0), (2, 3, 4, 1.0)], "edge long, src long, dst long, cost double")
+    pos = spark.createDataFrame([(i, float(i), 0.0) for i in range(1, 5)], "node long, lon double, lat double")
+    parts = components(arcs.selectExpr("src as a", "dst as b")).withColumnRenamed("root", "part")
+    pairs = spark.createDataFrame([(0, 1, 4)], "trial long, from_node long, to_node long")
+    routes = R.route_pairs(arcs, pos, pairs, parts)
+    assert routes.labels.count() == 0 and routes.costs.count() == 0 and routes.paths().count() == 0
+
+
+def test_paths_over_many_blocks_chain_and_sum(spark):
+    rng = random.Random(9)
+    pos = [(i, i * 0.01, 0.0) for i in range(60)]
+    starts = [rng.randrange(57) for _ in range(200)]
+    arcs = [(e, a, a + rng.randrange(1, 4), rng.choice([0.0, 0.1, 0.2, 0.3])) for e, a in enumerate(starts)]
+    pairs = [(t, rng.randrange(60), rng.randrange(60)) for t in range(12)]
+    arcs_df = spark.createDataFrame(arcs, "edge long, src long, dst long, cost double")
+    requests = spark.createDataFrame(pairs, "request long, root long, target long")
+    labels = G.search(arcs_df, spark.createDataFrame(pos, "node long, lon double, lat double"), requests.select("root"),
+                      block_vertices=20).checkpoint()
+    rows = {}
+    for r in G.trace_paths(labels, requests).orderBy("request", "path_seq").collect():
+        rows.setdefault(r.request, []).append(r)
+    ends, dist = {a[0]: a for a in arcs}, {(x.root, x.node): x.dist for x in labels.collect()}
+    assert set(rows) == {t for t, a, b in pairs if (a, b) in dist}
+    for t, a, b in pairs:
+        if t in rows:
+            path = rows[t]
+            assert [r.path_seq for r in path] == list(range(1, len(path) + 1))
+            assert (path[0].node, path[-1].node, path[-1].edge) == (a, b, -1)
+            assert all(ends[r.edge][1:3] == (r.node, after.node) for r, after in zip(path, path[1:]))
+            assert sum(r.cost for r in path) == pytest.approx(dist[a, b])
+
+
+def test_route_verdicts(spark):
+    # Trials: 1 the same route, 2 half in common, 3 nothing in common, 4 found once, 5 never.
+    own = [(1, 1, 2), (1, 2, 3), (2, 1, 2), (3, 1, 2), (4, 1, 2)]
+    ref = [(1, 12, 11), (1, 12, 13), (2, 11, 12), (2, 12, 13), (3, 12, 13)]
+    rows = lambda r: spark.createDataFrame(r, "trial_no long, source long, target long")
+    costs = lambda ts: spark.createDataFrame([(t, 1.0) for t in ts], "trial_no long, cost double")
+    vertices = spark.createDataFrame([(11, 1), (12, 2), (13, 3)], "id long, osm_id long")
+    got = R.compare_routes(spark.range(1, 6).withColumnRenamed("id", "trial_no"), rows(own), costs([1, 2, 3, 4]),
+                           rows(ref), costs([1, 2, 3]), vertices).collect()
+    assert {r.trial_no: (r.verdict, r.shared) for r in got} == {
+        1: ("same", 1.0), 2: ("similar", 0.5), 3: ("different", 0.0), 4: ("one_sided", None), 5: ("none", None)}

@@ -165,6 +165,8 @@ def test_run_table_is_all_or_nothing(spark):
     table.write_run(rows)
     got = table.read().collect()
     assert sorted((r.trial_no, r.gid) for r in got) == [(1, 5), (1, 6)]
+    table.begin()
+    assert table.read().count() == 0
 
 
 def test_convert_to_sharded_xml(spark, tmp_path):
