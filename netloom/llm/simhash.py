@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netloom.llm.components import components
-from netloom.llm.tables import column, id_and_text, read_table, slices, stored, with_text_columns
+from netloom.llm.tables import column, id_and_text, read_table, slices, with_text_columns
+from netloom.operators.components import components
+from netloom.sources.store import stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4

@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netloom.session import scratch_path
-
 #: Rows handled at once inside a task, so that memory follows the text of a few rows.
 ROWS_AT_ONCE = 200
 
@@ -31,14 +29,6 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(*[column(c) for c in ("doc_id", "text", *more)])
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` under the shared folder and read it back: cuts the lineage,
-    and later steps do not compute it again or depend on one executor."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def kept_by_worker(key: tuple, make: Callable[[], object]) -> object:
     """What ``make`` returns, made once in each Python worker and used by all its tasks.
 
