@@ -225,7 +225,9 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
 
     ``arcs``: ``(edge, src, dst, cost)``; ``positions``: ``(node, lon, lat)``
     of the graph's vertices; ``roots``: ``(root)``.  Roots that are not
-    vertices give no labels.  With ``limit``, only nodes whose cheapest cost
+    vertices give no labels.  With a column ``node`` too, a root is only the
+    name of a search that starts at each of its nodes, and costs are those from
+    the nearest of them.  With ``limit``, only nodes whose cheapest cost
     is at most ``limit`` are labelled.  With ``targets`` ``(root, node)``, a
     root stops growing beyond the cost of its dearest target once all its
     targets are labelled, inside a block too (labels of other nodes may then be incomplete).
@@ -247,12 +249,13 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
     portals = (graph.filter(F.col("block") != F.col("dst_block")).select(F.col("dst").alias("node"))
                .distinct().checkpoint(eager=True))
     kernel = _search_kernel(limit)
-    roots = (roots.select("root").filter(F.col("root").isNotNull()).distinct()
-             .join(blocks.withColumnRenamed("node", "root"), "root"))
+    starts = (roots.select("root", F.col("node" if "node" in roots.columns else "root").alias("node"))
+              .filter("root is not null and node is not null").distinct().join(blocks, "node"))
     # Roots of one block are searched together, so that they share its arcs.
-    roots = groups_in_order(roots, ["block", "root"], ROOTS_PER_TASK, "batch").checkpoint(eager=True)
-    batches = roots.select("root", "batch")
-    seeds = (roots.select("root", "batch", F.col("root").alias("node"), "block", F.lit(0.0).alias("dist"),
+    batches = groups_in_order(starts.groupBy("root").agg(F.min("block").alias("block")), ["block", "root"],
+                              ROOTS_PER_TASK, "batch").select("root", "batch").checkpoint(eager=True)
+    seeds = (starts.join(_fresh(batches), "root")
+             .select("root", "batch", "node", "block", F.lit(0.0).alias("dist"),
                      F.lit(0).cast("int").alias("hops"), F.lit(-1).cast("long").alias("edge"),
                      F.lit(-1).cast("long").alias("pred"), F.lit(0.0).alias("cost")))
     reached = None

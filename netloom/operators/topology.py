@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from netloom.functions.geometry import grid_cell, point_segment_sq_distance, squared_distance
-from netloom.session import shuffle_partitions
+from netloom.session import checkpointed, shuffle_partitions
 
 #: Snapping tolerance: 100 units of 1e-7 degree (0.00001 degree, about 1.1 m).
 DEFAULT_TOL = 100
 #: Grid cell size of the distance joins: 0.002 degree.
 DEFAULT_CELL = 20_000
+#: Once around the earth.
+WORLD = 3_600_000_000
 
 
 def segments(lines: DataFrame, id_col: str = "id") -> DataFrame:
@@ -229,6 +231,65 @@ def piece_endpoints(pieces: DataFrame, vertices: DataFrame, tol: int = DEFAULT_T
     return src.join(tgt, ["way_id", "piece"])
 
 
+def nearest_vertices(points: DataFrame, vertices: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
+    """``(lon_e7, lat_e7, vertex_id)``: the vertex nearest to each distinct point, however far, ties to the smaller id.
+
+    Points look for vertices in their own grid cell and the eight around it.
+    What is found within a cell's width is the nearest; points without such a
+    vertex look again in larger cells.
+    """
+    spots = ["lon_e7", "lat_e7"]
+    left = checkpointed(points.select(*spots).dropna().distinct())
+    placed = vertices.select(F.col("id").alias("vertex_id"), F.col("lon_e7").alias("vx"), F.col("lat_e7").alias("vy")).dropna()
+    found = None
+    while True:
+        around = left.select(*spots, F.explode(F.sequence(*(grid_cell(F.col("lon_e7"), cell) + i for i in (-1, 1)))).alias("cx"),
+                             F.sequence(*(grid_cell(F.col("lat_e7"), cell) + i for i in (-1, 1))).alias("cys"))
+        near = around.select(*spots, "cx", F.explode("cys").alias("cy")).join(
+            placed.withColumns({"cx": grid_cell(F.col("vx"), cell), "cy": grid_cell(F.col("vy"), cell)}), ["cx", "cy"])
+        d2 = squared_distance(F.col("lon_e7"), F.col("lat_e7"), F.col("vx"), F.col("vy"))
+        best = near.groupBy(*spots).agg(F.min(F.struct(d2.alias("d2"), "vertex_id")).alias("best"))
+        if cell < WORLD:
+            best = best.filter(F.col("best.d2") <= float(cell) ** 2)
+        best = checkpointed(best.select(*spots, "best.vertex_id"))
+        found = best if found is None else found.union(best)
+        left = checkpointed(left.join(best, spots, "left_anti"))
+        if cell >= WORLD or left.isEmpty():
+            return found
+        cell *= 4
+
+
+def dead_ends(edges: DataFrame) -> DataFrame:
+    """``(id)`` of the vertices where a single piece starts or ends, and does only one of the two.
+
+    ``edges`` has ``osm_id``, ``geom``, ``source`` and ``target``.  Edges of one
+    way with the same line are one piece, tied to several vertices.
+    """
+    ends = edges.select(F.struct("osm_id", "geom").alias("piece"), F.inline(F.array(
+        F.struct(F.col("source").alias("id"), F.lit(True).alias("starts")),
+        F.struct(F.col("target").alias("id"), F.lit(False).alias("starts")))))
+    return (ends.groupBy("id").agg((F.min("piece") == F.max("piece")).alias("one_piece"),
+                                   (F.min("starts") == F.max("starts")).alias("one_way"))
+            .filter("one_piece and one_way").select("id"))
+
+
+def gaps_to_other_lines(points: DataFrame, edges: DataFrame, most: int) -> DataFrame:
+    """``(id, d2, edge)``: the nearest edge within ``most`` units of each vertex that isn't joined to an edge there.
+
+    ``points`` are vertices with ``id``, ``lon_e7``, ``lat_e7``; ``edges`` has
+    ``id``, ``geom``, ``source`` and ``target``.  Edges that share an end with
+    any edge at the vertex don't count; neither does ``d2``, the squared
+    distance, beyond ``most``.
+    """
+    ends = edges.select(F.col("id").alias("edge"), F.explode(F.array("source", "target")).alias("end"))
+    at = ends.join(points.select(F.col("id").alias("end"), F.col("id").alias("point")), "end").select("edge", "point")
+    joined = at.join(ends, "edge").select("point", "end").distinct()
+    near = near_pairs(points, edges, most).select(F.col("way_id").alias("edge"), F.col("vertex_id").alias("point"), "d2")
+    own = near.join(ends, "edge").join(joined, ["point", "end"], "left_semi").select("edge", "point").distinct()
+    return (near.join(own, ["edge", "point"], "left_anti").groupBy(F.col("point").alias("id"))
+            .agg(F.min(F.struct("d2", "edge")).alias("best")).select("id", "best.d2", "best.edge"))
+
+
 def number_rows(df: DataFrame, order_cols: list[str], id_col: str = "id",
                 partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1..N in order of ``order_cols`` (which must be unique).

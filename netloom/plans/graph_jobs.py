@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from netloom.operators import graph as G
 from netloom.operators.costs import geodesic_length, planar_length
-from netloom.plans.catalog import result_path, stored_network
+from netloom.operators.topology import dead_ends, gaps_to_other_lines, nearest_vertices
+from netloom.plans.catalog import current_tables, result_path, stored_network
+from netloom.session import checkpointed
 from netloom.sources.store import save_table
 from netloom.sources.tables import read_table
 
@@ -18,6 +20,10 @@ DRIVE_TIME_LIMIT = 300.0
 #: Watershed limit (effectively unbounded) and the limited variant, in degrees.
 WATERSHED_LIMIT = 99999999.0
 WATERSHED_NEAR_LIMIT = 0.05
+#: Facilities that walking distances lead to: tag and value.
+FACILITY = ("amenity", "pharmacy")
+#: A dead end this close to another street, in 1e-7 degrees, may be a gap in the map.
+GAP = 5_000
 
 
 def _positions(vertices: DataFrame) -> DataFrame:
@@ -68,6 +74,41 @@ def drive_time_reach(spark: SparkSession, folder: str) -> DataFrame:
     return labels.select("root", "node", F.col("dist").alias("agg_cost"))
 
 
+def _grid_points(vertices: DataFrame) -> DataFrame:
+    return vertices.select("id", *[F.round(F.col(c) * 1e7).cast("long").alias(f"{c}_e7") for c in ("lon", "lat")])
+
+
+def walking_access(spark: SparkSession, folder: str, facility: tuple[str, str] = FACILITY) -> DataFrame:
+    """``(id, dist_m)``: metres on foot from each vertex of the walkable network to the nearest facility.
+
+    Facilities are nodes with the given tag.  Each is entered at its nearest
+    vertex.  ``dist_m`` is null where no facility can be reached.
+    """
+    key, value = facility
+    vertices, edges = stored_network(spark, folder, "pedestrian", rule="junctions")
+    facilities = current_tables(spark, folder)[0].filter(F.col("tags")[key] == value)
+    entries = nearest_vertices(facilities, _grid_points(vertices)).select(F.lit(0).cast("long").alias("root"),
+                                                                         F.col("vertex_id").alias("node"))
+    arcs = G.arcs_from_edges(edges.withColumn("length_m", geodesic_length(F.col("geom"))),
+                             "id", "source_node_id", "target_node_id", "length_m", "length_m")
+    reached = G.search(arcs, _positions(vertices), entries).select(F.col("node").alias("id"), F.col("dist").alias("dist_m"))
+    return vertices.select("id").join(reached, "id", "left")
+
+
+def road_dead_ends(spark: SparkSession, folder: str, most: int = GAP) -> DataFrame:
+    """``(id, lon, lat, gap, near_gid)``: dead ends of the road network, and the other street they almost touch.
+
+    ``gap`` is the distance in degrees to the nearest edge that isn't joined to
+    the dead end's own, null beyond ``most`` units of 1e-7 degree.
+    """
+    vertices, roads = stored_network(spark, folder, "road")
+    edges = roads.select(F.col("gid").alias("id"), "osm_id", "source", "target", F.col("the_geom").alias("geom"))
+    ends = checkpointed(vertices.select("id", "lon", "lat").join(dead_ends(edges), "id", "left_semi"))
+    gaps = gaps_to_other_lines(_grid_points(ends), edges, most)
+    return ends.join(gaps, "id", "left").select("id", "lon", "lat", (F.sqrt("d2") / 1e7).alias("gap"),
+                                                F.col("edge").alias("near_gid"))
+
+
 # Watersheds: searches upstream from outlets on the waterway network.
 
 def _outlets(spark: SparkSession, folder: str) -> DataFrame:
