@@ -16,7 +16,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netloom.llm.tables import column, id_and_text, read_table, slices, with_text_columns
@@ -220,6 +220,14 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return probes.repartition("mask", "key").sortWithinPartitions("mask", "key").mapInArrow(run, "a long, b long")
 
 
+def linked_fingerprints(own: DataFrame, value: Column, max_bits: int = MAX_BITS) -> DataFrame:
+    """``bits``, ``least``, ``root``: each fingerprint of ``own`` once, with the least ``value`` of its rows and its group."""
+    distinct = stored(own.groupBy("bits").agg(F.min(value).alias("least")), "distinct-fingerprints")
+    groups = components(close_links(distinct, max_bits))
+    return distinct.join(groups.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "least", F.coalesce("root", "bits").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``bits``, ``component_id`` for each document.
 
@@ -228,10 +236,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bit
     ``doc_id`` reachable over links.  Texts without words share fingerprint 0.
     """
     own = stored(fingerprints(id_and_text(docs), shingle).drop("text"), "fingerprints")
-    distinct = stored(own.groupBy("bits").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    groups = components(close_links(distinct, max_bits))
-    roots = distinct.join(groups.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", "least", F.coalesce("root", "bits").alias("root"))
+    roots = linked_fingerprints(own, F.col("doc_id"), max_bits)
     least = roots.groupBy("root").agg(F.min("least").alias("component_id"))
     named = stored(roots.join(least, "root").select("bits", "component_id"), "groups")
     return own.join(named, "bits").select("doc_id", "bits", "component_id")
@@ -244,6 +249,13 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the least of its near-duplicate group."""
-    kept = near_duplicate_groups(docs, shingle, max_bits).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*[column(c) for c in docs.columns])
+    """One row of ``docs`` from each near-duplicate group: that with the least ``doc_id``, null before all others.
+
+    Rows may share an id, so each is numbered first.  The numbers are stored,
+    as they could come out differently if they were computed again.
+    """
+    number = "_row_number"
+    rows = stored(docs.select(*[column(c) for c in docs.columns], F.monotonically_increasing_id().alias(number)), "numbered")
+    own = stored(fingerprints(id_and_text(rows, number), shingle).drop("text"), "fingerprints")
+    kept = linked_fingerprints(own, F.struct("doc_id", number), max_bits).groupBy("root").agg(F.min("least").alias("least"))
+    return rows.join(kept.select(f"least.{number}"), number, "left_semi").select(*[column(c) for c in docs.columns])

@@ -83,9 +83,21 @@ def test_near_duplicates_of_odd_rows(odd, empty):
     assert {r["component_id"] for r in groups if r["doc_id"] in (1, 2, 3)} == {1}
     kept = simhash.keep_one_of_each_group(odd)
     assert kept.columns == odd.columns
+    left = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    texts = {(r["doc_id"], r["text"]) for r in odd.collect()}
+    assert len(left) == len(set(left)) and set(left) == texts - {(2, ""), (3, " \t\n ")}
     assert simhash.near_duplicate_groups(empty).collect() == []
 
 
+def test_rows_that_share_an_id_are_kept_or_dropped_alone(spark):
+    # Made up: ids that repeat or are missing, with texts that copy each other.
+    rows = [(2, "red fox"), (2, "blue whale"), (1, "red fox"), (3, "blue whale"), (None, "grey owl"), (None, "grey owl"),
+            (1, "grey owl"), (None, "green frog")]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in (
+        (1, "red fox"), (2, "blue whale"), (None, "grey owl"), (None, "green frog")))
+
+
 def test_phrases_tell_edited_from_other_texts(odd):
     pick = random.Random(2)
     a, b = (" ".join("".join(pick.choices("etaoinshr", k=pick.randint(2, 9))) for _ in range(400)) for _ in range(2))
