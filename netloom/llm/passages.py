@@ -133,6 +133,14 @@ def unpack_places(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
+def dealt_by_document(ids: np.ndarray, checks: np.ndarray, places: np.ndarray, groups: int) -> list[list]:
+    """Windows in rows of a group's number and ``PLACES``; a hash of the document's id picks the group."""
+    part = (ids.view(np.uint64) * MIX >> np.uint64(20)) % np.uint64(groups)
+    order = np.lexsort((places, checks, ids, part))
+    return [[int(part[own[0]]), *pack_places(ids[own], checks[own], places[own])]
+            for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(own)]
+
+
 def _table(rows: list, **types: pa.DataType) -> dict:
     return {"arrays": [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(types), types.values())],
             "names": list(types)}
@@ -169,13 +177,12 @@ def repeated_windows(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     groups = total // GROUP_SUFFIXES + 1
 
     def route(batches):
-        for number, block in enumerate(blocks(batches, words)):
+        for block in blocks(batches, words):
             node, ids, checks = block.prefixes[words], block.ids[block.doc], block.checks[block.doc]
-            later, rows = is_later(node, ids), []
-            if later.any():
-                # Settled here: a smaller document of this block has the same words.  So a passage in
-                # very many documents reaches its group once from each block.
-                rows.append([number % groups, *pack_places(ids[later], checks[later], block.place[later]), None])
+            later = is_later(node, ids)
+            # Settled here: a smaller document of this block has the same words.  So a passage in
+            # very many documents reaches its group once from each block.
+            rows = [[*row, None] for row in dealt_by_document(ids[later], checks[later], block.place[later], groups)]
             left = np.flatnonzero(~later)
             start = node[left]
             for k in reversed(prefix_lengths(words)[:-1]):
@@ -198,12 +205,7 @@ def repeated_windows(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
         later = is_later(keys.view("<u8").ravel(), ids)
         known = unpack_places([r for r in rows if r["keys"] is None])
         ids, checks, places = (np.append(a[later], b) for a, b in zip((ids, checks, places), known))
-        part = (ids.view(np.uint64) * MIX >> np.uint64(20)) % np.uint64(groups)
-        order, out = np.lexsort((places, checks, ids, part)), []
-        for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-            if len(own):
-                out.append([int(part[own[0]]), *pack_places(ids[own], checks[own], places[own])])
-        return pa.Table.from_arrays(**_table(out, part=pa.int32(), **PLACE_TYPES))
+        return pa.Table.from_arrays(**_table(dealt_by_document(ids, checks, places, groups), part=pa.int32(), **PLACE_TYPES))
 
     def gather(table):
         ids, checks, places = unpack_places(table.to_pylist())

@@ -36,6 +36,21 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, group):
     assert got == sorted(words_left(rows))
 
 
+def test_copies_are_spread_over_all_groups(spark, monkeypatch):
+    monkeypatch.setattr(passages, "GROUP_SUFFIXES", 1000)
+    unpack = passages.unpack_places
+
+    def bounded(rows):
+        found = unpack(rows)
+        assert len(found[0]) < 4000, "a group has too many windows"
+        return found
+
+    monkeypatch.setattr(passages, "unpack_places", bounded)
+    text = " ".join(map(str, range(112)))
+    copies = spark.range(200, numPartitions=2).selectExpr("id AS doc_id", f"'{text}' AS text")
+    assert passages.without_repeated_passages(copies).filter("n_removed = 112").count() == 199
+
+
 def test_passages_of_odd_rows(odd, empty):
     found = passages.without_repeated_passages(odd)
     rows = {r["doc_id"]: r for r in found.collect()}
