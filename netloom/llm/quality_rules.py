@@ -4,7 +4,9 @@ Each rule rejects documents whose share of some flaw (symbols, capitals,
 repeated words, repeated lines) is over a cutoff.  Cutoffs are not set by hand:
 in each stratum (a language), labelled good documents show how many of them a
 cutoff would reject, and the strictest cutoff is taken for which an exact
-binomial test proves that it wrongly rejects at most a given share.
+binomial test proves that it wrongly rejects at most a given share.  Languages
+with too few labels to prove anything alone, and texts without a language, are
+pooled into one stratum.
 
 The tests are corrected for their number.  The allowed share of wrong
 rejections is divided among the rules, so their union keeps the limit.  The
@@ -16,6 +18,7 @@ ends at the first that fails, which needs no further correction.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,35 +101,59 @@ def _share(rule: str):
     return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
 
+def own_strata(sizes: dict[str | None, int], provable: Callable[[int, int], bool]) -> tuple[list[str], bool]:
+    """The strata that get cutoffs of their own, and whether the others together get some.
+
+    ``sizes`` has the good documents of each stratum, and ``provable(n, k)``
+    tells if ``n`` of them can prove a cutoff when ``k`` strata are tested.  The
+    smallest strata are pooled, as many as it takes for the pool to prove some
+    too.  Where only all strata together could, the largest stay alone, and
+    nothing is proven for the others.
+    """
+    named = sorted((s for s in sizes if s is not None), key=lambda s: (-sizes[s], s))
+    alone: list[str] = []
+    for k in range(len(named), -1, -1):
+        own, pooled = named[:k], [n for s, n in sizes.items() if s not in named[:k]]
+        if pooled and provable(sum(pooled), k + 1) and all(provable(sizes[s], k + 1) for s in own):
+            return (own, True) if own or not alone else (alone, False)
+        if own and all(provable(sizes[s], k) for s in own):
+            if not pooled:
+                return own, False
+            alone = alone or own
+    return alone, False
+
+
 def learn_cutoffs(statistics: DataFrame, labels: DataFrame, stratum: str = "lang",
-                  false_rejections: float = FALSE_REJECTIONS, error: float = ERROR) -> dict[str, dict[str, float]]:
-    """The strictest proven cutoff of each rule in each stratum.
+                  false_rejections: float = FALSE_REJECTIONS, error: float = ERROR) -> dict[str | None, dict[str, float]]:
+    """The strictest proven cutoff of each rule in each stratum; under ``None``, those of all strata that aren't named.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good); every labelled good
-    document counts, once.  A stratum should be a column of few values.  Those
-    with too few good documents to prove anything get no cutoff, and neither
-    does a null stratum, so nothing there is rejected.
+    document counts, once.  A stratum should be a column of few values.  Without
+    an entry for ``None``, there were too few good documents to prove anything
+    for the strata that aren't named, so nothing there is rejected.
     """
-    good = labels.filter(F.col("quality") == 1).select("doc_id").distinct()
-    counts = [F.count(F.when(_share(r) > c, 1)).alias(f"{r}_{i}") for r in RULES for i, c in enumerate(CUTOFFS)]
+    good = labels.filter(F.col("quality") == 1).select("doc_id", F.lit(True).alias("_good")).distinct()
+    counts = [F.count(F.when(F.col("_good") & (_share(r) > c), 1)).alias(f"{r}_{i}") for r in RULES for i, c in enumerate(CUTOFFS)]
     limit = false_rejections / len(RULES)
-    # With n good documents, none rejected is the strongest evidence there is.
-    needed = math.log(error / len(RULES)) / math.log1p(-limit)
-    strata = (statistics.join(good, "doc_id", "left_semi").filter(column(stratum).isNotNull())
-              .groupBy(column(stratum).alias("stratum")).agg(F.count(F.lit(1)).alias("n"), *counts)
-              .filter(F.col("n") >= needed).collect())
-    cutoffs: dict[str, dict[str, float]] = {}
-    for row in strata:
-        own = cutoffs.setdefault(row["stratum"], {})
+    found = {row["stratum"]: row.asDict() for row in statistics.join(good, "doc_id", "left")
+             .groupBy(column(stratum).alias("stratum")).agg(F.count("_good").alias("n"), *counts).collect()}
+    # None rejected is the strongest evidence there is.
+    own, pool = own_strata({s: row["n"] for s, row in found.items()},
+                           lambda n, k: at_most(n, 0, limit) <= error / (len(RULES) * k))
+    strata = {s: found.pop(s) for s in own}
+    if pool:
+        strata[None] = {c: sum(row[c] for row in found.values()) for c in next(iter(found.values())) if c != "stratum"}
+    cutoffs: dict[str | None, dict[str, float]] = {s: {} for s in strata}
+    for s, row in strata.items():
         for rule in RULES:
             for i, cutoff in enumerate(CUTOFFS):
                 if at_most(row["n"], row[f"{rule}_{i}"], limit) > error / (len(RULES) * len(strata)):
                     break
-                own[rule] = cutoff
+                cutoffs[s][rule] = cutoff
     return cutoffs
 
 
-def apply_cutoffs(statistics: DataFrame, cutoffs: dict[str, dict[str, float]], stratum: str = "lang") -> DataFrame:
+def apply_cutoffs(statistics: DataFrame, cutoffs: dict[str | None, dict[str, float]], stratum: str = "lang") -> DataFrame:
     """``statistics`` with ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts under 50 words, or with over half of their
@@ -134,9 +161,11 @@ def apply_cutoffs(statistics: DataFrame, cutoffs: dict[str, dict[str, float]], s
     over a cutoff of their stratum.
     """
     rejected = F.lit(False)
+    named = F.coalesce(column(stratum).isin([s for s in cutoffs if s is not None]), F.lit(False))
     for value, own in cutoffs.items():
         for rule, cutoff in own.items():
-            rejected |= column(stratum).eqNullSafe(F.lit(value)) & (_share(rule) > cutoff)
+            own_rows = ~named if value is None else column(stratum).eqNullSafe(F.lit(value))
+            rejected |= own_rows & (_share(rule) > cutoff)
     return (statistics
             .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & ~rejected))

@@ -41,6 +41,20 @@ def test_cutoffs_spare_good_documents(spark, odd, empty):
     assert quality_rules.keep_good_documents(empty, labels.limit(0)).collect() == []
 
 
+def test_small_and_missing_languages_are_judged_together(spark):
+    # Made up: two languages and the texts without one have too few labels each; the last text of each kind is full of symbols.
+    sizes = [("en", 6000), ("de", 507), ("fr", 300), (None, 300), ("it", 0)]
+    rows = [(i, lang, 100, 90 * (i == n), 0, 0, 400, 5, 4) for lang, n in sizes for i in range(n + 1)]
+    rows = [(k, *row[1:]) for k, row in enumerate(rows)]
+    statistics = spark.createDataFrame(rows, "doc_id long, lang string, n_words long, n_symbols long, n_dup_lines long, "
+                                             "n_repeat_words long, word_chars long, n_lines long, n_capitals long")
+    labels = statistics.select("doc_id", (F.col("n_symbols") == 0).cast("int").alias("quality"))
+    cutoffs = quality_rules.learn_cutoffs(statistics, labels)
+    assert set(cutoffs) == {"en", None}
+    judged = quality_rules.apply_cutoffs(statistics, cutoffs)
+    assert judged.filter("kept = (n_symbols > 0)").count() == 0
+
+
 def test_pairs_add_up_in_linear_time():
     random_ = np.random.default_rng(0)
     model = quality_model.FactorisationMachine(np.ones(1), random_.normal(size=9), random_.normal(size=(9, 4)))
