@@ -110,16 +110,16 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on documents that ``labels`` marks as ``toxic`` and on some without any label.
+    """Fit on documents that ``labels`` marks as ``toxic`` and on a mix of all documents, whatever their labels.
 
     Held-out documents are left out.  The prior is the share of toxic rows
-    among the labels.
+    among the labels, which stands for that in the mix.
     """
     usable = labels.filter(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id")))
     prior = usable.agg(F.avg("toxic")).first()[0] or 0.0
     ids = docs.select("doc_id").filter(~is_held_out(F.col("doc_id")))
     chosen = some_ids(usable.filter("toxic = 1"), MAX_TOXIC).withColumn("toxic", F.lit(1)).union(
-        some_ids(ids.join(labels, "doc_id", "left_anti"), MAX_UNLABELLED).withColumn("toxic", F.lit(0)))
+        some_ids(ids, MAX_UNLABELLED).withColumn("toxic", F.lit(0)))
     rows = with_text_columns(docs.join(chosen, "doc_id"), "features binary", lambda: lambda texts: [
         [features(t).tobytes() for t in texts]])
     own = rows.select("doc_id", "toxic", "features").collect()

@@ -91,6 +91,16 @@ def test_toxicity_is_learned_without_harmless_labels(spark, odd, empty):
     assert toxicity.keep_harmless_documents(empty, labels.limit(0)).collect() == []
 
 
+def test_toxicity_is_learned_where_all_texts_have_labels(spark):
+    pick = random.Random(1)
+    # Made-up insults mark toxic texts.
+    text = lambda toxic: " ".join(pick.choices(["tree", "house", "river", "cloud", "of"], k=30) + ["blorgish"] * toxic)
+    docs = spark.createDataFrame([(i, text(i % 5 == 0)) for i in range(1500)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"))
+    model = toxicity.learn_toxicity(docs, labels)
+    assert all((r["score"] > 0.3) == (r["doc_id"] % 5 == 0) for r in toxicity.with_toxicity(docs, model).collect())
+
+
 def test_audit_finds_what_differs(spark):
     rows = [(f"a{i % 3}", 70_000 * i, f"record {i}".encode()) for i in range(300)] + [(None, None, None), ("a0", 0, b"again")]
     schema = "archive string, position long, record binary"
