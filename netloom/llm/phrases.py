@@ -18,22 +18,25 @@ from netloom.llm.tables import with_computed_columns
 
 #: Signature values; each is the least hash of the phrases that fall to it.
 VALUES = 128
-#: A phrase ends at this length at the latest, so that runs of one character stay cheap.
-LONGEST_PHRASE = 64
 EMPTY = 0xFFFF
 
 
 def phrases(text: str) -> set[str]:
-    """The dictionary after one pass: each phrase is the shortest not seen before."""
-    seen, phrase = set(), ""
-    for c in text:
-        phrase += c
-        if phrase not in seen:
-            seen.add(phrase)
-            phrase = ""
-        elif len(phrase) == LONGEST_PHRASE:
-            phrase = ""
-    return seen
+    """The dictionary after one pass: each phrase is the shortest not seen before.
+
+    A phrase is found by the number of the one that it extends and its last
+    character, so a character takes the same time however long phrases get.
+    """
+    numbers: dict[tuple[int, str], int] = {}
+    found, at, start = [], 0, 0
+    for end, c in enumerate(text, 1):
+        if (step := (at, c)) in numbers:
+            at = numbers[step]
+        else:
+            found.append(text[start:end])
+            numbers[step] = len(found)
+            at, start = 0, end
+    return set(found)
 
 
 def fingerprint(text: str) -> str:

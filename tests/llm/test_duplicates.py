@@ -119,6 +119,8 @@ def test_phrases_tell_edited_from_other_texts(odd):
     one, edited, other = map(phrases.fingerprint, (a, a[:len(a) // 2] + b[:len(a) // 2], b))
     assert phrases.likeness(one, one) == 1 and phrases.likeness(one, edited) > phrases.likeness(one, other) + 0.1
     assert phrases.phrases("aabab") == {"a", "ab"}
+    assert phrases.phrases("a" * 5050) == {"a" * n for n in range(1, 101)}
+    assert phrases.likeness(*(phrases.fingerprint("la " * n) for n in (3000, 100_000))) < 0.5
     assert phrases.likeness(phrases.fingerprint(""), phrases.fingerprint("")) == 1
     rows = phrases.with_likeness(phrases.with_fingerprints(odd, {"text": "print"}), {"same": ("print", "print")}).collect()
     assert len(rows) == odd.count() and all(r["same"] == 1 for r in rows)
