@@ -24,19 +24,16 @@ EMPTY = 0xFFFF
 def phrases(text: str) -> set[str]:
     """The dictionary after one pass: each phrase is the shortest not seen before.
 
-    A phrase is found by the number of the one that it extends and its last
-    character, so a character takes the same time however long phrases get.
+    All beginnings of a phrase are phrases too, so the longest one grows only
+    with the square root of the text, and looking it up whole stays cheap.
     """
-    numbers: dict[tuple[int, str], int] = {}
-    found, at, start = [], 0, 0
-    for end, c in enumerate(text, 1):
-        if (step := (at, c)) in numbers:
-            at = numbers[step]
-        else:
-            found.append(text[start:end])
-            numbers[step] = len(found)
-            at, start = 0, end
-    return set(found)
+    seen, phrase = set(), ""
+    for c in text:
+        phrase += c
+        if phrase not in seen:
+            seen.add(phrase)
+            phrase = ""
+    return seen
 
 
 def fingerprint(text: str) -> str:
