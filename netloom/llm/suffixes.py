@@ -20,11 +20,11 @@ import pickle
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netloom.llm.tables import column, id_and_text, read_table, slices, with_computed_columns
-from netloom.session import checkpointed
 
 #: Bytes that make a repeat.
 REPEAT_BYTES = 100
@@ -33,8 +33,9 @@ BLOCK_BYTES = 3_000_000
 GROUP_BYTES = 24_000_000
 #: Low bits of a string's hash that give way to its place in a block of text.
 PLACE_BITS = 24
-#: So many different stretches around one shorter string are dealt out window by window.
-CROWD = 20_000
+#: Around so many different stretches with one shorter string, windows are dealt out one by one.  Up to ``FEW`` in a
+#: task don't count.
+CROWD, FEW = 20_000, 15
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 NO_ID = -(1 << 63)
@@ -132,6 +133,11 @@ def string_hashes(text: np.ndarray, width: int) -> np.ndarray:
     return out * MIX
 
 
+def string_bytes(depth: int) -> int:
+    """Length of the shorter strings.  Longer ones are rarer, but fewer windows in a row share one."""
+    return 1 << (max(depth // 4, 1).bit_length() - 1)
+
+
 def least_of_each(values: np.ndarray, width: int) -> np.ndarray:
     """The least of ``width`` values from each place on."""
     size = 1
@@ -176,7 +182,7 @@ def stretches_of(ids: list, checks: list, skipped: list[int], texts: list[bytes]
     """All windows of some texts, as stretches.  ``skipped`` bytes of its document stand before each text."""
     import xxhash
 
-    width = 1 << (max(depth // 3, 1).bit_length() - 1)
+    width = string_bytes(depth)
     text = b"".join(texts)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(lengths) - lengths
@@ -215,26 +221,43 @@ def blocks(batches, depth: int, crowded: np.ndarray):
         yield stretches_of(*zip(*held), depth, crowded)
 
 
-def _rows(columns: list, schema: list[pa.Field]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=pa.schema(schema))
-
-
 def crowded_hashes(docs: DataFrame, depth: int) -> np.ndarray:
-    """Hashes shared by more than ``CROWD`` different stretches: at most one for each ``CROWD`` stretches there are.
-
-    A block's only stretch with a hash isn't counted, so a group may hold one more from each block.
-    """
+    """Hashes shared by more than ``CROWD`` different stretches: at most one for each ``CROWD`` stretches there are."""
     def run(batches):
-        for block in blocks(batches, depth, np.zeros(0, np.uint64)):
-            hashes, counts = np.unique(block.split_copies(depth)[0].fields[4], return_counts=True)
-            own = counts > 1
-            yield _rows([hashes[own].view(np.int64), counts[own]], [pa.field("hash", pa.int64()), pa.field("n", pa.int64())])
+        held = [block.split_copies(depth)[0].fields[4] for block in blocks(batches, depth, np.zeros(0, np.uint64))]
+        hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+        own = counts > FEW
+        yield pa.RecordBatch.from_pydict({"hash": hashes[own].view(np.int64), "n": counts[own]})
 
     found = docs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") > CROWD)
     return np.sort(np.array([r["hash"] for r in found.select("hash").collect()], np.int64).view(np.uint64))
 
 
-SPANS = [pa.field(name, pa.int64()) for name in ("id", "check", "start", "windows")]
+SPANS = ["id", "check", "start", "windows"]
+
+
+def packed(own: Stretches, depth: int, settled: list[np.ndarray]) -> bytes:
+    """Stretches in order of document and place, with some settled spans, in few bytes."""
+    ids, checks, starts, windows, hashes = own.fields
+    first = np.flatnonzero(np.append(True, (np.diff(ids) != 0) | (np.diff(checks) != 0))[:len(ids)])
+    small = (ids[first], checks[first], np.diff(first, append=len(ids)).astype(np.int32),
+             np.diff(starts, prepend=0).astype(np.int64), windows.astype(np.int32),
+             hashes.astype(np.uint32))
+    return zstandard.ZstdCompressor(level=5).compress(pickle.dumps([b"".join(own.strings(depth)), small, settled]))
+
+
+def unpacked(rows: list[bytes], depth: int) -> tuple[Stretches, list[np.ndarray]]:
+    """The stretches and the settled spans of several ``packed`` rows."""
+    texts, fields, settled = [], [], []
+    for row in rows:
+        text, (ids, checks, counts, starts, windows, hashes), spans = pickle.loads(zstandard.ZstdDecompressor().decompress(row))
+        texts.append(text)
+        fields.append((np.repeat(ids, counts), np.repeat(checks, counts), np.cumsum(starts, dtype=np.int64),
+                       windows.astype(np.int64), hashes.astype(np.uint64)))
+        settled.append(spans)
+    own = [np.concatenate(f) for f in zip(*fields)]
+    lengths = own[3] + (depth - 1)
+    return Stretches(b"".join(texts), np.cumsum(lengths) - lengths, *own), [np.concatenate(s) for s in zip(*settled)]
 
 
 def repeated_spans(docs: DataFrame, depth: int = REPEAT_BYTES) -> DataFrame:
@@ -243,43 +266,31 @@ def repeated_spans(docs: DataFrame, depth: int = REPEAT_BYTES) -> DataFrame:
     ``docs`` has a document's id, a hash of its text that tells documents with
     one id apart, and its bytes, in this order.
     """
-    width = 1 << (max(depth // 3, 1).bit_length() - 1)
     total = docs.agg(F.sum(F.length(docs.columns[2]))).first()[0] or 0
-    # Neighbouring stretches overlap by a window; each has about half as many windows as there are strings in one.
-    groups = int(total * (1 + 2 * depth / (depth - width + 2)) // GROUP_BYTES) + 1
+    # A stretch holds about half as many windows as there are shorter strings in one, and the rest of its last window.
+    groups = int(total * (1 + 2 * depth / (depth - string_bytes(depth) + 2)) // GROUP_BYTES) + 1
     crowded = crowded_hashes(docs, depth)
-    payload = [pa.field("part", pa.int32()), pa.field("packed", pa.binary()), pa.field("size", pa.int64()), *SPANS]
 
     def route(batches):
         for block in blocks(batches, depth, crowded):
             first, copies = block.split_copies(depth)
             part = (first.fields[4] * MIX >> np.uint64(20)) % np.uint64(groups)
             order = np.argsort(part, kind="stable")
-            rows = []
-            for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-                if len(own):
-                    some = first.take(own)
-                    data = pickle.dumps([b"".join(some.strings(depth)), *some.fields])
-                    rows.append((int(part[own[0]]), pa.compress(data, codec="zstd", asbytes=True), len(data)))
-            found, none = copies.spans(), [None] * len(rows)
-            empty = [None] * len(found[0])
-            yield _rows([[*own, *empty] for own in zip(*rows)] + [[*none, *own.tolist()] for own in found], payload)
+            own_groups = np.split(order, np.flatnonzero(np.diff(part[order])) + 1)
+            # What this block settled itself travels with one of its groups, another one for each block.
+            settled = copies.spans()
+            none, carrier = [s[:0] for s in settled], int(first.fields[1][0]) % len(own_groups)
+            rows = [packed(first.take(own), depth, settled if i == carrier else none) for i, own in enumerate(own_groups)]
+            yield pa.RecordBatch.from_pydict({"part": [int(part[own[0]]) for own in own_groups], "packed": rows})
 
     def settle(table):
-        parts = [pickle.loads(pa.decompress(p, n, codec="zstd", asbytes=True))
-                 for p, n in zip(table["packed"].to_pylist(), table["size"].to_pylist())]
-        text, fields = b"".join(p[0] for p in parts), [np.concatenate(f) for f in list(zip(*parts))[1:]]
-        lengths = fields[3] + (depth - 1)
-        own = Stretches(text, np.cumsum(lengths) - lengths, *fields)
+        own, settled = unpacked(table["packed"].to_pylist(), depth)
         first, copies = shared_hashes(own).split_copies(depth)
         later = later_windows(shared_hashes(first), depth)
-        return pa.Table.from_arrays([pa.array(np.concatenate(c)) for c in zip(copies.spans(), later.spans())], schema=pa.schema(SPANS))
+        return pa.Table.from_pydict(dict(zip(SPANS, map(np.concatenate, zip(settled, copies.spans(), later.spans())))))
 
-    # Read twice: by the groups, and for what a block settled itself.
-    routed = checkpointed(docs.mapInArrow(route, "part int, packed binary, size long, id long, check long, start long, windows long"))
-    spans = "id long, check long, start long, windows long"
-    settled = routed.filter("part is not null").select("part", "packed", "size").groupBy("part").applyInArrow(settle, spans)
-    return settled.union(routed.filter("part is null").select("id", "check", "start", "windows"))
+    return (docs.mapInArrow(route, "part long, packed binary").groupBy("part")
+            .applyInArrow(settle, "id long, check long, start long, windows long"))
 
 
 def shared_hashes(own: Stretches) -> Stretches:

@@ -38,7 +38,7 @@ def test_suffixes_are_sorted_and_prefixes_counted(alphabet):
             assert n_shared == next((k for k in range(24) if a[k] != b[k]), 24)
 
 
-@pytest.mark.parametrize("limits", [{}, {"GROUP_BYTES": 3000, "BLOCK_BYTES": 700}, {"CROWD": 3, "BLOCK_BYTES": 2000}])
+@pytest.mark.parametrize("limits", [{}, {"GROUP_BYTES": 3000, "BLOCK_BYTES": 700}, {"CROWD": 3, "FEW": 1, "BLOCK_BYTES": 2000}])
 def test_repeats_match_brute_force(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(suffixes, name, value)
