@@ -7,30 +7,34 @@ the least hash picks the group.  Equal windows contain the same shorter strings
 and so meet in one group.  Neighbouring windows mostly share that string, and
 travel together as one stretch of text.
 
-Each group sorts its stretches by two-stage sorting (``sorted_suffixes``) and
-reads repeats from the common prefixes of neighbours.  A shorter string that
-very many different stretches contain, such as a stock phrase, would crowd a
-group; its windows are dealt out one by one, by a hash of the whole window.
-Hashes only pick groups: bytes decide what is equal.
+Most stretches share their string with no other, so only hashes are sent at
+first, and text follows where two meet.  Each group sorts its stretches by
+two-stage sorting (``sorted_suffixes``) and reads repeats from the common
+prefixes of neighbours.  A shorter string that very many different stretches
+contain, such as a stock phrase, would crowd a group; its windows are dealt out
+one by one, by a hash of the whole window.  Hashes only pick groups: bytes
+decide what is equal.
 """
 
 from __future__ import annotations
 
-import pickle
-
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from netloom.llm.tables import column, id_and_text, read_table, slices, with_computed_columns
+from netloom.llm.tables import id_and_text, read_table, slices
+from netloom.sources.store import stored
 
 #: Bytes that make a repeat.
 REPEAT_BYTES = 100
-#: Text that a task takes in before it sends stretches on, and text of stretches that a group has on average.
+#: Text of the documents that are stored and handled together, and text of stretches and hashes that a group has on average.
 BLOCK_BYTES = 3_000_000
-GROUP_BYTES = 24_000_000
+GROUP_BYTES = 12_000_000
+GROUP_HASHES = 2_000_000
+#: Around more different stretches with one shorter string than this, windows are dealt out one by one.
+CROWD = 20_000
 #: Low bits of a string's hash that give way to its place in a block of text.
 PLACE_BITS = 24
 #: Around so many different stretches with one shorter string, windows are dealt out one by one.  Up to ``FEW`` in a
@@ -38,6 +42,7 @@ PLACE_BITS = 24
 CROWD, FEW = 20_000, 15
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
+HASH_BYTES = 5
 NO_ID = -(1 << 63)
 
 
@@ -148,172 +153,243 @@ def least_of_each(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class Stretches:
-    """Stretches of text: where each starts in its document, its number of windows, and the hash that picks its group."""
+    """Stretches of text, with whole numbers for each (``FIELDS``) and its place in ``text``.
+
+    A document is told by its id, its block and its number there, and documents are in this order.
+    """
 
-    def __init__(self, text: bytes, at: np.ndarray, ids: np.ndarray, checks: np.ndarray, starts: np.ndarray,
-                 windows: np.ndarray, hashes: np.ndarray):
-        self.text, self.at = text, at
-        self.fields = [ids, checks, starts, windows, hashes]
+    FIELDS = ["id", "block", "doc", "start", "windows", "hash"]
+
+    def __init__(self, text: bytes, at: np.ndarray, fields: np.ndarray):
+        self.text, self.at, self.fields = text, at, fields
 
     def take(self, own: np.ndarray) -> Stretches:
-        return Stretches(self.text, self.at[own], *[f[own] for f in self.fields])
+        return Stretches(self.text, self.at[own], self.fields[:, own])
 
     def strings(self, depth: int) -> list[bytes]:
         text = self.text
-        return [text[a:b] for a, b in zip(self.at.tolist(), (self.at + self.fields[3] + (depth - 1)).tolist())]
+        return [text[a:b] for a, b in zip(self.at.tolist(), (self.at + self.fields[4] + (depth - 1)).tolist())]
 
     def split_copies(self, depth: int) -> tuple[Stretches, Stretches]:
         """The first of each set of equal stretches, by document and place, and all others."""
-        ids, checks, starts = self.fields[:3]
-        ordered = self.take(np.lexsort((starts, checks, ids)))
+        ordered = self.take(np.lexsort(self.fields[3::-1]))
         seen = set()
-        new = np.fromiter((not (s in seen or seen.add(s)) for s in ordered.strings(depth)), bool, len(starts))
+        new = np.fromiter((not (s in seen or seen.add(s)) for s in ordered.strings(depth)), bool, len(self.at))
         return ordered.take(new), ordered.take(~new)
 
-    def spans(self) -> list[np.ndarray]:
-        """Ids, checks, starts and numbers of windows, where stretches that follow each other are one."""
-        ids, checks, starts, windows = (f[np.lexsort((self.fields[2], self.fields[1], self.fields[0]))] for f in self.fields[:4])
-        new = np.append(True, (np.diff(ids) != 0) | (np.diff(checks) != 0) | (starts[1:] != (starts + windows)[:-1]))[:len(ids)]
-        first = np.flatnonzero(new)
-        return [ids[first], checks[first], starts[first], np.add.reduceat(windows, first) if len(first) else windows]
-
-
-def stretches_of(ids: list, checks: list, skipped: list[int], texts: list[bytes], depth: int, crowded: np.ndarray) -> Stretches:
-    """All windows of some texts, as stretches.  ``skipped`` bytes of its document stand before each text."""
-    import xxhash
-
+    def spans(self) -> np.ndarray:
+        """Block, document, start and number of windows, where stretches that follow each other are one."""
+        block, doc, start, windows = own = self.fields[1:5, np.lexsort(self.fields[3:0:-1])]
+        new = np.append(True, (np.diff(block) != 0) | (np.diff(doc) != 0) | (start[1:] != (start + windows)[:-1]))[:len(doc)]
+        out = own[:, new]
+        if len(doc):
+            out[3] = np.add.reduceat(windows, np.flatnonzero(new))
+        return out
+
+    def parts(self, groups: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The groups that the hashes pick, and which stretches go to each."""
+        part = ((self.fields[5].view(np.uint64) * MIX >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        own = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
+        return part[[o[0] for o in own]] if own else part, own
+
+    def packed(self, depth: int) -> bytes:
+        """All of it in few bytes; see ``unpacked``."""
+        steps = np.diff(self.fields, axis=1, prepend=0)
+        steps[5] = self.fields[5]
+        data = np.int64(len(self.at)).tobytes() + steps.tobytes() + b"".join(self.strings(depth))
+        return np.int64(len(data)).tobytes() + pa.Codec("zstd", 5).compress(data, asbytes=True)
+
+
+def unpacked(rows: list[bytes], depth: int) -> Stretches:
+    """The stretches of several ``packed`` rows."""
+    texts, fields = [], [np.zeros((6, 0), np.int64)]
+    for row in rows:
+        data = pa.decompress(row[8:], int.from_bytes(row[:8], "little"), codec="zstd", asbytes=True)
+        n = int.from_bytes(data[:8], "little")
+        steps = np.frombuffer(data, np.int64, 6 * n, 8).reshape(6, n)
+        fields.append(np.vstack([np.cumsum(steps[:5], axis=1), steps[5:]]))
+        texts.append(data[8 + 48 * n:])
+    own = np.hstack(fields)
+    lengths = own[4] + (depth - 1)
+    return Stretches(b"".join(texts), np.cumsum(lengths) - lengths, own)
+
+
+def stretches_of(texts: list[tuple[int, int, int, bytes]], block: int, depth: int) -> Stretches:
+    """All windows of some texts, each with its document's id and number and the bytes that stand before it there."""
     width = string_bytes(depth)
-    text = b"".join(texts)
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    ids, docs, skipped = (np.array(c, np.int64) for c in list(zip(*texts))[:3])
+    text = b"".join(t[3] for t in texts)
+    lengths = np.fromiter((len(t[3]) for t in texts), np.int64, len(texts))
     begins = np.cumsum(lengths) - lengths
     hashes = string_hashes(np.frombuffer(text, np.uint8), width) >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)
     least = least_of_each(hashes | np.arange(len(hashes), dtype=np.uint64), depth - width + 1)
     counts = lengths - (depth - 1)
-    doc = np.repeat(np.arange(len(texts)), counts)
+    own = np.repeat(np.arange(len(texts)), counts)
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    least = least[begins[doc] + place]
-    hashes = least >> np.uint64(PLACE_BITS)
-    alone = np.isin(hashes, crowded) if len(crowded) else np.zeros(len(least), bool)
+    least = least[begins[own] + place]
     # The first of equal strings counts, so no window of a stretch equals another one of it.
-    first = np.flatnonzero(np.append(True, np.diff(least) != 0) | (place == 0) | alone)
-    windows = np.diff(first, append=len(least))
-    doc, start, hashes = doc[first], place[first], hashes[first]
-    at = begins[doc] + start
-    for i in np.flatnonzero(alone[first]).tolist():
-        hashes[i] = xxhash.xxh64_intdigest(text[at[i]:at[i] + depth])
-    return Stretches(text, at, np.array(ids, np.int64)[doc], np.array(checks, np.int64)[doc],
-                     start + np.array(skipped)[doc], windows, hashes)
-
-
-def blocks(batches, depth: int, crowded: np.ndarray):
-    """The stretches of a task's documents, in blocks that fit in memory; a very long text is in several."""
-    held, size = [], 0
-    for batch in slices(batches):
-        for doc_id, check, text in zip(*[c.to_pylist() for c in batch.columns]):
-            for skip in range(0, len(text) - depth + 1, BLOCK_BYTES):
-                part = text[skip:skip + BLOCK_BYTES + depth - 1]
-                held.append((doc_id, check, skip, part))
-                size += len(part)
-                if size >= BLOCK_BYTES:
-                    yield stretches_of(*zip(*held), depth, crowded)
-                    held, size = [], 0
-    if held:
-        yield stretches_of(*zip(*held), depth, crowded)
+    first = np.flatnonzero(np.append(True, np.diff(least) != 0) | (place == 0))
+    of, start = own[first], place[first]
+    return Stretches(text, begins[of] + start, np.array([
+        ids[of], np.full(len(of), block), docs[of], start + skipped[of], np.diff(first, append=len(least)),
+        (least[first] >> np.uint64(PLACE_BITS)).astype(np.int64)]))
 
 
-def crowded_hashes(docs: DataFrame, depth: int) -> np.ndarray:
-    """Hashes shared by more than ``CROWD`` different stretches: at most one for each ``CROWD`` stretches there are."""
-    def run(batches):
-        held = [block.split_copies(depth)[0].fields[4] for block in blocks(batches, depth, np.zeros(0, np.uint64))]
-        hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
-        own = counts > FEW
-        yield pa.RecordBatch.from_pydict({"hash": hashes[own].view(np.int64), "n": counts[own]})
+def rows_of(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
 
-    found = docs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") > CROWD)
-    return np.sort(np.array([r["hash"] for r in found.select("hash").collect()], np.int64).view(np.uint64))
 
+def texts_of(rows: pa.Table) -> list[bytes]:
+    return [t or b"" for t in rows["text"].cast(pa.binary()).to_pylist()]
 
-SPANS = ["id", "check", "start", "windows"]
 
+def block_stretches(block: int, data: bytes, depth: int) -> tuple[Stretches, Stretches]:
+    """``split_copies`` of a block's documents; very long texts are taken in parts, to limit memory."""
+    rows, parts, held, size = rows_of(data), [], [], 0
+    for number, (doc_id, text) in enumerate(zip(rows["doc_id"].to_pylist(), texts_of(rows))):
+        for skip in range(0, len(text) - depth + 1, BLOCK_BYTES):
+            held.append((NO_ID if doc_id is None else doc_id, number, skip, text[skip:skip + BLOCK_BYTES + depth - 1]))
+            size += len(held[-1][3])
+            if size > BLOCK_BYTES:
+                parts.append(stretches_of(held, block, depth))
+                held, size = [], 0
+    if held:
+        parts.append(stretches_of(held, block, depth))
+    before = np.cumsum([0, *(len(p.text) for p in parts)])
+    return Stretches(b"".join(p.text for p in parts), np.concatenate([np.zeros(0, np.int64), *(p.at + b for p, b in zip(parts, before))]),
+                     np.hstack([np.zeros((6, 0), np.int64), *(p.fields for p in parts)])).split_copies(depth)
 
-def packed(own: Stretches, depth: int, settled: list[np.ndarray]) -> bytes:
-    """Stretches in order of document and place, with some settled spans, in few bytes."""
-    ids, checks, starts, windows, hashes = own.fields
-    first = np.flatnonzero(np.append(True, (np.diff(ids) != 0) | (np.diff(checks) != 0))[:len(ids)])
-    small = (ids[first], checks[first], np.diff(first, append=len(ids)).astype(np.int32),
-             np.diff(starts, prepend=0).astype(np.int64), windows.astype(np.int32),
-             hashes.astype(np.uint32))
-    return zstandard.ZstdCompressor(level=5).compress(pickle.dumps([b"".join(own.strings(depth)), small, settled]))
 
+def stored_blocks(docs: DataFrame) -> DataFrame:
+    """``block``, ``n_bytes`` and ``data``: rows of ``docs`` that are near each other, compressed."""
+    def pack(held, size):
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, held[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as stream:
+            stream.write_table(pa.Table.from_batches(held).combine_chunks())
+        return pa.RecordBatch.from_pydict({"n_bytes": [size], "data": [out.getvalue().to_pybytes()]})
 
-def unpacked(rows: list[bytes], depth: int) -> tuple[Stretches, list[np.ndarray]]:
-    """The stretches and the settled spans of several ``packed`` rows."""
-    texts, fields, settled = [], [], []
-    for row in rows:
-        text, (ids, checks, counts, starts, windows, hashes), spans = pickle.loads(zstandard.ZstdDecompressor().decompress(row))
-        texts.append(text)
-        fields.append((np.repeat(ids, counts), np.repeat(checks, counts), np.cumsum(starts, dtype=np.int64),
-                       windows.astype(np.int64), hashes.astype(np.uint64)))
-        settled.append(spans)
-    own = [np.concatenate(f) for f in zip(*fields)]
-    lengths = own[3] + (depth - 1)
-    return Stretches(b"".join(texts), np.cumsum(lengths) - lengths, *own), [np.concatenate(s) for s in zip(*settled)]
+    def run(batches):
+        held, size = [], 0
+        for batch in slices(batches):
+            held.append(batch)
+            size += batch.nbytes
+            if size >= BLOCK_BYTES:
+                yield pack(held, size)
+                held, size = [], 0
+        if held:
+            yield pack(held, size)
+
+    packed = docs.mapInArrow(run, "n_bytes long, data binary")
+    return stored(packed.select(F.monotonically_increasing_id().alias("block"), "n_bytes", "data"), "blocks")
+
+
+def shared_strings(blocks: DataFrame, depth: int) -> DataFrame:
+    """``block``, ``part``, ``codes``, ``n``: of each stretch that a block sent to a group, whether its shorter string is
+    in no other (0), in others (1) or in a crowd of others (2), and how many aren't 0."""
+    stretches = (blocks.agg(F.sum("n_bytes")).first()[0] or 0) * 2 // (depth - string_bytes(depth) + 2)
+    groups = int(stretches // GROUP_HASHES) + 1
+
+    def send(batches):
+        for batch in batches:
+            for block, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                first, _ = block_stretches(block, data, depth)
+                part, own = first.parts(groups)
+                hashes = first.fields[5].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block] * len(own), pa.int64()), "part": pa.array(part),
+                                                  "hashes": pa.array([hashes[o].tobytes() for o in own], pa.binary())})
+
+    def meet(table):
+        rows = table["hashes"].to_pylist()
+        hashes = np.zeros((sum(map(len, rows)) // HASH_BYTES, 8), np.uint8)
+        hashes[:, :HASH_BYTES] = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, HASH_BYTES)
+        _, which, counts = np.unique(hashes.view("<i8").ravel(), return_inverse=True, return_counts=True)
+        codes = ((counts > 1) + (counts > CROWD).astype(np.uint8)).astype(np.uint8)[which]
+        own = np.split(codes, np.cumsum([len(r) // HASH_BYTES for r in rows])[:-1])
+        return pa.table({"block": table["block"], "part": table["part"],
+                         "codes": pa.array([pa.compress(c.tobytes(), codec="zstd", asbytes=True) for c in own], pa.binary()),
+                         "size": pa.array([len(c) for c in own], pa.int64()), "n": pa.array([int((c > 0).sum()) for c in own], pa.int64()),
+                         "groups": pa.array([groups] * len(own), pa.int64())})
+
+    return stored(blocks.select("block", "data").mapInArrow(send, "block long, part long, hashes binary").groupBy("part")
+                  .applyInArrow(meet, "block long, part long, codes binary, size long, n long, groups long"), "shared")
+
+
+def one_by_one(own: Stretches, depth: int) -> Stretches:
+    """A stretch for each window, with a hash of the whole window."""
+    import xxhash
 
+    windows = own.fields[4]
+    of = np.repeat(np.arange(len(windows)), windows)
+    step = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
+    out = Stretches(own.text, own.at[of] + step, own.fields[:, of])
+    out.fields[3] += step
+    out.fields[4] = 1
+    out.fields[5] = np.array([xxhash.xxh64_intdigest(s) for s in out.strings(depth)], np.uint64).view(np.int64)
+    return out
 
-def repeated_spans(docs: DataFrame, depth: int = REPEAT_BYTES) -> DataFrame:
-    """``id``, ``check``, ``start``, ``windows``: windows that also start earlier, as runs of such starts.
 
-    ``docs`` has a document's id, a hash of its text that tells documents with
-    one id apart, and its bytes, in this order.
-    """
-    total = docs.agg(F.sum(F.length(docs.columns[2]))).first()[0] or 0
-    # A stretch holds about half as many windows as there are shorter strings in one, and the rest of its last window.
-    groups = int(total * (1 + 2 * depth / (depth - string_bytes(depth) + 2)) // GROUP_BYTES) + 1
-    crowded = crowded_hashes(docs, depth)
-
-    def route(batches):
-        for block in blocks(batches, depth, crowded):
-            first, copies = block.split_copies(depth)
-            part = (first.fields[4] * MIX >> np.uint64(20)) % np.uint64(groups)
-            order = np.argsort(part, kind="stable")
-            own_groups = np.split(order, np.flatnonzero(np.diff(part[order])) + 1)
-            # What this block settled itself travels with one of its groups, another one for each block.
-            settled = copies.spans()
-            none, carrier = [s[:0] for s in settled], int(first.fields[1][0]) % len(own_groups)
-            rows = [packed(first.take(own), depth, settled if i == carrier else none) for i, own in enumerate(own_groups)]
-            yield pa.RecordBatch.from_pydict({"part": [int(part[own[0]]) for own in own_groups], "packed": rows})
+SPANS = "block long, doc long, start long, windows long"
+
+
+def _span_table(*spans: np.ndarray) -> pa.Table:
+    return pa.table(dict(zip(("block", "doc", "start", "windows"), np.hstack(spans))))
+
+
+def repeated_spans(blocks: DataFrame, depth: int = REPEAT_BYTES) -> DataFrame:
+    """``block``, ``doc``, ``start``, ``windows``: windows that also start earlier, as runs of such starts."""
+    shared = shared_strings(blocks, depth)
+    total = (shared.agg(F.sum("n")).first()[0] or 0) * (depth + (depth - string_bytes(depth)) // 2)
+    groups = int(total // GROUP_BYTES) + 1
+
+    def send(block, codes):
+        first, copies = block_stretches(block["block"][0].as_py(), block["data"][0].as_py(), depth)
+        rows = codes.sort_by("part").select(["codes", "size"]).to_pylist()
+        code = np.frombuffer(b"".join(pa.decompress(r["codes"], r["size"], codec="zstd", asbytes=True) for r in rows), np.uint8)
+        # The codes came back in the order in which the hashes went out.
+        order = np.concatenate([np.zeros(0, np.int64), *first.parts(int(codes["groups"][0].as_py()) if len(codes) else 1)[1]])
+        alone, several = first.take(np.sort(order[code == 2])), first.take(np.sort(order[code == 1]))
+        rows = [(int(p), sent.take(o).packed(depth)) for sent in (several, one_by_one(alone, depth))
+                for p, o in zip(*sent.parts(groups))]
+        settled = copies.spans()
+        # What a block settles by itself travels with one of its rows.
+        return pa.table({"part": pa.array([p for p, _ in rows] + [block["block"][0].as_py() % groups], pa.int64()),
+                         "packed": pa.array([d for _, d in rows] + [None], pa.binary()),
+                         "settled": pa.array([None] * len(rows) + [settled.tobytes()], pa.binary())})
 
     def settle(table):
-        own, settled = unpacked(table["packed"].to_pylist(), depth)
-        first, copies = shared_hashes(own).split_copies(depth)
+        own = shared_hashes(unpacked([r for r in table["packed"].to_pylist() if r is not None], depth))
+        first, copies = own.split_copies(depth)
         later = later_windows(shared_hashes(first), depth)
-        return pa.Table.from_pydict(dict(zip(SPANS, map(np.concatenate, zip(settled, copies.spans(), later.spans())))))
+        known = [np.frombuffer(s, np.int64).reshape(4, -1) for s in table["settled"].to_pylist() if s is not None]
+        return _span_table(copies.spans(), later.spans(), *known)
 
-    return (docs.mapInArrow(route, "part long, packed binary").groupBy("part")
-            .applyInArrow(settle, "id long, check long, start long, windows long"))
+    return (blocks.select("block", "data").groupBy("block").cogroup(shared.groupBy("block"))
+            .applyInArrow(send, "part long, packed binary, settled binary").groupBy("part").applyInArrow(settle, SPANS))
 
 
 def shared_hashes(own: Stretches) -> Stretches:
     """Stretches whose hash others have too; any other has no window in common with them."""
-    _, which, counts = np.unique(own.fields[4], return_inverse=True, return_counts=True)
+    _, which, counts = np.unique(own.fields[5], return_inverse=True, return_counts=True)
     return own.take(counts[which] > 1)
 
 
 def later_windows(own: Stretches, depth: int) -> Stretches:
     """Every window that an earlier one equals, as a stretch of its own."""
-    ids, checks, starts, windows, hashes = own.fields
     text = np.frombuffer(b"".join(own.strings(depth)), np.uint8)
+    windows = own.fields[4]
     lengths = windows + (depth - 1)
-    begins = np.cumsum(lengths) - lengths
-    stretch = np.repeat(np.arange(len(starts)), lengths)
-    offset = np.arange(len(text)) - begins[stretch]
+    stretch = np.repeat(np.arange(len(windows)), lengths)
+    offset = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     order = sorted_suffixes(text, depth)
     order = order[offset[order] < windows[stretch[order]]]
-    of, start = stretch[order], starts[stretch[order]] + offset[order]
     node = np.cumsum(common_prefixes(text, order, depth) < depth)
-    by_age = np.lexsort((start, checks[of], ids[of], node))
+    found = own.fields[:, stretch[order]]
+    found[3] += offset[order]
+    found[4] = 1
+    by_age = np.lexsort((*found[3::-1], node))
     later = by_age[np.append(False, np.diff(node[by_age]) == 0)[:len(by_age)]]
-    return Stretches(b"", order[later], ids[of[later]], checks[of[later]], start[later], np.ones(len(later), np.int64), hashes[of[later]])
+    return Stretches(b"", order[later], found[:, later])
 
 
 def cut_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -333,33 +409,26 @@ def without_repeated_bytes(docs: DataFrame, depth: int = REPEAT_BYTES) -> DataFr
     ``kept`` is the text in UTF-8 without every byte that lies in a run of
     ``depth`` bytes which also starts earlier: in a document with a smaller
     ``doc_id``, or further ahead in the same one.  A cut may fall inside a
-    character.  Of different texts with one id, a hash of the text says which is
-    earlier; exact repeats of a row are treated alike, as one document.
+    character.  Of rows that share an id, one counts as earlier.
     """
-    key, check, spans = "_repeat_id", "_repeat_check", "_repeat_spans"
-    text = F.coalesce("text", F.lit(""))
-    names = F.coalesce("doc_id", F.lit(NO_ID)).alias(key), F.xxhash64(text).alias(check)
-    found = repeated_spans(docs.select(*names, text.cast("binary").alias("data")), depth)
-    found = found.groupBy(F.col("id").alias(key), F.col("check").alias(check)).agg(
-        F.collect_list(F.struct("start", (F.col("start") + F.col("windows") + (depth - 1)).alias("end"))).alias(spans))
-    rows = docs.select(*[column(c) for c in docs.columns], *names).join(found, [key, check], "left")
-
-    def start():
-        def run(batch):
-            given = (batch.column(batch.schema.get_field_index(c)).to_pylist() for c in ("text", spans))
-            out = []
-            for text, own in zip(*given):
-                data = (text or "").encode()
-                left, runs = cut_spans(data, [(s["start"], s["end"]) for s in own]) if own else (data, 0)
-                out.append((left, len(data), len(data) - len(left), runs))
-            return list(zip(*out)) or [[], [], [], []]
-
-        return run
-
-    added = "kept binary, n_bytes long, n_removed long, n_spans long"
-    cleaned = with_computed_columns(rows, added, start)
-    new = ["kept", "n_bytes", "n_removed", "n_spans"]
-    return cleaned.select(*[column(c) for c in docs.columns if c.lower() not in new], *new)
+    added = T.StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")
+    docs = docs.drop(*added.names)
+    blocks = stored_blocks(docs)
+
+    def clean(block, spans):
+        rows, of_doc = rows_of(block["data"][0].as_py()), {}
+        for doc, start, windows in zip(*(spans[c].to_pylist() for c in ("doc", "start", "windows"))):
+            of_doc.setdefault(doc, []).append((start, start + windows + depth - 1))
+        out = []
+        for i, data in enumerate(texts_of(rows)):
+            left, runs = cut_spans(data, of_doc[i]) if i in of_doc else (data, 0)
+            out.append((left, len(data), len(data) - len(left), runs))
+        for name, values, kind in zip(added.names, zip(*out), (pa.binary(), *[pa.int64()] * 3)):
+            rows = rows.append_column(name, pa.array(values, kind))
+        return rows
+
+    return (blocks.select("block", "data").groupBy("block").cogroup(repeated_spans(blocks, depth).groupBy("block"))
+            .applyInArrow(clean, T.StructType([*docs.schema, *added])))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_suffixes_are_sorted_and_prefixes_counted(alphabet):
             assert n_shared == next((k for k in range(24) if a[k] != b[k]), 24)
 
 
-@pytest.mark.parametrize("limits", [{}, {"GROUP_BYTES": 3000, "BLOCK_BYTES": 700}, {"CROWD": 3, "FEW": 1, "BLOCK_BYTES": 2000}])
+@pytest.mark.parametrize("limits", [{}, {"GROUP_BYTES": 3000, "BLOCK_BYTES": 700}, {"CROWD": 3, "GROUP_HASHES": 400, "BLOCK_BYTES": 2000}])
 def test_repeats_match_brute_force(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(suffixes, name, value)
@@ -51,6 +51,13 @@ def test_repeats_match_brute_force(spark, monkeypatch, limits):
     assert sum(r[3] for r in got) > 1000
 
 
+def test_repeated_rows_keep_one_copy(spark):
+    text = "0123456789abcdefghijklmnopqrstuvwxyz"
+    rows = spark.createDataFrame([(1, text), (1, text), (None, text + "!")], "doc_id long, text string").repartition(2)
+    found = suffixes.without_repeated_bytes(rows, 24).collect()
+    assert sorted((r["doc_id"] or 0, bytes(r["kept"])) for r in found) == [(0, text.encode() + b"!"), (1, b""), (1, b"")]
+
+
 def test_repeats_of_odd_rows(odd, empty):
     named = odd.withColumn("kept", F.lit("own"))
     rows = suffixes.without_repeated_bytes(named, 24).collect()
