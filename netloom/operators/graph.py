@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import heapq
 import logging
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from netloom.session import shared_dir, shuffle_partitions
+from netloom.session import checkpointed, shuffle_partitions
 
 _log = logging.getLogger(__name__)
 
@@ -91,19 +92,23 @@ def _spread(x: Column) -> Column:
     return x
 
 
+def on_curve(positions: DataFrame) -> DataFrame:
+    """``(node, curve)`` from ``(node, lon, lat)`` in degrees: places along a Z-shaped curve
+    over the globe, which keeps neighbours close."""
+    most = float((1 << 31) - 1)
+    at = positions.select("node", ((F.col("lon") + 180.0) / 360.0 * most).cast("long").alias("x"),
+                          ((F.col("lat") + 90.0) / 180.0 * most).cast("long").alias("y"))
+    return at.select("node", _spread(F.col("x")).bitwiseOR(F.shiftleft(_spread(F.col("y")), 1)).alias("curve"))
+
+
 def node_blocks(positions: DataFrame, size: int = BLOCK_VERTICES) -> DataFrame:
     """``(node, block)`` from ``(node, lon, lat)`` in degrees.
 
-    Vertices are put in the order of a Z-shaped curve over the globe, which
-    keeps neighbours close, and each ``size`` of them form a block.  So dense
-    areas get small blocks and sparse areas large ones, and vertices at one
-    point are split by their ids.
+    Each ``size`` vertices that follow each other on the curve form a block.  So
+    dense areas get small blocks and sparse areas large ones, and vertices at
+    one point are split by their ids.
     """
-    most = float((1 << 31) - 1)
-    at = positions.select("node", ((F.col("lon") + 180.0) / 360.0 * most).cast("long").alias("x"),
-                          ((F.col("lat") + 90.0) / 180.0 * most).cast("long").alias("y"))
-    curve = _spread(F.col("x")).bitwiseOR(F.shiftleft(_spread(F.col("y")), 1))
-    return groups_in_order(at.select("node", curve.alias("curve")), ["curve", "node"], size, "block").select("node", "block")
+    return groups_in_order(on_curve(positions), ["curve", "node"], size, "block").select("node", "block")
 
 
 def _fallback_block(node_col: str, block_col: str) -> Column:
@@ -119,7 +124,7 @@ def block_graph(arcs: DataFrame, blocks: DataFrame, partitions: int | None = Non
     g = (arcs.select("edge", "src", "dst", "cost").join(src_b, "src", "left").join(dst_b, "dst", "left")
          .select(_fallback_block("src", "_sb").alias("block"), "src", "dst", "cost", "edge",
                  _fallback_block("dst", "_db").alias("dst_block")))
-    return g.repartition(n, "block").checkpoint(eager=True)
+    return checkpointed(g.repartition(n, "block"))
 
 
 def _empty_labels() -> pd.DataFrame:
@@ -130,7 +135,7 @@ _PD_TYPES = {"root": "int64", "node": "int64", "block": "int64", "dist": "float6
              "edge": "int64", "pred": "int64", "cost": "float64", "crossing": "bool"}
 
 
-def _search_kernel(limit: float | None):
+def search_kernel(limit: float | None):
     """Per-block multi-root Dijkstra.  Runs inside a Python worker."""
     lim = float("inf") if limit is None else float(limit)
 
@@ -208,7 +213,7 @@ def _search_kernel(limit: float | None):
     return kernel
 
 
-def _fresh(df: DataFrame) -> DataFrame:
+def fresh(df: DataFrame) -> DataFrame:
     """The same rows under new column ids, so joins with the tables they came
     from are not mistaken for ambiguous self-joins."""
     return df.select(*[F.col(c).alias(c) for c in df.columns])
@@ -219,12 +224,28 @@ def _min_label(df: DataFrame) -> DataFrame:
     return best.select("root", "node", *[F.col(f"k.{c}").alias(c) for c in _KEY])
 
 
-def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float | None = None,
-           targets: DataFrame | None = None, block_vertices: int = BLOCK_VERTICES) -> DataFrame:
+@dataclass
+class BlockedGraph:
+    """A graph cut into blocks, ready for any number of searches."""
+
+    blocks: DataFrame   # (node, block)
+    arcs: DataFrame     # (block, src, dst, cost, edge, dst_block), partitioned by block
+    portals: DataFrame  # (node) entered by an arc from another block
+
+
+def blocked_graph(arcs: DataFrame, positions: DataFrame, block_vertices: int = BLOCK_VERTICES) -> BlockedGraph:
+    """Cut a graph into blocks.  ``arcs``: ``(edge, src, dst, cost)``; ``positions``: ``(node, lon, lat)`` of its vertices."""
+    blocks = checkpointed(node_blocks(positions, block_vertices))
+    graph = block_graph(arcs, blocks)
+    portals = graph.filter(F.col("block") != F.col("dst_block")).select(F.col("dst").alias("node")).distinct()
+    return BlockedGraph(blocks, graph, checkpointed(portals))
+
+
+def search(graph: BlockedGraph, roots: DataFrame, limit: float | None = None,
+           targets: DataFrame | None = None) -> DataFrame:
     """Cheapest-path labels from every root.
 
-    ``arcs``: ``(edge, src, dst, cost)``; ``positions``: ``(node, lon, lat)``
-    of the graph's vertices; ``roots``: ``(root)``.  Roots that are not
+    ``roots``: ``(root)``.  Roots that are not
     vertices give no labels.  With a column ``node`` too, a root is only the
     name of a search that starts at each of its nodes, and costs are those from
     the nearest of them.  With ``limit``, only nodes whose cheapest cost
@@ -242,19 +263,16 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
     target.  Both are compacted and checkpointed every round, so neither the
     plans nor the lineage grow with the number of rounds.
     """
-    spark = arcs.sparkSession
-    shared_dir(spark)
-    blocks = node_blocks(positions, block_vertices).checkpoint(eager=True)
-    graph = block_graph(arcs, blocks)
-    portals = (graph.filter(F.col("block") != F.col("dst_block")).select(F.col("dst").alias("node"))
-               .distinct().checkpoint(eager=True))
-    kernel = _search_kernel(limit)
+    spark = roots.sparkSession
+    # Fresh column ids: searches of one graph may meet in one plan.
+    blocks, arcs, portals = (fresh(t) for t in (graph.blocks, graph.arcs, graph.portals))
+    kernel = search_kernel(limit)
     starts = (roots.select("root", F.col("node" if "node" in roots.columns else "root").alias("node"))
               .filter("root is not null and node is not null").distinct().join(blocks, "node"))
     # Roots of one block are searched together, so that they share its arcs.
     batches = groups_in_order(starts.groupBy("root").agg(F.min("block").alias("block")), ["block", "root"],
                               ROOTS_PER_TASK, "batch").select("root", "batch").checkpoint(eager=True)
-    seeds = (starts.join(_fresh(batches), "root")
+    seeds = (starts.join(fresh(batches), "root")
              .select("root", "batch", "node", "block", F.lit(0.0).alias("dist"),
                      F.lit(0).cast("int").alias("hops"), F.lit(-1).cast("long").alias("edge"),
                      F.lit(-1).cast("long").alias("pred"), F.lit(0.0).alias("cost")))
@@ -267,10 +285,10 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
     settled_parts: list[DataFrame] = []
     seen: DataFrame | None = None
     rounds = 0
-    while seeds.count() > 0:
+    while not seeds.isEmpty():
         rounds += 1
-        active = _fresh(seeds.select("block", "batch").distinct())
-        live = graph.join(active, "block")
+        active = fresh(seeds.select("block", "batch").distinct())
+        live = arcs.join(active, "block")
         out = (seeds.groupBy("block", "batch").cogroup(live.groupBy("block", "batch"))
                .applyInPandas(kernel, LABELS)).checkpoint(eager=True)
         settled = out.filter(~F.col("crossing")).drop("crossing")
@@ -284,12 +302,14 @@ def search(arcs: DataFrame, positions: DataFrame, roots: DataFrame, limit: float
             hit = settled.join(targets, ["root", "node"], "left_semi").select("root", "node", "dist")
             reached = _compact_dist(hit if reached is None else reached.unionByName(hit))
             cand = cand.join(_bounds(reached, targets), "root", "left").join(goals, "root", "left")
-        seeds = cand.join(_fresh(batches), "root").checkpoint(eager=True)
+        seeds = cand.join(fresh(batches), "root").checkpoint(eager=True)
         seen = _compact(known.unionByName(seeds.select(*_SEEN)))
         _log.info("search round %d done", rounds)
     if not settled_parts:
         return spark.createDataFrame([], "root long, node long, block long, dist double, hops int, "
                                          "edge long, pred long, cost double")
+    if rounds == 1:
+        return settled_parts[0].select("root", "node", "block", "dist", "hops", "edge", "pred", "cost")
     labelled = settled_parts[0]
     for part in settled_parts[1:]:
         labelled = labelled.unionByName(part)
@@ -359,8 +379,8 @@ def trace_paths(labels: DataFrame, requests: DataFrame) -> DataFrame:
     parts = []
     while frontier.count() > 0:
         # Fresh column ids: the frontier's columns come from the labels themselves.
-        frontier = _fresh(frontier)
-        active = _fresh(frontier.select("root", "block").distinct())
+        frontier = fresh(frontier)
+        active = fresh(frontier.select("root", "block").distinct())
         live = lab.join(active, ["root", "block"], "left_semi")
         out = (frontier.groupBy("root", "block").cogroup(live.groupBy("root", "block"))
                .applyInPandas(_trace_kernel, _TRACE)).checkpoint(eager=True)

@@ -18,8 +18,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netloom.operators.components import components
+from netloom.operators.graph import BlockedGraph, blocked_graph
 from netloom.operators.history import current_versions
+from netloom.operators.strong import strong_components
 from netloom.plans.networks import Network, standard_network
 from netloom.session import work_path
 from netloom.sources.store import load_network, save_network, stored
@@ -27,6 +28,7 @@ from netloom.sources.tables import current_nodes, current_ways, read_table
 
 _BUILT: dict[tuple, str] = {}
 _TABLES: dict[tuple, DataFrame] = {}
+_GRAPHS: dict[tuple, BlockedGraph] = {}
 
 
 def result_path(spark: SparkSession, folder: str, *parts: str) -> str:
@@ -37,6 +39,7 @@ def result_path(spark: SparkSession, folder: str, *parts: str) -> str:
 def forget_builds() -> None:
     _BUILT.clear()
     _TABLES.clear()
+    _GRAPHS.clear()
 
 
 def _state(spark: SparkSession, folder: str) -> tuple[str, str, str]:
@@ -50,7 +53,7 @@ def _state(spark: SparkSession, folder: str) -> tuple[str, str, str]:
     return spark.sparkContext.applicationId, os.path.abspath(folder), _digest(files)
 
 
-def _once(spark: SparkSession, folder: str, name: str, make) -> DataFrame:
+def stored_once(spark: SparkSession, folder: str, name: str, make) -> DataFrame:
     """The table that ``make`` returns, stored once for each state of the extract."""
     key = (*_state(spark, folder), name)
     if key not in _TABLES:
@@ -60,8 +63,8 @@ def _once(spark: SparkSession, folder: str, name: str, make) -> DataFrame:
 
 def current_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Current nodes and ways of an extract, merged once; each build reads only the columns it needs."""
-    return (_once(spark, folder, "current-nodes", lambda: current_nodes(spark, folder)),
-            _once(spark, folder, "current-ways", lambda: current_ways(spark, folder)))
+    return (stored_once(spark, folder, "current-nodes", lambda: current_nodes(spark, folder)),
+            stored_once(spark, folder, "current-ways", lambda: current_ways(spark, folder)))
 
 
 def with_canals(spark: SparkSession, folder: str, ways: DataFrame) -> DataFrame:
@@ -70,10 +73,21 @@ def with_canals(spark: SparkSession, folder: str, ways: DataFrame) -> DataFrame:
     return ways.unionByName(canals.join(ways.select("id"), "id", "left_anti"))
 
 
-def network_parts(spark: SparkSession, folder: str, name: str, edges: DataFrame, source: str, target: str) -> DataFrame:
+def search_graph(spark: SparkSession, folder: str, name: str, vertices: DataFrame, arcs: DataFrame) -> BlockedGraph:
+    """The graph of ``arcs`` over ``vertices`` (``id``, ``lon``, ``lat``) in blocks, cut once for all searches that give it ``name``."""
+    key = (*_state(spark, folder), name)
+    if key not in _GRAPHS:
+        _GRAPHS[key] = blocked_graph(arcs, vertices.select(F.col("id").alias("node"), "lon", "lat"))
+    return _GRAPHS[key]
+
+
+def network_parts(spark: SparkSession, folder: str, name: str, vertices: DataFrame, edges: DataFrame, source: str, target: str,
+                  ) -> DataFrame:
     """``(node, part)``: the least vertex that each vertex of a network is linked to, whatever the direction."""
-    return _once(spark, folder, f"{name}-parts", lambda: components(
-        edges.select(F.col(source).alias("a"), F.col(target).alias("b"))).withColumnRenamed("root", "part"))
+    ends = F.array(F.struct(F.col(source).alias("src"), F.col(target).alias("dst")),
+                   F.struct(F.col(target).alias("src"), F.col(source).alias("dst")))
+    return stored_once(spark, folder, f"{name}-parts", lambda: strong_components(
+        edges.select(F.inline(ends)), vertices.select(F.col("id").alias("node"), "lon", "lat")).withColumnRenamed("root", "part"))
 
 
 def _digest(*parts) -> str:

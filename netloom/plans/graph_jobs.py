@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from netloom.operators import graph as G
 from netloom.operators.costs import geodesic_length, planar_length
+from netloom.operators.strong import strong_components
 from netloom.operators.topology import dead_ends, gaps_to_other_lines, nearest_vertices
-from netloom.plans.catalog import current_tables, result_path, stored_network
+from netloom.plans.catalog import current_tables, network_parts, result_path, search_graph, stored_network, stored_once
 from netloom.session import checkpointed
 from netloom.sources.store import save_table
 from netloom.sources.tables import read_table
@@ -40,12 +41,38 @@ def road_time_arcs(edges: DataFrame) -> DataFrame:
     return G.arcs_from_edges(edges, "gid", "source", "target", "cost_s", "reverse_cost_s")
 
 
+def road_graph(spark: SparkSession, folder: str, by: str) -> G.BlockedGraph:
+    """The road network, ready for searches by ``length`` or ``time``."""
+    vertices, edges = stored_network(spark, folder, "road")
+    return search_graph(spark, folder, f"road-{by}", vertices, {"length": road_length_arcs, "time": road_time_arcs}[by](edges))
+
+
 def directed_arcs(spark: SparkSession, folder: str) -> DataFrame:
     """``(edge_id, direction, src, dst, cost)`` of the road network on travel times."""
     _, edges = stored_network(spark, folder, "road")
     return road_time_arcs(edges).select(F.col("edge").alias("edge_id"), "direction", "src", "dst", "cost")
 
 
+def road_components(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, component, strong_component)`` of each road vertex.
+
+    ``component`` is the least vertex that road edges link it to, in whatever
+    direction; ``strong_component`` the least one that can be driven to and
+    back from.  Requests between two components find no route at all, and
+    requests between strong components may find one in one direction only.
+    """
+    vertices, edges = stored_network(spark, folder, "road")
+    parts = network_parts(spark, folder, "road", vertices, edges, "source", "target")
+    strong = road_strong_parts(spark, folder)
+    return vertices.select("id").join(parts.toDF("id", "component"), "id").join(strong.toDF("id", "strong_component"), "id")
+
+
+def road_strong_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(node, root)``: road vertices from which one can drive to ``root`` and back."""
+    vertices, edges = stored_network(spark, folder, "road")
+    return stored_once(spark, folder, "road-strong-parts", lambda: strong_components(road_time_arcs(edges), _positions(vertices)))
+
+
 def _pair_roots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "route_pairs").select(F.col("from_node").alias("root")) \
         .filter(F.col("root").isNotNull()).distinct()
@@ -53,9 +80,7 @@ def _pair_roots(spark: SparkSession, folder: str) -> DataFrame:
 
 def driving_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Road nodes within 0.01 degree of planar length from each requested start."""
-    vertices, edges = stored_network(spark, folder, "road")
-    labels = G.search(road_length_arcs(edges), _positions(vertices), _pair_roots(spark, folder),
-                      limit=DRIVING_DISTANCE_LIMIT)
+    labels = G.search(road_graph(spark, folder, "length"), _pair_roots(spark, folder), limit=DRIVING_DISTANCE_LIMIT)
     return labels.select("root", "node", "edge", "cost", F.col("dist").alias("agg_cost"))
 
 
@@ -68,9 +93,7 @@ def edges_in_result(spark: SparkSession, folder: str) -> DataFrame:
 
 def drive_time_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Road nodes within five minutes of driving (one-way streets honoured)."""
-    vertices, edges = stored_network(spark, folder, "road")
-    labels = G.search(road_time_arcs(edges), _positions(vertices), _pair_roots(spark, folder),
-                      limit=DRIVE_TIME_LIMIT)
+    labels = G.search(road_graph(spark, folder, "time"), _pair_roots(spark, folder), limit=DRIVE_TIME_LIMIT)
     return labels.select("root", "node", F.col("dist").alias("agg_cost"))
 
 
@@ -91,7 +114,8 @@ def walking_access(spark: SparkSession, folder: str, facility: tuple[str, str] =
                                                                          F.col("vertex_id").alias("node"))
     arcs = G.arcs_from_edges(edges.withColumn("length_m", geodesic_length(F.col("geom"))),
                              "id", "source_node_id", "target_node_id", "length_m", "length_m")
-    reached = G.search(arcs, _positions(vertices), entries).select(F.col("node").alias("id"), F.col("dist").alias("dist_m"))
+    graph = search_graph(spark, folder, "pedestrian-junctions-metres", vertices, arcs)
+    reached = G.search(graph, entries).select(F.col("node").alias("id"), F.col("dist").alias("dist_m"))
     return vertices.select("id").join(reached, "id", "left")
 
 
@@ -118,29 +142,34 @@ def _outlets(spark: SparkSession, folder: str) -> DataFrame:
 _WATERSHED_COLS = ["root", "id", "osm_id", "source_node_id", "target_node_id", "length"]
 
 
-def upstream_search(vertices: DataFrame, edges: DataFrame, outlets: DataFrame,
-                    limit: float = WATERSHED_LIMIT) -> tuple[DataFrame, DataFrame]:
+def with_upstream_arcs(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Waterway edges with their planar ``length``, and an arc from each edge's target to its source."""
+    lengths = edges.withColumn("length", planar_length(F.col("geom")))
+    return lengths, G.arcs_from_edges(lengths, "id", "source_node_id", "target_node_id", "length", reverse=True)
+
+
+def upstream_search(vertices: DataFrame, edges: DataFrame, outlets: DataFrame, limit: float = WATERSHED_LIMIT,
+                    graph: G.BlockedGraph | None = None) -> tuple[DataFrame, DataFrame]:
     """Search upstream from each outlet over a drawn-downstream network.
 
     Each edge gives one arc from its target to its source at its planar
     length.  Returns ``(labels, edges_with_length)``; outlets that are not
-    vertices give no labels.
+    vertices give no labels.  ``graph`` may hold these arcs in blocks already.
     """
-    lengths = edges.withColumn("length", planar_length(F.col("geom")))
-    arcs = G.arcs_from_edges(lengths, "id", "source_node_id", "target_node_id", "length", reverse=True)
+    lengths, arcs = with_upstream_arcs(edges)
     roots = outlets.select("root").filter(F.col("root").isNotNull()).distinct()
-    return G.search(arcs, _positions(vertices), roots, limit=limit), lengths
+    return G.search(graph or G.blocked_graph(arcs, _positions(vertices)), roots, limit=limit), lengths
 
 
 def upstream_edges(vertices: DataFrame, edges: DataFrame, outlets: DataFrame,
-                   limit: float = WATERSHED_LIMIT, edges_kept: str = "tree") -> DataFrame:
+                   limit: float = WATERSHED_LIMIT, edges_kept: str = "tree", graph: G.BlockedGraph | None = None) -> DataFrame:
     """``(root, id, osm_id, source_node_id, target_node_id, length)`` upstream of each outlet.
 
     ``edges_kept='tree'``: the edges of one cheapest-path tree (the longer arm
     of a braid is left out).  ``'all'``: every edge whose downstream end is
     reached.
     """
-    labels, lengths = upstream_search(vertices, edges, outlets, limit)
+    labels, lengths = upstream_search(vertices, edges, outlets, limit, graph)
     if edges_kept == "tree":
         tree = labels.filter(F.col("edge") != -1).select("root", F.col("edge").alias("id"))
         return tree.join(lengths, "id").select(*_WATERSHED_COLS)
@@ -151,9 +180,9 @@ def upstream_edges(vertices: DataFrame, edges: DataFrame, outlets: DataFrame,
 
 
 def upstream_nodes(vertices: DataFrame, edges: DataFrame, outlets: DataFrame,
-                   limit: float = WATERSHED_NEAR_LIMIT) -> DataFrame:
+                   limit: float = WATERSHED_NEAR_LIMIT, graph: G.BlockedGraph | None = None) -> DataFrame:
     """``(root, node, agg_cost)`` of nodes within ``limit`` upstream of each outlet."""
-    labels, _ = upstream_search(vertices, edges, outlets, limit)
+    labels, _ = upstream_search(vertices, edges, outlets, limit, graph)
     return labels.select("root", "node", F.col("dist").alias("agg_cost"))
 
 
@@ -163,25 +192,26 @@ def _store_result(spark: SparkSession, folder: str, df: DataFrame, name: str) ->
     return spark.read.parquet(path)
 
 
-def _waterways(spark: SparkSession, folder: str):
+def _waterways(spark: SparkSession, folder: str) -> dict:
     vertices, edges = stored_network(spark, folder, "waterway")
-    return vertices, edges, _outlets(spark, folder)
+    return {"vertices": vertices, "edges": edges, "outlets": _outlets(spark, folder),
+            "graph": search_graph(spark, folder, "waterway-upstream", vertices, with_upstream_arcs(edges)[1])}
 
 
 def watershed(spark: SparkSession, folder: str) -> DataFrame:
     """Upstream waterway edges of each outlet as a cheapest-path tree; stored."""
-    return _store_result(spark, folder, upstream_edges(*_waterways(spark, folder)), "watershed")
+    return _store_result(spark, folder, upstream_edges(**_waterways(spark, folder)), "watershed")
 
 
 def watershed_all_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Every waterway edge draining into a node reached upstream of each outlet; stored."""
-    out = upstream_edges(*_waterways(spark, folder), edges_kept="all")
+    out = upstream_edges(**_waterways(spark, folder), edges_kept="all")
     return _store_result(spark, folder, out, "watershed_all_edges")
 
 
 def watershed_within_limit(spark: SparkSession, folder: str) -> DataFrame:
     """Waterway nodes within 0.05 degree upstream of each outlet, with their distance."""
-    return upstream_nodes(*_waterways(spark, folder), limit=WATERSHED_NEAR_LIMIT)
+    return upstream_nodes(**_waterways(spark, folder), limit=WATERSHED_NEAR_LIMIT)
 
 
 def watershed_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,8 +75,8 @@ def waterway_systems(spark: SparkSession, folder: str) -> DataFrame:
     Edges that tie one piece of a way to several vertices count as one piece.
     A mouth is a vertex that edges run into and none leaves.
     """
-    edges = waterway_junction_edges(spark, folder)
-    parts = network_parts(spark, folder, "waterway-systems", edges, "source_node_id", "target_node_id")
+    vertices, edges = stored_network(spark, folder, "waterway", rule="junctions", canals=True)
+    parts = network_parts(spark, folder, "waterway-systems", vertices, edges, "source_node_id", "target_node_id")
     own = (edges.join(parts.select(F.col("node").alias("source_node_id"), "part"), "source_node_id", "left")
            .withColumn("system", F.coalesce("part", "source_node_id")))
     sizes = (own.select("system", "osm_id", "geom").distinct().groupBy("system")

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from netloom.operators import graph as G
 from netloom.operators import routes as R
+from netloom.operators.cost_tables import border_costs, cost_table
 from netloom.operators.costs import planar_length
-from netloom.plans.catalog import network_parts, result_path, stored_network
-from netloom.plans.graph_jobs import road_length_arcs, road_time_arcs
+from netloom.plans.catalog import current_tables, network_parts, result_path, search_graph, stored_network, stored_once
+from netloom.plans.graph_jobs import road_graph, road_strong_parts, road_time_arcs
 from netloom.schemas import ROUTE_ROWS
+from netloom.session import checkpointed
 from netloom.sources.store import RunTable, save_table
 from netloom.sources.tables import read_table
 
@@ -20,18 +22,13 @@ SAMPLE_SIZE = 1000
 SAMPLE_SEED = 20240601
 
 
-def _positions(vertices: DataFrame) -> DataFrame:
-    return vertices.select(F.col("id").alias("node"), "lon", "lat")
-
-
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "route_pairs")
 
 
-def _road_routes(spark: SparkSession, folder: str, arcs_of) -> R.PairRoutes:
-    vertices, edges = stored_network(spark, folder, "road")
-    parts = network_parts(spark, folder, "road", edges, "source", "target")
-    return R.route_pairs(arcs_of(edges), _positions(vertices), _pairs(spark, folder), parts)
+def _road_routes(spark: SparkSession, folder: str, by: str) -> R.PairRoutes:
+    parts = network_parts(spark, folder, "road", *stored_network(spark, folder, "road"), "source", "target")
+    return R.route_pairs(road_graph(spark, folder, by), _pairs(spark, folder), parts)
 
 
 def _with_paths(spark: SparkSession, folder: str, name: str, routes: R.PairRoutes) -> tuple[DataFrame, DataFrame]:
@@ -43,7 +40,7 @@ def _with_paths(spark: SparkSession, folder: str, name: str, routes: R.PairRoute
 
 def own_pair_routes(spark: SparkSession, folder: str) -> R.PairRoutes:
     """Pairs routed on our road network at planar length, both ways."""
-    return _road_routes(spark, folder, road_length_arcs)
+    return _road_routes(spark, folder, "length")
 
 
 def shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +55,7 @@ def shortest_path_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def timed_pair_routes(spark: SparkSession, folder: str) -> R.PairRoutes:
     """Pairs routed on travel times, one-way streets honoured."""
-    return _road_routes(spark, folder, road_time_arcs)
+    return _road_routes(spark, folder, "time")
 
 
 def timed_shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +68,55 @@ def timed_shortest_path_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _with_paths(spark, folder, "time", timed_pair_routes(spark, folder))[1]
 
 
+def travel_time_table(spark: SparkSession, folder: str) -> DataFrame:
+    """``(from_node, to_node, agg_cost)``: driving seconds from every requested start to every requested end it can reach."""
+    vertices, _ = stored_network(spark, folder, "road")
+    graph, pairs = road_graph(spark, folder, "time"), _pairs(spark, folder)
+    borders = stored_once(spark, folder, "road-time-borders", lambda: border_costs(graph))
+    return cost_table(graph, borders, vertices.select(F.col("id").alias("node"), "lon", "lat"),
+                      pairs.select(F.col("from_node").alias("node")), pairs.select(F.col("to_node").alias("node"))
+                      ).withColumnRenamed("cost", "agg_cost")
+
+
+def route_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """``(trial, reason, wrong_way)``: why each request finds no drivable path, null where it finds one.
+
+    ``wrong_way`` is the least number of edges to be driven against a closed
+    direction on the way.  Areas within which one can drive from anywhere to
+    anywhere count as one place, so only arcs between such areas are searched.
+    """
+    vertices, edges = stored_network(spark, folder, "road")
+    pairs = _pairs(spark, folder).select("trial", "from_node", "to_node")
+    parts = network_parts(spark, folder, "road", vertices, edges, "source", "target").toDF("node", "part")
+    places = parts.join(road_strong_parts(spark, folder).toDF("node", "place"), "node")
+    known = current_tables(spark, folder)[0].select(F.col("id").alias("node"))
+    ends = (pairs.select(F.explode(F.array("from_node", "to_node")).alias("node")).distinct()
+            .join(known.withColumn("known", F.lit(True)), "node", "left").join(places, "node", "left"))
+    of = lambda end: ends.select(F.col("node").alias(f"{end}_node"), *[F.col(c).alias(f"{end}_{c}") for c in ("known", "part", "place")])
+    rows = pairs.join(of("from"), "from_node", "left").join(of("to"), "to_node", "left")
+    reason = (F.when(F.col("to_node").isNull(), "no_end")
+              .when(F.col("from_known").isNull() | F.col("to_known").isNull(), "unknown_node")
+              .when(F.col("from_place").isNull() | F.col("to_place").isNull(), "off_road")
+              .when(F.col("from_node") == F.col("to_node"), "same_node")
+              .when(F.col("from_part") != F.col("to_part"), "separate"))
+    rows = checkpointed(rows.select("trial", "from_place", "to_place", reason.alias("reason")))
+    # Costs 0 along an arc, and 1 against the only direction of an edge.
+    cost = lambda c: F.when(F.col(c) >= 0, 0).otherwise(1)
+    arcs = G.arcs_from_edges(edges.select("gid", "source", "target", cost("cost_s").alias("there"), cost("reverse_cost_s").alias("back")),
+                             "gid", "source", "target", "there", "back")
+    place = lambda end: places.select(F.col("node").alias(end), F.col("place").alias(f"{end}_place"))
+    between = (arcs.join(place("src"), "src").join(place("dst"), "dst").filter("src_place <> dst_place")
+               .groupBy(F.col("src_place").alias("src"), F.col("dst_place").alias("dst"))
+               .agg(F.min("cost").alias("cost"), F.min("edge").alias("edge")))
+    areas = vertices.join(places.select(F.col("place").alias("id")).distinct(), "id", "left_semi")
+    wanted = rows.filter("reason is null").select(F.col("from_place").alias("root"), F.col("to_place").alias("node"))
+    found = G.search(search_graph(spark, folder, "road-wrong-way", areas, between), wanted.select("root"), targets=wanted)
+    ways = found.select(F.col("root").alias("from_place"), F.col("node").alias("to_place"), F.col("dist").cast("long").alias("wrong_way"))
+    return rows.join(ways, ["from_place", "to_place"], "left").select(
+        "trial", F.coalesce("reason", F.when(F.col("wrong_way") > 0, "closed_direction")).alias("reason"),
+        F.when(F.col("reason").isNull(), F.col("wrong_way")).alias("wrong_way"))
+
+
 def _store_routes(spark: SparkSession, folder: str, name: str, rows: DataFrame) -> DataFrame:
     """Replace the route table by this run's rows (one committed run) and read it."""
     table = RunTable(spark, result_path(spark, folder, "routes", name), ROUTE_ROWS)
@@ -102,8 +148,8 @@ def ref_pair_routes(spark: SparkSession, folder: str) -> R.PairRoutes:
     ref_vertices, ref_edges, arcs = _ref_graph(spark, folder)
     pairs = R.translate_pairs(_pairs(spark, folder), ref_vertices).select(
         "trial", F.col("ref_from").alias("from_node"), F.col("ref_to").alias("to_node"))
-    parts = network_parts(spark, folder, "second", ref_edges, "source", "target")
-    return R.route_pairs(arcs, _positions(ref_vertices), pairs, parts)
+    parts = network_parts(spark, folder, "second", ref_vertices, ref_edges, "source", "target")
+    return R.route_pairs(search_graph(spark, folder, "second", ref_vertices, arcs), pairs, parts)
 
 
 def ref_route_rows(spark: SparkSession, folder: str, routes: R.PairRoutes | None = None) -> DataFrame:
@@ -155,7 +201,9 @@ def rule_route_comparison(spark: SparkSession, folder: str) -> DataFrame:
         vertices, edges = stored_network(spark, folder, "pedestrian", **options)
         lengths = edges.withColumn("length", planar_length(F.col("geom")))
         arcs = G.arcs_from_edges(lengths, "id", "source_node_id", "target_node_id", "length", "length")
-        costs = R.route_pairs(arcs, _positions(vertices), pairs).costs
+        name = f"pedestrian-{label}"
+        parts = network_parts(spark, folder, name, vertices, edges, "source_node_id", "target_node_id")
+        costs = R.route_pairs(search_graph(spark, folder, name, vertices, arcs), pairs, parts).costs
         found.append(costs.select("trial", F.col("agg_cost").alias(f"cost_{label}")))
     out = pairs.select("trial").join(found[0], "trial", "left").join(found[1], "trial", "left")
     return out.select("trial", F.col("cost_endpoints").isNotNull().alias("found_endpoints"),

@@ -67,7 +67,7 @@ def _route(spark, network, arcs_of, pairs):
     vertices, edges = network
     positions = vertices.select(F.col("id").alias("node"), "lon", "lat")
     df = spark.createDataFrame(pairs, "trial long, from_node long, to_node long")
-    return R.route_pairs(arcs_of(edges), positions, df)
+    return R.route_pairs(G.blocked_graph(arcs_of(edges), positions), df)
 
 
 def test_route_ignores_oneway_on_length(spark, tee_roads):
@@ -121,8 +121,8 @@ def test_block_search_matches_dijkstra(spark, seed, blocks):
     arcs_df = spark.createDataFrame(arcs, "edge long, src long, dst long, cost double")
     pos_df = spark.createDataFrame(pos, "node long, lon double, lat double")
     roots = list(range(0, n, 3))  # 40 roots: several root batches per block
-    labels = G.search(arcs_df, pos_df, spark.createDataFrame([(r,) for r in roots], "root long"),
-                      **blocks).collect()
+    labels = G.search(G.blocked_graph(arcs_df, pos_df, **blocks),
+                      spark.createDataFrame([(r,) for r in roots], "root long")).collect()
     adj = {}
     for _e, a, b, c in arcs:
         adj.setdefault(a, []).append((c, b))
@@ -155,7 +155,7 @@ def test_limit_and_unknown_root(spark):
     arcs = spark.createDataFrame([(1, 1, 2, 1.0), (2, 2, 3, 1.0), (3, 3, 4, 1.0)],
                                  "edge long, src long, dst long, cost double")
     pos = spark.createDataFrame([(i, float(i), 0.0) for i in range(1, 5)], "node long, lon double, lat double")
-    labels = G.search(arcs, pos, spark.createDataFrame([(1,), (42,)], "root long"), limit=2.0, block_vertices=1)
+    labels = G.search(G.blocked_graph(arcs, pos, 1), spark.createDataFrame([(1,), (42,)], "root long"), limit=2.0)
     got = {(r.root, r.node): (r.dist, r.edge) for r in labels.collect()}
     assert got == {(1, 1): (0.0, -1), (1, 2): (1.0, 1), (1, 3): (2.0, 2)}
 
@@ -165,7 +165,7 @@ def test_search_for_a_neighbour_stays_near(spark):
     arcs = spark.range(n - 1).selectExpr("id as edge", "id as src", "id + 1 as dst", "1.0D as cost")
     pos = spark.range(n).selectExpr("id as node", "id * 1e-4 as lon", "0.0D as lat")
     pairs = spark.createDataFrame([(5, 6), (5, 8)], "root long, node long")
-    labels = G.search(arcs, pos, pairs.select("root"), targets=pairs).collect()
+    labels = G.search(G.blocked_graph(arcs, pos), pairs.select("root"), targets=pairs).collect()
     assert {x.node: x.dist for x in labels} == {5: 0.0, 6: 1.0, 7: 2.0, 8: 3.0}
 
 
@@ -174,7 +174,7 @@ def test_pairs_in_two_parts_are_not_searched(spark):
     pos = spark.createDataFrame([(i, float(i), 0.0) for i in range(1, 5)], "node long, lon double, lat double")
     parts = components(arcs.selectExpr("src as a", "dst as b")).withColumnRenamed("root", "part")
     pairs = spark.createDataFrame([(0, 1, 4)], "trial long, from_node long, to_node long")
-    routes = R.route_pairs(arcs, pos, pairs, parts)
+    routes = R.route_pairs(G.blocked_graph(arcs, pos), pairs, parts)
     assert routes.labels.count() == 0 and routes.costs.count() == 0 and routes.paths().count() == 0
 
 
@@ -186,8 +186,8 @@ def test_paths_over_many_blocks_chain_and_sum(spark):
     pairs = [(t, rng.randrange(60), rng.randrange(60)) for t in range(12)]
     arcs_df = spark.createDataFrame(arcs, "edge long, src long, dst long, cost double")
     requests = spark.createDataFrame(pairs, "request long, root long, target long")
-    labels = G.search(arcs_df, spark.createDataFrame(pos, "node long, lon double, lat double"), requests.select("root"),
-                      block_vertices=20).checkpoint()
+    graph = G.blocked_graph(arcs_df, spark.createDataFrame(pos, "node long, lon double, lat double"), 20)
+    labels = G.search(graph, requests.select("root")).checkpoint()
     rows = {}
     for r in G.trace_paths(labels, requests).orderBy("request", "path_seq").collect():
         rows.setdefault(r.request, []).append(r)
