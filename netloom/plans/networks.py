@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netloom.operators import costs, lines as L, topology as T, vertices as V
+from netloom.operators.history import current_versions
 from netloom.operators.profiles import PEDESTRIAN, POWER, WATERWAYS, Profile, roads, select_ways
 from netloom.session import checkpointed
+from netloom.sources.pbf import read_osm_pbf
+from netloom.sources.store import save_network
 
 
 @dataclass
@@ -125,6 +128,18 @@ def build_routing_network(nodes: DataFrame, ways: DataFrame, tol: int = T.DEFAUL
     return Network("road", V.routing_vertex_layout(st.vertices), routing_edges(numbered), st)
 
 
+def network_from_extract(spark: SparkSession, source: str, target: str, profile: Profile = PEDESTRIAN,
+                         rule: str = "endpoints") -> None:
+    """Build a network from a PBF file or a folder of them, and store it in ``target``, replacing what is there.
+
+    Regional files may overlap and differ in age: of each node and way, the
+    highest version in any file counts.
+    """
+    nodes, ways = (checkpointed(current_versions(t)) for t in read_osm_pbf(spark, source))
+    net = build_network(nodes, ways, profile, rule)
+    save_network(net.vertices, net.edges, target)
+
+
 #: The four standard builds and their vertex rules.
 STANDARD_PROFILES = {"pedestrian": (PEDESTRIAN, "endpoints"), "waterway": (WATERWAYS, "endpoints"),
                      "power": (POWER, "endpoints")}

@@ -1,14 +1,17 @@
 """Extract readers and writers, storage round trips and run-committed tables."""
 
 import datetime as dt
+import lzma
 import struct
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from netloom.schemas import NODES, ROUTE_ROWS, WAYS
 from netloom.session import scratch_path
+from netloom.sources import pbf
 from netloom.sources.convert import convert_extract
 from netloom.sources.osmxml import read_osm_xml, write_osm_xml
 from netloom.sources.pbf import packed_varints, read_osm_pbf, zigzag
@@ -112,6 +115,27 @@ def test_packed_decoding():
         [0, -1, 1, -5, 2 ** 40]
 
 
+@pytest.mark.parametrize("whole_file", [0, pbf.WHOLE_FILE])
+def test_folder_of_pbf_files(spark, tmp_path, monkeypatch, whole_file):
+    monkeypatch.setattr(pbf, "WHOLE_FILE", whole_file)
+    (tmp_path / "north").mkdir()
+    for name in ("a.osm.pbf", "north/b.osm.pbf", "notes.txt"):
+        (tmp_path / name).write_bytes(_pbf_bytes())
+    nodes, ways = read_osm_pbf(spark, str(tmp_path))
+    assert sorted(r.id for r in nodes.collect()) == [1, 1, 2, 2]
+    assert [r.node_ids for r in ways.collect()] == [[2, 1, 2]] * 2
+
+
+def test_blob_compressions():
+    data = b"block " * 50
+    size = _vi(2, len(data))
+    packed = lambda codec: pa.compress(data, codec=codec, asbytes=True)
+    for field in (_ld(1, data), _ld(3, zlib.compress(data)), _ld(4, lzma.compress(data)), _ld(6, packed("lz4_raw")), _ld(7, packed("zstd"))):
+        assert pbf.blob_payload(size + field) == data
+    with pytest.raises(ValueError):
+        pbf.blob_payload(size + _ld(5, data))
+
+
 @pytest.mark.parametrize("blobs_per_task", [1, 3])
 def test_pbf_read(spark, tmp_path, blobs_per_task):
     path = tmp_path / "tiny.osm.pbf"
