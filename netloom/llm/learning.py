@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netloom.sources.store import stored
+
 
 def is_held_out(doc_id: Column) -> Column:
     """One document in four, by a checksum of its id; its labels are only for measuring."""
@@ -18,6 +20,15 @@ def some_ids(rows: DataFrame, most: int) -> DataFrame:
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
 
 
+def joined_to_few(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is in ``chosen``, a table bounded by a sample's size.
+
+    It is stored first, so that its plan isn't part of the join, and sent to
+    all tasks, whatever its estimated size: texts never move.
+    """
+    return docs.join(F.broadcast(stored(chosen, "sample")), "doc_id")
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 

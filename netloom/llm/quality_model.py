@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netloom.llm.learning import Adam, dense, is_held_out, sigmoid, some_ids
+from netloom.llm.learning import Adam, dense, is_held_out, joined_to_few, sigmoid, some_ids
 from netloom.llm.quality_rules import statistics_of
 from netloom.llm.tables import id_and_text, read_table, with_computed_columns
 
@@ -86,7 +86,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = MAX_SAMPLE) ->
     usable = labels.filter(F.col("quality").isNotNull() & ~is_held_out(F.col("doc_id")))
     marked = (usable.join(some_ids(usable, most), "doc_id").groupBy("doc_id")
               .agg(F.min("quality").cast("double").alias("quality")))
-    rows = with_features(docs.join(marked, "doc_id")).select("doc_id", "features", "quality").collect()
+    rows = with_features(joined_to_few(id_and_text(docs, "n_chars"), marked)).select("doc_id", "features", "quality").collect()
     rows.sort(key=lambda r: r["doc_id"])
     return fit([np.frombuffer(r["features"], np.int32) for r in rows], np.array([r["quality"] for r in rows]))
 

@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netloom.llm.tables import column, id_and_text, read_table, with_text_columns
+from netloom.llm.tables import column, id_and_text, read_table, set_aside, with_text_columns
 from netloom.sources.store import stored
 
 STATISTICS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -187,5 +187,5 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Cutoffs are learned from those of ``docs`` that ``labels`` marks as good.
     """
     statistics = stored(text_statistics(id_and_text(docs, "lang")).drop("text"), "text-statistics")
-    return apply_cutoffs(text_statistics(docs), learn_cutoffs(statistics, labels)).filter("kept").select(
-        *[column(c) for c in docs.columns])
+    rows, own = set_aside(docs, "text", "lang")
+    return apply_cutoffs(text_statistics(rows), learn_cutoffs(statistics, labels)).filter("kept").select(*own)

@@ -29,6 +29,12 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(*[column(c) for c in ("doc_id", "text", *more)])
 
 
+def set_aside(docs: DataFrame, *read: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with new names for all columns but ``read``, so that none is replaced by a computed one, and the old columns."""
+    names = {c: c if c in read else f"_own_{i}" for i, c in enumerate(docs.columns)}
+    return docs.select(*[column(c).alias(n) for c, n in names.items()]), [column(n).alias(c) for c, n in names.items()]
+
+
 def kept_by_worker(key: tuple, make: Callable[[], object]) -> object:
     """What ``make`` returns, made once in each Python worker and used by all its tasks.
 

@@ -17,8 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netloom.llm.learning import Adam, dense, is_held_out, sigmoid, some_ids
-from netloom.llm.tables import column, id_and_text, read_table, with_text_columns
+from netloom.llm.learning import Adam, dense, is_held_out, joined_to_few, sigmoid, some_ids
+from netloom.llm.tables import id_and_text, read_table, set_aside, with_text_columns
 
 #: The model is fitted on at most so many toxic and so many unlabelled documents.
 MAX_TOXIC = 3_000
@@ -120,7 +120,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     ids = docs.select("doc_id").filter(~is_held_out(F.col("doc_id")))
     chosen = some_ids(usable.filter("toxic = 1"), MAX_TOXIC).withColumn("toxic", F.lit(1)).union(
         some_ids(ids, MAX_UNLABELLED).withColumn("toxic", F.lit(0)))
-    rows = with_text_columns(docs.join(chosen, "doc_id"), "features binary", lambda: lambda texts: [
+    rows = with_text_columns(joined_to_few(id_and_text(docs), chosen), "features binary", lambda: lambda texts: [
         [features(t).tobytes() for t in texts]])
     own = rows.select("doc_id", "toxic", "features").collect()
     own.sort(key=lambda r: r["doc_id"])
@@ -142,6 +142,12 @@ def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_harmless_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that aren't predicted to be toxic, with their columns as they were."""
-    model = learn_toxicity(id_and_text(docs), labels)
-    return with_toxicity(docs, model).filter(F.col("score") < TOXIC).select(*[column(c) for c in docs.columns])
+    """The rows of ``docs`` that aren't predicted to be toxic, with their columns as they were.
+
+    All rows stay if nothing in a text tells, as then all have the same score.
+    """
+    model = learn_toxicity(docs, labels)
+    if not model.weights.any():
+        return docs
+    rows, own = set_aside(docs, "text")
+    return with_toxicity(rows, model).filter(F.col("score") < TOXIC).select(*own)
