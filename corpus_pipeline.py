@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netloom.llm.packing import pack_documents, with_checksums
+from netloom.llm.packing import pack_documents
 from netloom.llm.passages import without_repeated_passages
 from netloom.llm.quality_rules import keep_good_documents
 from netloom.llm.simhash import keep_one_of_each_group
@@ -40,8 +40,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return with_checksums(pack_documents(docs))
+    """Training sequences: the token ids of each piece of each document, and where it lies there.
+
+    A document of which nothing is left gives a sequence with the end id only.
+    """
+    return pack_documents(docs)
 
 
 STAGES = [("quality rules", quality_rules), ("toxicity", toxicity), ("near duplicates", near_duplicates),
