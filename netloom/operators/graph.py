@@ -92,13 +92,16 @@ def _spread(x: Column) -> Column:
     return x
 
 
-def on_curve(positions: DataFrame) -> DataFrame:
-    """``(node, curve)`` from ``(node, lon, lat)`` in degrees: places along a Z-shaped curve
-    over the globe, which keeps neighbours close."""
+def place_on_curve(lon: Column, lat: Column) -> Column:
+    """Place of a point in degrees along a Z-shaped curve over the globe, which keeps neighbours close."""
     most = float((1 << 31) - 1)
-    at = positions.select("node", ((F.col("lon") + 180.0) / 360.0 * most).cast("long").alias("x"),
-                          ((F.col("lat") + 90.0) / 180.0 * most).cast("long").alias("y"))
-    return at.select("node", _spread(F.col("x")).bitwiseOR(F.shiftleft(_spread(F.col("y")), 1)).alias("curve"))
+    x, y = (_spread((c / span * most).cast("long")) for c, span in ((lon + 180.0, 360.0), (lat + 90.0, 180.0)))
+    return x.bitwiseOR(F.shiftleft(y, 1))
+
+
+def on_curve(positions: DataFrame) -> DataFrame:
+    """``(node, curve)`` from ``(node, lon, lat)``: see ``place_on_curve``."""
+    return positions.select("node", place_on_curve(F.col("lon"), F.col("lat")).alias("curve"))
 
 
 def node_blocks(positions: DataFrame, size: int = BLOCK_VERTICES) -> DataFrame:

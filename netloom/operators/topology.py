@@ -316,7 +316,7 @@ def number_rows(df: DataFrame, order_cols: list[str], id_col: str = "id",
     ordered = (counts.repartitionByRange(n_parts, lead)
                .withColumn("_pid", F.spark_partition_id()))
     running = Window.partitionBy("_pid").orderBy(lead).rowsBetween(Window.unboundedPreceding, 0)
-    keyed = ordered.withColumn("_cum", F.sum("_n").over(running)).checkpoint(eager=True)
+    keyed = checkpointed(ordered.withColumn("_cum", F.sum("_n").over(running)))
     totals = sorted((r["_pid"], r["_total"]) for r in
                     keyed.groupBy("_pid").agg(F.sum("_n").alias("_total")).collect())
     offsets, total = [], 0

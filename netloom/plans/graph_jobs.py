@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netloom.operators import graph as G
+from netloom.operators import windows
 from netloom.operators.costs import geodesic_length, planar_length
 from netloom.operators.strong import strong_components
 from netloom.operators.topology import dead_ends, gaps_to_other_lines, nearest_vertices
@@ -21,6 +22,8 @@ DRIVE_TIME_LIMIT = 300.0
 #: Watershed limit (effectively unbounded) and the limited variant, in degrees.
 WATERSHED_LIMIT = 99999999.0
 WATERSHED_NEAR_LIMIT = 0.05
+#: How far a window reaches from its middle, in 1e-7 degrees.
+WINDOW_REACH = 100_000
 #: Facilities that walking distances lead to: tag and value.
 FACILITY = ("amenity", "pharmacy")
 #: A dead end this close to another street, in 1e-7 degrees, may be a gap in the map.
@@ -133,6 +136,19 @@ def road_dead_ends(spark: SparkSession, folder: str, most: int = GAP) -> DataFra
                                                 F.col("edge").alias("near_gid"))
 
 
+def edges_in_windows(spark: SparkSession, folder: str, reach: int = WINDOW_REACH) -> DataFrame:
+    """``(from_node, gid)``: road edges that touch the square around each requested start, read from a layout by place."""
+    path = result_path(spark, folder, "roads-by-place")
+    _, edges = stored_network(spark, folder, "road")
+    windows.save_by_place(edges.select("gid", "the_geom"), path, "the_geom")
+    starts = _pair_roots(spark, folder).withColumnRenamed("root", "id")
+    around = (current_tables(spark, folder)[0].select("id", "lon_e7", "lat_e7").join(starts, "id", "left_semi")
+              .filter("lon_e7 is not null and lat_e7 is not null")
+              .select(F.col("id").alias("from_node"), (F.col("lon_e7") - reach).alias("x0"), (F.col("lon_e7") + reach).alias("x1"),
+                      (F.col("lat_e7") - reach).alias("y0"), (F.col("lat_e7") + reach).alias("y1")))
+    return windows.lines_in_windows(spark, path, "the_geom", checkpointed(around)).select("from_node", "gid")
+
+
 # Watersheds: searches upstream from outlets on the waterway network.
 
 def _outlets(spark: SparkSession, folder: str) -> DataFrame:
