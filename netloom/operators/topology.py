@@ -146,27 +146,50 @@ def _inside(a: Column, b: Column, c: Column) -> Column:
     return F.when(boxed, (bx - ax) * (cy - ay) == (by - ay) * (cx - ax)).otherwise(F.lit(False))
 
 
+def _stretches(geom: Column, cuts: Column) -> Column:
+    """``struct(first, last, cuts)`` for runs of segments of ``geom``, with the cut points in the box around each.
+
+    A line of n segments has about sqrt(n) runs, so a segment is compared with the
+    few cuts around it and not with those of the whole line.
+    """
+    segs = F.size(geom) - 1
+    run = F.ceil(F.sqrt(segs)).cast("int")
+
+    def boxed(first):
+        last = F.least(first + run, segs)
+        points = F.slice(geom, first + 1, last - first + 1)
+        sides = [side(F.transform(points, lambda p: p[c])).alias(f"{name}_{c}")
+                 for c in ("lon_e7", "lat_e7") for name, side in (("min", F.array_min), ("max", F.array_max))]
+        return F.struct(first.alias("first"), last.alias("last"), *sides)
+
+    def with_cuts(box):
+        inside = lambda c: (c["lon_e7"].between(box["min_lon_e7"], box["max_lon_e7"])
+                            & c["lat_e7"].between(box["min_lat_e7"], box["max_lat_e7"]))
+        return F.struct(box["first"].alias("first"), box["last"].alias("last"), F.filter(cuts, inside).alias("cuts"))
+
+    return F.transform(F.transform(F.sequence(F.lit(0), segs - 1, run), boxed), with_cuts)
+
+
 def _with_cut_flags(geom: Column, cuts: Column) -> Column:
     """``geom`` as ``struct(pt, cut)`` with cut points inserted and flagged.
 
     A cut point cuts at every interior position whose shape point equals it,
     and is inserted into every segment it lies strictly inside.
     """
-    n = F.size(geom)
-
-    def seg_points(i):
+    def seg_points(i, near):
         a, b = geom[i], geom[i + 1]
-        head = F.array(F.struct(a.alias("pt"), ((i > 0) & F.array_contains(cuts, a)).alias("cut")))
+        head = F.array(F.struct(a.alias("pt"), ((i > 0) & F.array_contains(near, a)).alias("cut")))
         inner = F.array_sort(F.transform(
-            F.filter(cuts, lambda c: _inside(a, b, c)),
+            F.filter(near, lambda c: _inside(a, b, c)),
             lambda c: F.struct((F.abs(c["lon_e7"] - a["lon_e7"]) + F.abs(c["lat_e7"] - a["lat_e7"])).alias("k"),
                                c.alias("pt"))))
         return F.concat(head, F.transform(inner, lambda x: F.struct(x["pt"].alias("pt"),
                                                                      F.lit(True).alias("cut"))))
 
-    aug = F.concat(F.flatten(F.transform(F.sequence(F.lit(0), n - 2), seg_points)),
-                   F.array(F.struct(geom[n - 1].alias("pt"), F.lit(False).alias("cut"))))
-    return aug
+    points = F.transform(_stretches(geom, cuts), lambda s: F.flatten(F.transform(
+        F.sequence(s["first"], s["last"] - 1), lambda i: seg_points(i, s["cuts"]))))
+    end = F.array(F.struct(F.element_at(geom, -1).alias("pt"), F.lit(False).alias("cut")))
+    return F.concat(F.flatten(points), end)
 
 
 def split_lines(lines: DataFrame, cuts: DataFrame, id_col: str = "id") -> DataFrame:

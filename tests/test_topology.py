@@ -1,8 +1,11 @@
 """Network builds on hand-drawn inputs: cutting, snapping and tying pieces to vertices."""
 
+import random
+
 import pytest
 
 from netloom.operators.profiles import PEDESTRIAN, Profile
+from netloom.operators.topology import split_lines
 from netloom.plans.networks import build_network
 from tests.helpers import edge_set, nodes_df, ways_df
 
@@ -85,3 +88,32 @@ def test_network_of_a_written_profile_carries_its_attributes(spark):
     ways = ways_df(spark, [[1, 2, 2, 3], [4, 5]], [{"highway": "track", "surface": "gravel"}, {"highway": "residential"}])
     edges = build_network(nodes_df(spark), ways, profile, attributes=True).edges.collect()
     assert {(e["source_node_id"], e["target_node_id"], e["surface"], len(e["geom"])) for e in edges} == {(1, 3, "gravel", 3)}
+
+
+def plain_pieces(line, cuts):
+    """``line`` cut at each point of ``cuts`` that it passes, segment by segment."""
+    pieces, piece = [], [line[0]]
+    for i, ((ax, ay), (bx, by)) in enumerate(zip(line, line[1:])):
+        on = [c for c in cuts if c not in ((ax, ay), (bx, by)) and (bx - ax) * (c[1] - ay) == (by - ay) * (c[0] - ax)
+              and min(ax, bx) <= c[0] <= max(ax, bx) and min(ay, by) <= c[1] <= max(ay, by)]
+        on.sort(key=lambda c: abs(c[0] - ax) + abs(c[1] - ay))
+        for point in [*on, (bx, by)]:
+            piece.append(point)
+            if point in cuts and not (point == (bx, by) and i == len(line) - 2):
+                pieces.append(piece)
+                piece = [point]
+    return [*pieces, piece]
+
+
+@pytest.mark.parametrize("length", [2, 3, 10, 300])
+def test_lines_that_cross_themselves_are_cut_at_every_pass(spark, length):
+    pick = random.Random(length)
+    line = [(0, 0)]
+    while len(line) < length:
+        x, y = line[-1]
+        line.append((x + pick.choice([-4, 2, 4]), y + pick.choice([-2, 0, 4])))
+    cuts = {*pick.sample(line, length // 2), *((pick.randint(-9, 60), pick.randint(-9, 60)) for _ in range(200))}
+    points = "array<struct<lon_e7:long,lat_e7:long>>"
+    rows = split_lines(spark.createDataFrame([(1, line)], f"id long, geom {points}"),
+                       spark.createDataFrame([(1, sorted(cuts))], f"way_id long, cuts {points}")).orderBy("piece").collect()
+    assert [[tuple(p) for p in r["geom"]] for r in rows] == plain_pieces(line, cuts)
