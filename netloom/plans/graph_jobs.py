@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from netloom.operators import graph as G
 from netloom.operators import windows
 from netloom.operators.costs import geodesic_length, planar_length
+from netloom.operators.streams import edge_orders
 from netloom.operators.strong import strong_components
 from netloom.operators.topology import dead_ends, gaps_to_other_lines, nearest_vertices
 from netloom.plans.catalog import current_tables, network_parts, result_path, search_graph, stored_network, stored_once
@@ -238,3 +239,8 @@ def watershed_summary(spark: SparkSession, folder: str) -> DataFrame:
     return (area.join(metres, "id").groupBy("root")
             .agg(F.count(F.lit(1)).alias("edges"), F.sum("length").alias("length"),
                  F.sum("length_m").alias("length_m")))
+
+
+def stream_order(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, stream_order)`` of each waterway edge, canals included: 1 from a spring on, and higher below each meeting of equals."""
+    return edge_orders(*stored_network(spark, folder, "waterway", rule="junctions", canals=True))
