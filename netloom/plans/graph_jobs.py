@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from netloom.operators import graph as G
 from netloom.operators import windows
+from netloom.operators.bridges import critical_edges
 from netloom.operators.costs import geodesic_length, planar_length
+from netloom.operators.outlines import outlines
 from netloom.operators.streams import edge_orders
 from netloom.operators.strong import strong_components
 from netloom.operators.topology import dead_ends, gaps_to_other_lines, nearest_vertices
@@ -25,6 +27,8 @@ WATERSHED_LIMIT = 99999999.0
 WATERSHED_NEAR_LIMIT = 0.05
 #: How far a window reaches from its middle, in 1e-7 degrees.
 WINDOW_REACH = 100_000
+#: Side of the cells that outlines of reach follow, in 1e-7 degrees.
+OUTLINE_CELL = 25_000
 #: Facilities that walking distances lead to: tag and value.
 FACILITY = ("amenity", "pharmacy")
 #: A dead end this close to another street, in 1e-7 degrees, may be a gap in the map.
@@ -105,6 +109,22 @@ def _grid_points(vertices: DataFrame) -> DataFrame:
     return vertices.select("id", *[F.round(F.col(c) * 1e7).cast("long").alias(f"{c}_e7") for c in ("lon", "lat")])
 
 
+def reach_outlines(spark: SparkSession, folder: str, cell: int = OUTLINE_CELL) -> DataFrame:
+    """``(root, ring_no, ring)``: border lines of the area within five minutes of driving from each requested start."""
+    vertices, _ = stored_network(spark, folder, "road")
+    reached = drive_time_reach(spark, folder).select("root", F.col("node").alias("id"))
+    return outlines(reached.join(_grid_points(vertices), "id"), cell)
+
+
+def critical_streets(spark: SparkSession, folder: str) -> DataFrame:
+    """``(gid, cut_off)``: road edges whose closure cuts part of the network off, and how many vertices that part has."""
+    vertices, roads = stored_network(spark, folder, "road")
+    edges = roads.select(F.col("gid").alias("id"), "osm_id", F.col("source").alias("source_node_id"),
+                         F.col("target").alias("target_node_id"), F.col("the_geom").alias("geom"))
+    parts = network_parts(spark, folder, "road", vertices, roads, "source", "target")
+    return critical_edges(vertices, edges, parts).withColumnRenamed("id", "gid")
+
+
 def walking_access(spark: SparkSession, folder: str, facility: tuple[str, str] = FACILITY) -> DataFrame:
     """``(id, dist_m)``: metres on foot from each vertex of the walkable network to the nearest facility.
 
