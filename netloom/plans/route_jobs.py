@@ -10,6 +10,7 @@ from netloom.operators import graph as G
 from netloom.operators import routes as R
 from netloom.operators.cost_tables import border_costs, cost_table
 from netloom.operators.costs import planar_length
+from netloom.operators.shapes import compare_lines, path_lines
 from netloom.plans.catalog import current_tables, network_parts, result_path, search_graph, stored_network, stored_once
 from netloom.plans.graph_jobs import road_graph, road_strong_parts, road_time_arcs
 from netloom.schemas import ROUTE_ROWS
@@ -193,6 +194,19 @@ def route_agreement_summary(spark: SparkSession, folder: str) -> DataFrame:
     return R.agreement_summary(route_comparison(spark, folder))
 
 
+def route_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """``(trial_no, own_line, ref_line, dist)``: the lines that the two networks' routes follow, and how far they lie apart.
+
+    ``dist`` is the Fréchet distance in degrees, so it doesn't matter where a network cuts its edges.
+    """
+    _, roads = stored_network(spark, folder, "road")
+    _, ref_edges, _ = _ref_graph(spark, folder)
+    drawn = ref_edges.select("gid", "source").join(read_table(spark, folder, "ref_lines"), "gid")
+    own = path_lines(own_pair_routes(spark, folder).paths(), roads.select(F.col("gid").alias("edge"), "source", F.col("the_geom").alias("line")))
+    ref = path_lines(ref_pair_routes(spark, folder).paths(), drawn.select(F.col("gid").alias("edge"), "source", "line"))
+    return compare_lines(own, ref).withColumnRenamed("trial", "trial_no")
+
+
 def rule_route_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Route costs on the walkable network with endpoint vs junction vertices."""
     pairs = _pairs(spark, folder)
