@@ -10,6 +10,7 @@ from netloom.operators import graph as G
 from netloom.operators import routes as R
 from netloom.operators.cost_tables import border_costs, cost_table
 from netloom.operators.costs import planar_length
+from netloom.operators.matching import match_edges
 from netloom.operators.shapes import compare_lines, path_lines
 from netloom.plans.catalog import current_tables, network_parts, result_path, search_graph, stored_network, stored_once
 from netloom.plans.graph_jobs import road_graph, road_strong_parts, road_time_arcs
@@ -207,6 +208,13 @@ def route_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return compare_lines(own, ref).withColumnRenamed("trial", "trial_no")
 
 
+def ref_edge_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """``(gid, gids, reason)``: the road edges that each edge of the second network runs along, or why there are none."""
+    nodes, ways = current_tables(spark, folder)
+    _, roads = stored_network(spark, folder, "road")
+    return match_edges(read_table(spark, folder, "ref_edges"), read_table(spark, folder, "ref_vertices"), roads, ways, nodes)
+
+
 def rule_route_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Route costs on the walkable network with endpoint vs junction vertices."""
     pairs = _pairs(spark, folder)
