@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from netloom.session import checkpointed, shuffle_partitions
+from netloom.sources.store import stored
 
 _log = logging.getLogger(__name__)
 
@@ -263,8 +264,11 @@ def search(graph: BlockedGraph, roots: DataFrame, limit: float | None = None,
     State between rounds stays small: ``seen`` holds the best label known at
     each portal node (a node entered by an arc from another block), which
     filters the next round's seeds, and ``reached`` the best cost of each
-    target.  Both are compacted and checkpointed every round, so neither the
-    plans nor the lineage grow with the number of rounds.
+    target.  Both are compacted and stored every round, so neither the plans
+    nor the lineage grow with the number of rounds.  They are stored as tables,
+    not as checkpoints: a checkpoint keeps Spark's size estimate of the plan
+    behind it, and as each round joins the last one's rows twice, that number's
+    digits would double every round until they fill the driver's memory.
     """
     spark = roots.sparkSession
     # Fresh column ids: searches of one graph may meet in one plan.
@@ -273,18 +277,18 @@ def search(graph: BlockedGraph, roots: DataFrame, limit: float | None = None,
     starts = (roots.select("root", F.col("node" if "node" in roots.columns else "root").alias("node"))
               .filter("root is not null and node is not null").distinct().join(blocks, "node"))
     # Roots of one block are searched together, so that they share its arcs.
-    batches = groups_in_order(starts.groupBy("root").agg(F.min("block").alias("block")), ["block", "root"],
-                              ROOTS_PER_TASK, "batch").select("root", "batch").checkpoint(eager=True)
+    batches = stored(groups_in_order(starts.groupBy("root").agg(F.min("block").alias("block")), ["block", "root"],
+                                     ROOTS_PER_TASK, "batch").select("root", "batch"), "batches")
     seeds = (starts.join(fresh(batches), "root")
              .select("root", "batch", "node", "block", F.lit(0.0).alias("dist"),
                      F.lit(0).cast("int").alias("hops"), F.lit(-1).cast("long").alias("edge"),
                      F.lit(-1).cast("long").alias("pred"), F.lit(0.0).alias("cost")))
     reached = None
     if targets is not None:
-        targets = targets.select("root", "node").distinct().checkpoint(eager=True)
-        goals = targets.groupBy("root").agg(F.collect_set("node").alias("goals")).checkpoint(eager=True)
+        targets = stored(targets.select("root", "node").distinct(), "targets")
+        goals = stored(targets.groupBy("root").agg(F.collect_set("node").alias("goals")), "goals")
         seeds = seeds.withColumn("bound", F.lit(None).cast("double")).join(goals, "root", "left")
-    seeds = seeds.checkpoint(eager=True)
+    seeds = stored(seeds, "seeds")
     settled_parts: list[DataFrame] = []
     seen: DataFrame | None = None
     rounds = 0
@@ -292,8 +296,8 @@ def search(graph: BlockedGraph, roots: DataFrame, limit: float | None = None,
         rounds += 1
         active = fresh(seeds.select("block", "batch").distinct())
         live = arcs.join(active, "block")
-        out = (seeds.groupBy("block", "batch").cogroup(live.groupBy("block", "batch"))
-               .applyInPandas(kernel, LABELS)).checkpoint(eager=True)
+        out = stored(seeds.groupBy("block", "batch").cogroup(live.groupBy("block", "batch"))
+                     .applyInPandas(kernel, LABELS), "labels")
         settled = out.filter(~F.col("crossing")).drop("crossing")
         settled_parts.append(settled)
         known = settled.join(portals, "node", "left_semi").select(*_SEEN)
@@ -305,7 +309,7 @@ def search(graph: BlockedGraph, roots: DataFrame, limit: float | None = None,
             hit = settled.join(targets, ["root", "node"], "left_semi").select("root", "node", "dist")
             reached = _compact_dist(hit if reached is None else reached.unionByName(hit))
             cand = cand.join(_bounds(reached, targets), "root", "left").join(goals, "root", "left")
-        seeds = cand.join(fresh(batches), "root").checkpoint(eager=True)
+        seeds = stored(cand.join(fresh(batches), "root"), "seeds")
         seen = _compact(known.unionByName(seeds.select(*_SEEN)))
         _log.info("search round %d done", rounds)
     if not settled_parts:
@@ -330,13 +334,13 @@ def _not_worse(cand: DataFrame, prefix: str):
 
 
 def _compact(df: DataFrame) -> DataFrame:
-    """Best (dist, hops, edge) per (root, node), checkpointed."""
+    """Best (dist, hops, edge) per (root, node), stored."""
     best = df.groupBy("root", "node").agg(F.min(F.struct("dist", "hops", "edge")).alias("k"))
-    return best.select("root", "node", "k.dist", "k.hops", "k.edge").checkpoint(eager=True)
+    return stored(best.select("root", "node", "k.dist", "k.hops", "k.edge"), "seen")
 
 
 def _compact_dist(df: DataFrame) -> DataFrame:
-    return df.groupBy("root", "node").agg(F.min("dist").alias("dist")).checkpoint(eager=True)
+    return stored(df.groupBy("root", "node").agg(F.min("dist").alias("dist")), "reached")
 
 
 def _bounds(reached: DataFrame, targets: DataFrame) -> DataFrame:

@@ -213,3 +213,12 @@ def test_route_verdicts(spark):
                            rows(ref), costs([1, 2, 3]), vertices).collect()
     assert {r.trial_no: (r.verdict, r.shared) for r in got} == {
         1: ("same", 1.0), 2: ("similar", 0.5), 3: ("different", 0.0), 4: ("one_sided", None), 5: ("none", None)}
+
+
+def test_search_through_many_blocks_keeps_plans_small(spark):
+    """A street of 12 nodes in blocks of two; Spark's size estimates mustn't grow with the rounds."""
+    positions = spark.createDataFrame([(i, i * 0.001, 0.0) for i in range(12)], "node long, lon double, lat double")
+    arcs = spark.createDataFrame([(i, i, i + 1, 1.0) for i in range(11)], "edge long, src long, dst long, cost double")
+    labels = G.search(G.blocked_graph(arcs, positions, 2), spark.createDataFrame([(0,)], "root long"))
+    assert {r.node: r.dist for r in labels.collect()} == {i: float(i) for i in range(12)}
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 63
