@@ -381,20 +381,20 @@ def trace_paths(labels: DataFrame, requests: DataFrame) -> DataFrame:
     lab = labels.select("root", "node", "block", "edge", "cost", "dist", "pred")
     lab = lab.repartition(n, "root", "block").checkpoint(eager=True)
     where = lab.select("root", "node", "block")
-    frontier = (requests.select("request", "root", F.col("target").alias("node"), F.lit(0).alias("step"))
-                .join(where, ["root", "node"]).checkpoint(eager=True))
+    frontier = stored(requests.select("request", "root", F.col("target").alias("node"), F.lit(0).alias("step"))
+                      .join(where, ["root", "node"]), "frontier")
     parts = []
-    while frontier.count() > 0:
+    while not frontier.isEmpty():
         # Fresh column ids: the frontier's columns come from the labels themselves.
         frontier = fresh(frontier)
         active = fresh(frontier.select("root", "block").distinct())
         live = lab.join(active, ["root", "block"], "left_semi")
-        out = (frontier.groupBy("root", "block").cogroup(live.groupBy("root", "block"))
-               .applyInPandas(_trace_kernel, _TRACE)).checkpoint(eager=True)
+        out = stored(frontier.groupBy("root", "block").cogroup(live.groupBy("root", "block"))
+                     .applyInPandas(_trace_kernel, _TRACE), "steps")
         parts.append(out.drop("next_node"))
         nxt = out.filter(F.col("next_node") != -1).select("request", "root", F.col("next_node").alias("node"),
                                                           (F.col("step") + 1).alias("step"))
-        frontier = nxt.join(where, ["root", "node"]).checkpoint(eager=True)
+        frontier = stored(nxt.join(where, ["root", "node"]), "frontier")
     if not parts:
         return labels.sparkSession.createDataFrame(
             [], "request long, path_seq int, node long, edge long, cost double, agg_cost double")
