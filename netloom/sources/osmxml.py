@@ -4,7 +4,7 @@ Node and way elements are read with ``rowTag`` ``node`` and ``way`` against
 explicit schemas.  Coordinates are parsed as ``decimal(12,7)`` so the integer
 grid is recovered exactly; ``nd`` children keep their document order, which is
 the way's node order.  Spark splits XML input per file, so large extracts
-should be stored as many files (``write_osm_xml`` writes one per partition).
+should be stored as many files (``write_osm_xml`` bounds the size of each).
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ XML_WAY = T.StructType(_META + [
 
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 _E7 = 10_000_000
+#: Most elements of a file that is written: one task reads a whole file.
+FILE_ELEMENTS = 200_000
 
 
 def _tags(col: str = "tag"):
@@ -83,8 +85,10 @@ def write_osm_xml(nodes: DataFrame | None, ways: DataFrame | None, folder: str,
     """Write nodes and/or ways as sharded XML extracts under ``folder``.
 
     Each table goes to its own subfolder (``nodes``, ``ways``), replacing
-    earlier output.  Nodes without both coordinates cannot be written and are
-    left out.  Coordinates are written as exact 7-decimal text.
+    earlier output.  Rows are dealt to ``files`` tasks, or stay in their
+    partitions; a task starts a new file after ``FILE_ELEMENTS`` elements.
+    Nodes without both coordinates cannot be written and are left out.
+    Coordinates are written as exact 7-decimal text.
     """
     parts = []
     if nodes is not None:
@@ -103,4 +107,4 @@ def write_osm_xml(nodes: DataFrame | None, ways: DataFrame | None, folder: str,
             df = df.repartition(files, "_id")
         # Null attributes are left out of the element, and read back as null.
         (df.write.mode("overwrite").format("xml").option("rootTag", "osm").option("rowTag", tag)
-         .save(f"{folder}/{sub}"))
+         .option("maxRecordsPerFile", FILE_ELEMENTS).save(f"{folder}/{sub}"))

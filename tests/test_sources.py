@@ -205,6 +205,15 @@ def test_convert_to_sharded_xml(spark, tmp_path):
     assert [(r.id, r.node_ids) for r in ways.collect()] == [(100, [2, 1, 2])]
 
 
+def test_large_xml_extracts_are_written_as_several_files(spark, monkeypatch):
+    monkeypatch.setattr("netloom.sources.osmxml.FILE_ELEMENTS", 1)
+    folder = scratch_path(spark, "xml-files-test")
+    write_osm_xml(_nodes(spark), None, folder, files=1)
+    nodes, _ = read_osm_xml(spark, f"{folder}/nodes")
+    assert sorted(r.id for r in nodes.collect()) == [1, 2, 3]
+    assert len(nodes.inputFiles()) == 3
+
+
 def test_xml_times_are_exact_where_clocks_change(spark):
     folder = scratch_path(spark, "xml-times-test")
     seconds = [1583634600 + 1800 * i for i in range(6)] + [1604205000 + 1800 * i for i in range(6)] + [-1]
