@@ -62,15 +62,19 @@ def stored_once(spark: SparkSession, folder: str, name: str, make) -> DataFrame:
 
 
 def current_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Current nodes and ways of an extract, merged once; each build reads only the columns it needs."""
-    return (stored_once(spark, folder, "current-nodes", lambda: current_nodes(spark, folder)),
-            stored_once(spark, folder, "current-ways", lambda: current_ways(spark, folder)))
+    """Current nodes ``(id, lon_e7, lat_e7, tags)`` and ways ``(id, node_ids, tags)`` of an extract, merged once.
+
+    Columns on who edited an object, and when, play no part in a network but are
+    most of an extract's bytes, so they are neither shuffled nor stored.
+    """
+    return (stored_once(spark, folder, "current-nodes", lambda: current_nodes(spark, folder).select("id", "lon_e7", "lat_e7", "tags")),
+            stored_once(spark, folder, "current-ways", lambda: current_ways(spark, folder).select("id", "node_ids", "tags")))
 
 
 def with_canals(spark: SparkSession, folder: str, ways: DataFrame) -> DataFrame:
     """``ways`` and the later surveyed canals; a canal whose id is among the ways is left out."""
     canals = current_versions(read_table(spark, folder, "canal_ways"))
-    return ways.unionByName(canals.join(ways.select("id"), "id", "left_anti"))
+    return ways.unionByName(canals.join(ways.select("id"), "id", "left_anti").select(*ways.columns))
 
 
 def search_graph(spark: SparkSession, folder: str, name: str, vertices: DataFrame, arcs: DataFrame) -> BlockedGraph:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from netloom.plans import catalog, network_jobs as N
+from netloom.schemas import NODES, WAYS
 from netloom.session import scratch_path
 
 
@@ -68,3 +69,16 @@ def test_broken_network_is_reported(spark):
     edges = spark.createDataFrame([(1, 1, 1), (1, 1, 9)], "id long, source_node_id long, target_node_id long")
     assert catalog.check_network(vertices, edges, "id", "source_node_id", "target_node_id") == {
         "edge_id_repeated": 2, "vertex_id_repeated": 2, "edge_end_not_vertex": 1, "vertex_without_point": 1}
+
+
+def test_current_tables_keep_only_what_networks_use(spark):
+    folder = scratch_path(spark, "extract-test")
+    edit = lambda id, version: (id, version, None, 5, 6, "someone")
+    spark.createDataFrame([(*edit(1, 1), 10, 20, None), (*edit(1, 2), 11, 21, {"a": "b"}), (*edit(2, 1), None, None, None)],
+                          NODES).write.parquet(f"{folder}/nodes.parquet")
+    spark.createDataFrame([(*edit(7, 2), [1, 2], {"c": "d"}), (*edit(7, 1), [1], None)], WAYS).write.parquet(f"{folder}/ways.parquet")
+    spark.createDataFrame([(*edit(7, 3), [2], None), (*edit(8, 1), [2, 1], None)], WAYS).write.parquet(f"{folder}/canal_ways.parquet")
+    nodes, ways = catalog.current_tables(spark, folder)
+    assert nodes.columns == ["id", "lon_e7", "lat_e7", "tags"] and ways.columns == ["id", "node_ids", "tags"]
+    assert sorted(map(tuple, nodes.collect())) == [(1, 11, 21, {"a": "b"}), (2, None, None, None)]
+    assert sorted(map(tuple, catalog.with_canals(spark, folder, ways).collect())) == [(7, [1, 2], {"c": "d"}), (8, [2, 1], None)]
