@@ -36,8 +36,10 @@ from netloom.sources.store import stored
 
 _log = logging.getLogger(__name__)
 
-#: Most vertices of a block, whatever the size of the graph: one block's search stays a modest task.
+#: Vertices of a block, whatever the size of the graph: one block's search stays a modest task.
 BLOCK_VERTICES = 20_000
+#: A connected part of up to so many blocks' vertices isn't cut, as no search in it then needs a second round.
+WHOLE_PART_BLOCKS = 3
 #: Roots searched together by one task; a block's roots are spread over
 #: several tasks so that one block never runs all requests in one place.
 ROOTS_PER_TASK = 16
@@ -105,14 +107,26 @@ def on_curve(positions: DataFrame) -> DataFrame:
     return positions.select("node", place_on_curve(F.col("lon"), F.col("lat")).alias("curve"))
 
 
-def node_blocks(positions: DataFrame, size: int = BLOCK_VERTICES) -> DataFrame:
+def node_blocks(positions: DataFrame, size: int = BLOCK_VERTICES, parts: DataFrame | None = None) -> DataFrame:
     """``(node, block)`` from ``(node, lon, lat)`` in degrees.
 
     Each ``size`` vertices that follow each other on the curve form a block.  So
     dense areas get small blocks and sparse areas large ones, and vertices at
     one point are split by their ids.
+
+    With ``parts`` ``(node, part)``, the connected parts of the graph, vertices
+    of one part follow each other, and a part that isn't much larger than a
+    block lies in the block where it begins, whole.
     """
-    return groups_in_order(on_curve(positions), ["curve", "node"], size, "block").select("node", "block")
+    if parts is None:
+        return groups_in_order(on_curve(positions), ["curve", "node"], size, "block").select("node", "block")
+    placed = on_curve(positions).join(fresh(parts).dropDuplicates(["node"]), "node", "left").withColumn("part", F.coalesce("part", "node"))
+    rows = stored(groups_in_order(placed, ["part", "curve", "node"], size, "block").select("node", "part", "block"), "blocks")
+    part = Window.partitionBy("part")
+    # One row for each part and block, so that a part with most vertices of the graph is still a small group.
+    shares = rows.groupBy("part", "block").agg(F.count(F.lit(1)).alias("n")).select(
+        "part", "block", F.when(F.sum("n").over(part) <= WHOLE_PART_BLOCKS * size, F.min("block").over(part)).otherwise(F.col("block")).alias("own"))
+    return rows.join(fresh(shares), ["part", "block"]).select("node", F.col("own").alias("block"))
 
 
 def _fallback_block(node_col: str, block_col: str) -> Column:
@@ -160,6 +174,7 @@ def search_kernel(limit: float | None):
             edge_l = arcs["edge"].tolist()
             dblk_l = arcs["dst_block"].tolist()
         out = {c: [] for c in _LABEL_COLS}
+        found = []
 
         def emit(root, node, blk, d, h, e, p, c, crossing):
             out["root"].append(root); out["node"].append(node); out["block"].append(blk)
@@ -210,9 +225,11 @@ def search_kernel(limit: float | None):
                         heapq.heappush(heap, (nd, h + 1, edge_l[j], t, n, cost_l[j]))
             for t, (d, h, e, p, c, blk) in crossing.items():
                 emit(root, t, blk, d, h, e, p, c, True)
-        if not out["root"]:
-            return _empty_labels()
-        return pd.DataFrame(out).astype(_PD_TYPES)
+            if out["root"]:  # lists of Python numbers take far more memory than columns, so they hold one root's labels only
+                found.append(pd.DataFrame(out).astype(_PD_TYPES))
+                for values in out.values():
+                    values.clear()
+        return pd.concat(found, ignore_index=True) if found else _empty_labels()
 
     return kernel
 
@@ -237,9 +254,11 @@ class BlockedGraph:
     portals: DataFrame  # (node) entered by an arc from another block
 
 
-def blocked_graph(arcs: DataFrame, positions: DataFrame, block_vertices: int = BLOCK_VERTICES) -> BlockedGraph:
-    """Cut a graph into blocks.  ``arcs``: ``(edge, src, dst, cost)``; ``positions``: ``(node, lon, lat)`` of its vertices."""
-    blocks = checkpointed(node_blocks(positions, block_vertices))
+def blocked_graph(arcs: DataFrame, positions: DataFrame, block_vertices: int = BLOCK_VERTICES,
+                  parts: DataFrame | None = None) -> BlockedGraph:
+    """Cut a graph into blocks.  ``arcs``: ``(edge, src, dst, cost)``; ``positions``: ``(node, lon, lat)`` of its vertices;
+    ``parts``: ``(node, part)``, its connected parts if they are known, which are then kept whole where they aren't too large."""
+    blocks = checkpointed(node_blocks(positions, block_vertices, parts))
     graph = block_graph(arcs, blocks)
     portals = graph.filter(F.col("block") != F.col("dst_block")).select(F.col("dst").alias("node")).distinct()
     return BlockedGraph(blocks, graph, checkpointed(portals))

@@ -77,11 +77,15 @@ def with_canals(spark: SparkSession, folder: str, ways: DataFrame) -> DataFrame:
     return ways.unionByName(canals.join(ways.select("id"), "id", "left_anti").select(*ways.columns))
 
 
-def search_graph(spark: SparkSession, folder: str, name: str, vertices: DataFrame, arcs: DataFrame) -> BlockedGraph:
-    """The graph of ``arcs`` over ``vertices`` (``id``, ``lon``, ``lat``) in blocks, cut once for all searches that give it ``name``."""
+def search_graph(spark: SparkSession, folder: str, name: str, vertices: DataFrame, arcs: DataFrame,
+                 parts: DataFrame | None = None) -> BlockedGraph:
+    """The graph of ``arcs`` over ``vertices`` (``id``, ``lon``, ``lat``) in blocks, cut once for all searches that give it ``name``.
+
+    ``parts`` are its ``network_parts``, if known.
+    """
     key = (*_state(spark, folder), name)
     if key not in _GRAPHS:
-        _GRAPHS[key] = blocked_graph(arcs, vertices.select(F.col("id").alias("node"), "lon", "lat"))
+        _GRAPHS[key] = blocked_graph(arcs, vertices.select(F.col("id").alias("node"), "lon", "lat"), parts=parts)
     return _GRAPHS[key]
 
 

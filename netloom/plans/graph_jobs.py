@@ -52,7 +52,8 @@ def road_time_arcs(edges: DataFrame) -> DataFrame:
 def road_graph(spark: SparkSession, folder: str, by: str) -> G.BlockedGraph:
     """The road network, ready for searches by ``length`` or ``time``."""
     vertices, edges = stored_network(spark, folder, "road")
-    return search_graph(spark, folder, f"road-{by}", vertices, {"length": road_length_arcs, "time": road_time_arcs}[by](edges))
+    parts = network_parts(spark, folder, "road", vertices, edges, "source", "target")
+    return search_graph(spark, folder, f"road-{by}", vertices, {"length": road_length_arcs, "time": road_time_arcs}[by](edges), parts)
 
 
 def directed_arcs(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +139,8 @@ def walking_access(spark: SparkSession, folder: str, facility: tuple[str, str] =
                                                                          F.col("vertex_id").alias("node"))
     arcs = G.arcs_from_edges(edges.withColumn("length_m", geodesic_length(F.col("geom"))),
                              "id", "source_node_id", "target_node_id", "length_m", "length_m")
-    graph = search_graph(spark, folder, "pedestrian-junctions-metres", vertices, arcs)
+    parts = network_parts(spark, folder, "pedestrian-junctions", vertices, edges, "source_node_id", "target_node_id")
+    graph = search_graph(spark, folder, "pedestrian-junctions-metres", vertices, arcs, parts)
     reached = G.search(graph, entries).select(F.col("node").alias("id"), F.col("dist").alias("dist_m"))
     return vertices.select("id").join(reached, "id", "left")
 

@@ -112,7 +112,7 @@ def route_failures(spark: SparkSession, folder: str) -> DataFrame:
                .agg(F.min("cost").alias("cost"), F.min("edge").alias("edge")))
     areas = vertices.join(places.select(F.col("place").alias("id")).distinct(), "id", "left_semi")
     wanted = rows.filter("reason is null").select(F.col("from_place").alias("root"), F.col("to_place").alias("node"))
-    found = G.search(search_graph(spark, folder, "road-wrong-way", areas, between), wanted.select("root"), targets=wanted)
+    found = G.search(search_graph(spark, folder, "road-wrong-way", areas, between, parts), wanted.select("root"), targets=wanted)
     ways = found.select(F.col("root").alias("from_place"), F.col("node").alias("to_place"), F.col("dist").cast("long").alias("wrong_way"))
     return rows.join(ways, ["from_place", "to_place"], "left").select(
         "trial", F.coalesce("reason", F.when(F.col("wrong_way") > 0, "closed_direction")).alias("reason"),
@@ -151,7 +151,7 @@ def ref_pair_routes(spark: SparkSession, folder: str) -> R.PairRoutes:
     pairs = R.translate_pairs(_pairs(spark, folder), ref_vertices).select(
         "trial", F.col("ref_from").alias("from_node"), F.col("ref_to").alias("to_node"))
     parts = network_parts(spark, folder, "second", ref_vertices, ref_edges, "source", "target")
-    return R.route_pairs(search_graph(spark, folder, "second", ref_vertices, arcs), pairs, parts)
+    return R.route_pairs(search_graph(spark, folder, "second", ref_vertices, arcs, parts), pairs, parts)
 
 
 def ref_route_rows(spark: SparkSession, folder: str, routes: R.PairRoutes | None = None) -> DataFrame:
@@ -225,7 +225,7 @@ def rule_route_comparison(spark: SparkSession, folder: str) -> DataFrame:
         arcs = G.arcs_from_edges(lengths, "id", "source_node_id", "target_node_id", "length", "length")
         name = f"pedestrian-{label}"
         parts = network_parts(spark, folder, name, vertices, edges, "source_node_id", "target_node_id")
-        costs = R.route_pairs(search_graph(spark, folder, name, vertices, arcs), pairs, parts).costs
+        costs = R.route_pairs(search_graph(spark, folder, name, vertices, arcs, parts), pairs, parts).costs
         found.append(costs.select("trial", F.col("agg_cost").alias(f"cost_{label}")))
     out = pairs.select("trial").join(found[0], "trial", "left").join(found[1], "trial", "left")
     return out.select("trial", F.col("cost_endpoints").isNotNull().alias("found_endpoints"),

@@ -151,6 +151,29 @@ def test_blocks_bound_their_size(spark):
     assert sum(sizes) == 500 and max(sizes) <= 40
 
 
+def test_blocks_keep_connected_parts_whole(spark):
+    # Nodes of three parts lie between each other; the third is far larger than a block, and node 99 is in none.
+    part = lambda i: 0 if i % 10 == 0 else 1 if i % 10 == 1 else 2
+    positions = spark.createDataFrame([(i, i * 0.001, 0.0) for i in range(100)], "node long, lon double, lat double")
+    parts = spark.createDataFrame([(i, part(i)) for i in range(99)], "node long, part long")
+    blocks = {r.node: r.block for r in G.node_blocks(positions, 8, parts).collect()}
+    assert len(blocks) == 100
+    of = [[blocks[i] for i in range(99) if part(i) == p] for p in range(3)]
+    assert len(set(of[0])) == len(set(of[1])) == 1
+    assert len(set(of[2])) > 8 and max(map(of[2].count, of[2])) <= 8
+
+
+def test_routes_agree_whether_parts_are_known_or_not(spark):
+    arcs = spark.createDataFrame([(i, i, i + 2, 1.0 + i % 3) for i in range(38)], "edge long, src long, dst long, cost double")
+    positions = spark.createDataFrame([(i, i * 0.001, 0.0) for i in range(40)], "node long, lon double, lat double")
+    parts = spark.createDataFrame([(i, i % 2) for i in range(40)], "node long, part long")
+    pairs = spark.createDataFrame([(0, 0, 38), (1, 1, 39), (2, 0, 39)], "trial long, from_node long, to_node long")
+    known, unknown = (R.route_pairs(G.blocked_graph(arcs, positions, 10, parts=p), pairs, parts) for p in (parts, None))
+    assert known.labels.select("block").distinct().count() <= 2 < unknown.labels.select("block").distinct().count()
+    assert sorted(known.costs.collect()) == sorted(unknown.costs.collect()) and known.costs.count() == 2
+    assert sorted(known.paths().collect()) == sorted(unknown.paths().collect())
+
+
 def test_limit_and_unknown_root(spark):
     arcs = spark.createDataFrame([(1, 1, 2, 1.0), (2, 2, 3, 1.0), (3, 3, 4, 1.0)],
                                  "edge long, src long, dst long, cost double")
