@@ -23,7 +23,7 @@ from netloom.operators.history import current_versions
 from netloom.operators.strong import strong_components
 from netloom.plans.networks import Network, standard_network
 from netloom.session import work_path
-from netloom.sources.store import load_network, save_network, stored
+from netloom.sources.store import load_network, save_network, save_table, stored
 from netloom.sources.tables import current_nodes, current_ways, read_table
 
 _BUILT: dict[tuple, str] = {}
@@ -148,9 +148,10 @@ EDGE_KEYS = {"pedestrian": ("id", "source_node_id", "target_node_id"),
 
 
 def store_network(spark: SparkSession, folder: str, label: str, net: Network, keys: tuple[str, str, str]) -> str:
-    """Store a built network in a folder of its own, check its keys, and return the folder."""
+    """Store a built network in a folder of its own, with the ids of its ways, check its keys, and return the folder."""
     out = work_path(spark, "networks", _digest(os.path.abspath(folder)), label, uuid.uuid4().hex[:12])
     save_network(net.vertices, net.edges, out)
+    save_table(net.stages.used.select("id"), f"{out}/ways")
     counts = check_network(*load_network(spark, out), *keys)
     bad = {k: v for k, v in counts.items() if k != "vertex_without_point" and v}
     if bad:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from netloom.operators import costs, topology as T, vertices as V
 from netloom.operators.profiles import CYCLE_ROUTES, PEDESTRIAN, POWER, ROADS, WATERWAYS, Profile
-from netloom.plans.catalog import (EDGE_KEYS, check_network, current_tables, network_parts, result_path, store_network,
-                                   stored_network)
+from netloom.plans.catalog import (EDGE_KEYS, check_network, current_tables, network_folder, network_parts, result_path,
+                                   store_network, stored_network)
 from netloom.plans.networks import build_network, network_stages
 from netloom.sources.store import load_network, save_network, save_spatial_layout
 from netloom.sources.tables import current_nodes, current_ways
@@ -200,13 +200,11 @@ def edge_numbering(spark: SparkSession, folder: str) -> DataFrame:
 
 def network_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Selected ways, vertices and edges of the four standard builds."""
-    nodes, ways = current_tables(spark, folder)
     rows = []
-    for name, profile in PROFILES.items():
-        lines_of = network_stages(nodes, ways, profile, "junctions" if name == "road" else "endpoints",
-                                  materialize=False)
+    for name in PROFILES:
         vertices, edges = stored_network(spark, folder, name)
-        rows.append((name, lines_of.used.count(), vertices.count(), edges.count()))
+        used = spark.read.parquet(f"{network_folder(spark, folder, name)}/ways")
+        rows.append((name, used.count(), vertices.count(), edges.count()))
     return spark.createDataFrame(rows, "profile string, ways long, vertices long, edges long")
 
 

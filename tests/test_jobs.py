@@ -5,6 +5,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from netloom.operators import lines as lines_of
+from netloom.operators.profiles import select_ways
 from netloom.plans import catalog, network_jobs as N
 from netloom.schemas import NODES, WAYS
 from netloom.session import scratch_path
@@ -24,6 +26,17 @@ def test_summary_by_class(spark, small):
         assert got[k].mean_time_s == (pytest.approx(sum(times) / len(times)) if times else None)
 
 
+def test_counts_need_no_second_build(spark, small, monkeypatch):
+    nodes, ways = catalog.current_tables(spark, small)
+    expected = {}
+    for name, profile in N.PROFILES.items():
+        vertices, edges = catalog.stored_network(spark, small, name)
+        lines = lines_of.assemble_lines(select_ways(ways, profile), nodes)
+        expected[name] = (lines.count(), vertices.count(), edges.count())
+    monkeypatch.setattr(lines_of, "assemble_lines", None)
+    assert {r[0]: tuple(r[1:]) for r in N.network_counts(spark, small).collect()} == expected
+
+
 def test_waterway_systems(spark, small):
     edges = N.waterway_junction_edges(spark, small).collect()
     root = {}
